@@ -20,9 +20,6 @@ DIMENSIONS = {
     "top_users": "userid",
 }
 
-_EMPTY = F.array().cast("array<string>")
-
-
 def dimension_counts(sc: DataFrame, column: str) -> DataFrame:
     """(date, value, n): distinct clicked searches per date and value of a
     column; NULL is a value."""
@@ -133,7 +130,7 @@ def keyword_stats(sc: DataFrame, keywords: DataFrame) -> DataFrame:
 
 def empty_list():
     """An empty array<string> literal, for dates with nothing to list."""
-    return _EMPTY
+    return F.array().cast("array<string>")
 
 
 __all__ = [
