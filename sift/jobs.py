@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sift import schemas
 from sift.functions.columns import utc_date
 from sift.plans import builds
-from sift.sinks import new_location, read_table, replace_days, stage
+from sift.sinks import append_rows, new_location, read_table, replace_days, stage
 from sift.sources.tables import read_export
 
 
@@ -246,3 +246,405 @@ def _layered_schema():
         f for f in schemas.TOP_LISTS.fields if f.name in builds.LIST_COLUMNS
     ]
     return T.StructType(fields)
+
+
+# --------------------------------------------------------------------------
+# Outputs checked by the rule set
+
+
+def built_outputs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The five checked tables, by their rule-set names, each built in full
+    from a stored click table."""
+    searches = _searches(spark, tables_dir)
+    sc, kw = _lists_input(spark, tables_dir)
+    metrics = _stored(builds.search_metrics(searches, sc), "search_metrics")
+    lists = _stored(builds.top_n_metrics(sc, kw), "top_n_metrics")
+    report = builds.search_report(metrics, sc, kw)
+    return {
+        "search_clicks": sc,
+        "daily_search_metrics": metrics,
+        "daily_top_lists": lists,
+        "search_report": report,
+        "search_report_v2": builds.search_report_layered(metrics, lists),
+    }
+
+
+def _rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_export(spark, tables_dir, "quality_rules")
+
+
+def run_quality_checks(
+    spark: SparkSession, tables_dir: str, run_date: dt.date | None = None
+) -> DataFrame:
+    """Apply the stored rule set to the built tables; append the results to
+    a check log and return pass or fail with a failure count per rule."""
+    from sift.operators.quality import check_results
+
+    searches = _searches(spark, tables_dir)
+    day = builds.previous_day(run_date or default_run_date(searches))
+    results = stage(check_results(built_outputs(spark, tables_dir), _rules(spark, tables_dir), day), "checks")
+    rows = results.select(
+        F.lit(day).alias("date"),
+        F.col("target_table").alias("model"),
+        F.concat(F.lit("rule_"), F.col("rule_id").cast("string")).alias("test_name"),
+        "status",
+        F.lit(None).cast("string").alias("message"),
+        F.lit(None).cast("double").alias("execution_time"),
+        F.lit(0).cast("bigint").alias("rows_affected"),
+        F.col("failures").alias("number_of_failures"),
+    )
+    append_rows(rows, new_location(spark, "check_log"), schemas.CHECK_LOG)
+    return results
+
+
+def accepted_value_violations(
+    spark: SparkSession, tables_dir: str, run_date: dt.date | None = None
+) -> DataFrame:
+    from sift.operators.quality import accepted_value_violations as violations
+
+    searches = _searches(spark, tables_dir)
+    day = builds.previous_day(run_date or default_run_date(searches))
+    return violations(built_outputs(spark, tables_dir), _rules(spark, tables_dir), day)
+
+
+def unique_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sift.operators.quality import unique_violations as violations
+
+    return violations(_click_table(spark, tables_dir), ["id", "clickid"])
+
+
+def metric_drift_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored threshold test, predicate as written."""
+    from sift.operators.daily import drift_rows
+
+    return drift_rows(search_metrics(spark, tables_dir), as_written=True)
+
+
+def metric_drift_check_intended(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days whose click share is ten percent or more off its moving average."""
+    from sift.operators.daily import drift_rows
+
+    return drift_rows(search_metrics(spark, tables_dir), as_written=False)
+
+
+# --------------------------------------------------------------------------
+# Run logs
+
+
+def _invocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_export(spark, tables_dir, "invocation_results")
+
+
+def run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the model-run results to a typed run-log table; return it."""
+    from sift.operators import runlog
+
+    path = new_location(spark, "run_log")
+    append_rows(runlog.run_log(_invocations(spark, tables_dir)), path, schemas.RUN_LOG)
+    return read_table(spark, path, schemas.RUN_LOG)
+
+
+def check_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the test-run results to a typed check-log table; return it."""
+    from sift.operators import runlog
+
+    path = new_location(spark, "check_log")
+    append_rows(runlog.check_log(_invocations(spark, tables_dir)), path, schemas.CHECK_LOG)
+    return read_table(spark, path, schemas.CHECK_LOG)
+
+
+def split_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route mixed results to both logs in one pass and return them tagged."""
+    from sift.operators import runlog
+
+    rows = stage(runlog.split_logs(_invocations(spark, tables_dir)), "split-logs")
+    runs = rows.where(F.col("log") == "run").select(*[F.col("name").alias("run_id") if c == "run_id" else c for c in runlog.RUN_COLUMNS])
+    tests = rows.where(F.col("log") == "test").select(
+        *[F.col("name").alias("test_name") if c == "test_name" else c for c in runlog.CHECK_COLUMNS]
+    )
+    append_rows(runs, new_location(spark, "run_log"), schemas.RUN_LOG)
+    append_rows(tests, new_location(spark, "check_log"), schemas.CHECK_LOG)
+    return rows
+
+
+def merge_check_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the latest result per (date, model, test) into a check log."""
+    from sift.operators import runlog
+    from sift.sinks import merge_days_by_key
+
+    path = new_location(spark, "check_log")
+    latest = runlog.latest_checks(_invocations(spark, tables_dir))
+    merge_days_by_key(latest, path, ["date", "model", "test_name"], schemas.CHECK_LOG)
+    return read_table(spark, path, schemas.CHECK_LOG)
+
+
+def model_run_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sift.operators import runlog
+
+    return runlog.model_run_trend(runlog.run_log(_invocations(spark, tables_dir)))
+
+
+def failing_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sift.operators import runlog
+
+    return runlog.failing_tests(runlog.check_log(_invocations(spark, tables_dir)))
+
+
+# --------------------------------------------------------------------------
+# Analyses
+
+
+def visit_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sift.plans import analysis
+
+    return analysis.visit_durations(_searches(spark, tables_dir))
+
+
+def custom_data_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sift.plans import analysis
+
+    return analysis.custom_data_pairs(_searches(spark, tables_dir))
+
+
+def zero_click_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sift.plans import analysis
+
+    return analysis.zero_click_searches(_searches(spark, tables_dir), _click_table(spark, tables_dir))
+
+
+def orphan_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks that match no search of their visit, written to a quarantine
+    table and returned with the reason."""
+    from sift.operators.attribution import orphan_clicks as orphans
+
+    rows = orphans(_searches(spark, tables_dir), _clicks(spark, tables_dir))
+    return stage(rows, "orphan_clicks")
+
+
+def late_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sift.operators.attribution import late_clicks as late
+
+    return late(_searches(spark, tables_dir), _clicks(spark, tables_dir))
+
+
+def dimension_click_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sift.plans import analysis
+
+    return analysis.dimension_click_share(_searches(spark, tables_dir), _click_table(spark, tables_dir))
+
+
+def keyword_click_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sift.plans import analysis
+
+    sc, kw = _lists_input(spark, tables_dir)
+    return analysis.keyword_click_share(_searches(spark, tables_dir), sc, kw)
+
+
+def weekly_search_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sift.plans import analysis
+
+    return analysis.weekly_search_metrics(_searches(spark, tables_dir), _click_table(spark, tables_dir))
+
+
+def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sift.plans import analysis
+
+    return analysis.user_activity(_searches(spark, tables_dir), _click_table(spark, tables_dir))
+
+
+def hourly_search_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sift.plans import analysis
+
+    return analysis.hourly_search_volume(_searches(spark, tables_dir))
+
+
+def heavy_visits(spark: SparkSession, tables_dir: str, threshold: int = 1000) -> DataFrame:
+    from sift.plans import analysis
+
+    return analysis.heavy_visits(_searches(spark, tables_dir), threshold)
+
+
+def click_rank_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sift.plans import analysis
+
+    return analysis.click_rank_distribution(_click_table(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------
+# Approximate measures
+
+
+def approx_daily_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sift.operators.daily import dated_searches
+    from sift.operators.sketches import approx_distinct_per_day
+
+    return approx_distinct_per_day(dated_searches(_searches(spark, tables_dir)), "visitid", "visits_estimate")
+
+
+def approx_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sift.operators.daily import dated_searches
+    from sift.operators.sketches import approx_distinct_per_day
+
+    return approx_distinct_per_day(dated_searches(_searches(spark, tables_dir)), "userid", "users_estimate")
+
+
+def approx_response_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sift.operators.daily import dated_searches
+    from sift.operators.sketches import approx_quantiles_per_day
+
+    rows = dated_searches(_searches(spark, tables_dir))
+    return approx_quantiles_per_day(rows, "responsetimems", {"p50": 0.5, "p95": 0.95, "p99": 0.99})
+
+
+def approx_visit_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sift.operators.daily import visit_days
+    from sift.operators.sketches import approx_quantiles_per_day
+
+    rows = visit_days(_searches(spark, tables_dir))
+    return approx_quantiles_per_day(rows, "duration_ms", {"p50": 0.5, "p95": 0.95})
+
+
+def approx_top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sift.operators.daily import dated_searches
+    from sift.operators.sketches import heavy_hitters
+
+    s = dated_searches(_searches(spark, tables_dir)).select("id", "date")
+    kw = _keywords(spark, tables_dir)
+    pairs = s.join(kw, s["id"] == kw["searchid"]).select("date", "keyword")
+    return heavy_hitters(pairs)
+
+
+def visitor_stitching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sift.operators.graph import stitch_visitors
+
+    return stitch_visitors(_searches(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------
+# Typed loads
+
+
+def load_search_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sift.sources import loaders
+
+    raw = spark.read.parquet(f"{tables_dir.rstrip('/')}/search_events.parquet")
+    return loaders.load_search_events(
+        raw, new_location(spark, "search_events"), new_location(spark, "search_events_quarantine")
+    )
+
+
+def load_click_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sift.sources import loaders
+
+    raw = spark.read.parquet(f"{tables_dir.rstrip('/')}/click_events.parquet")
+    return loaders.load_click_events(
+        raw, new_location(spark, "click_events"), new_location(spark, "click_events_quarantine")
+    )
+
+
+def load_search_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sift.sources import loaders
+
+    raw = spark.read.parquet(f"{tables_dir.rstrip('/')}/search_keywords.parquet")
+    return loaders.load_search_keywords(
+        raw, new_location(spark, "search_keywords"), new_location(spark, "search_keywords_quarantine")
+    )
+
+
+# --------------------------------------------------------------------------
+# Incremental loads
+
+
+def _sources(spark: SparkSession, tables_dir: str):
+    from sift.plans.incremental import Sources
+
+    return Sources(_searches(spark, tables_dir), _clicks(spark, tables_dir), _keywords(spark, tables_dir))
+
+
+def refresh_day(
+    spark: SparkSession, tables_dir: str, run_date: dt.date | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """The scheduled daily load into a warehouse folder (a fresh one unless
+    given); returns the stored report row of the processed day."""
+    from sift.plans.incremental import Warehouse, refresh_day as refresh
+
+    src = _sources(spark, tables_dir)
+    run = run_date or default_run_date(src.searches)
+    wh = Warehouse(spark, warehouse or new_location(spark, "warehouse"))
+    return refresh(wh, src, run, _rules(spark, tables_dir))
+
+
+def refresh_day_intended(
+    spark: SparkSession, tables_dir: str, run_date: dt.date | None = None, warehouse: str | None = None
+) -> DataFrame:
+    from sift.plans.incremental import Warehouse, refresh_day_intended as refresh
+
+    src = _sources(spark, tables_dir)
+    run = run_date or default_run_date(src.searches)
+    wh = Warehouse(spark, warehouse or new_location(spark, "warehouse"))
+    return refresh(wh, src, run)
+
+
+# Days a default backfill reloads, ending at the latest run date.
+DEFAULT_BACKFILL_DAYS = 3
+
+
+def backfill_days(
+    spark: SparkSession,
+    tables_dir: str,
+    first_run: dt.date | None = None,
+    last_run: dt.date | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Reload run dates first_run..last_run (by default the last three)."""
+    from sift.plans.incremental import Warehouse, backfill_days as backfill
+
+    src = _sources(spark, tables_dir)
+    last = last_run or default_run_date(src.searches)
+    first = first_run or last - dt.timedelta(days=DEFAULT_BACKFILL_DAYS - 1)
+    wh = Warehouse(spark, warehouse or new_location(spark, "warehouse"))
+    return builds.newest_first(backfill(wh, src, first, last, _rules(spark, tables_dir)))
+
+
+def _stored_metrics_copy(spark: SparkSession, tables_dir: str) -> str:
+    """A date-partitioned copy of the stored metrics export to work on."""
+    path = new_location(spark, "stored_daily_metrics")
+    from sift.sinks import overwrite_table
+
+    overwrite_table(read_export(spark, tables_dir, "stored_daily_metrics"), path, "date")
+    return path
+
+
+def upsert_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge a fresh full build of the metrics into the stored table by date."""
+    from sift.plans.incremental import upsert_daily_metrics as upsert
+
+    target = _stored_metrics_copy(spark, tables_dir)
+    sc = _click_table(spark, tables_dir)
+    upsert(target, builds.search_metrics(_searches(spark, tables_dir), sc))
+    return read_table(spark, target, schemas.DAILY_METRICS)
+
+
+def expire_old_days(
+    spark: SparkSession, tables_dir: str, run_date: dt.date | None = None, keep_days: int = 30
+) -> DataFrame:
+    """Drop stored metric days older than keep_days before the run date
+    (by default the day after the table's last stored day)."""
+    from sift.sinks import expire_days, stored_days
+
+    target = _stored_metrics_copy(spark, tables_dir)
+    if run_date is None:
+        days = stored_days(spark, target)
+        if not days:
+            return read_table(spark, target, schemas.DAILY_METRICS)
+        run_date = days[-1] + dt.timedelta(days=1)
+    expire_days(spark, target, schemas.DAILY_METRICS, run_date, keep_days)
+    return read_table(spark, target, schemas.DAILY_METRICS)
+
+
+def reconcile_stored_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sift.plans.incremental import reconcile
+
+    expected = read_export(spark, tables_dir, "stored_daily_metrics")
+    sc = _click_table(spark, tables_dir)
+    return reconcile(expected, builds.search_metrics(_searches(spark, tables_dir), sc))

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,6 @@ from pyspark.sql import types as T
 
 from sift.sinks.workspace import new_location
 
-_DAY_DIR = re.compile(r"/date=(\d{4}-\d{2}-\d{2})/")
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -83,16 +81,38 @@ def stage(df: DataFrame, name: str = "stage", partition_by: str | None = None) -
     return read_table(spark, path, df.schema)
 
 
-def stored_days(spark: SparkSession, path: str) -> list[dt.date]:
-    """Days that hold data in a date-partitioned table, from its file list."""
+def stored_days(spark: SparkSession, path: str) -> list[dt.date | None]:
+    """Days that hold data files in a date-partitioned table, from a listing
+    of its partition folders (no data is read)."""
     if not table_exists(spark, path):
         return []
+    fs, hpath = _fs_path(spark, path)
     days = set()
-    for f in spark.read.parquet(path).inputFiles():
-        m = _DAY_DIR.search(f)
-        if m:
-            days.add(dt.date.fromisoformat(m.group(1)))
-    return sorted(days)
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("date=")):
+            continue
+        files = [
+            f for f in fs.listStatus(status.getPath())
+            if not f.getPath().getName().startswith(("_", "."))
+        ]
+        if files:
+            value = name[len("date="):]
+            days.add(None if value.startswith("__") else dt.date.fromisoformat(value))
+    return _sorted_days(days)
+
+
+def _sorted_days(days) -> list:
+    """Days in order, a NULL day (rows without a date) last."""
+    return sorted(set(days), key=lambda d: (d is None, d or dt.date.min))
+
+
+def _day_filter(days: list) -> "F.Column":
+    real = [F.lit(d) for d in days if d is not None]
+    cond = F.col("date").isin(real) if real else F.lit(False)
+    if None in days:
+        cond = cond | F.col("date").isNull()
+    return cond
 
 
 def _catalog_name(path: str) -> str:
@@ -119,11 +139,12 @@ def _clear_day(spark: SparkSession, path: str, schema: T.StructType, day: dt.dat
 def replace_days(df: DataFrame, path: str, days: Iterable[dt.date], schema: T.StructType) -> None:
     """Store df as the new content of the given days of a date-partitioned
     table. Other days are untouched; a listed day without rows in df ends up
-    empty. Rows of df outside ``days`` are rejected."""
+    empty. Rows of df outside ``days`` are rejected. ``None`` stands for the
+    partition of rows without a date."""
     spark = df.sparkSession
-    days = sorted(set(days))
+    days = _sorted_days(days)
     staged_path = new_location(spark, "stage")
-    in_days = F.col("date").isin([F.lit(d) for d in days]) if days else F.lit(False)
+    in_days = _day_filter(days)
     checked = _ordered(df, schema).withColumn(
         "date",
         F.when(in_days, F.col("date")).otherwise(
@@ -143,6 +164,8 @@ def replace_days(df: DataFrame, path: str, days: Iterable[dt.date], schema: T.St
         )
     for day in days:
         if day not in present:
+            if day is None:
+                raise ValueError("the partition of rows without a date cannot be emptied")
             _clear_day(spark, path, schema, day)
     _remove_own(spark, staged_path)
 
@@ -164,7 +187,7 @@ def merge_days_by_key(
     days = [r["date"] for r in src.select("date").distinct().collect()]
     if not days:
         return
-    target = read_table(spark, path, schema).where(F.col("date").isin([F.lit(d) for d in days]))
+    target = read_table(spark, path, schema).where(_day_filter(days))
     src_keys = src.select([F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
     cond = None
     for k in keys:
@@ -179,7 +202,7 @@ def expire_days(
 ) -> list[dt.date]:
     """Delete the stored days before run_date - keep_days; returns them."""
     cutoff = run_date - dt.timedelta(days=keep_days)
-    old = [d for d in stored_days(spark, path) if d < cutoff]
+    old = [d for d in stored_days(spark, path) if d is not None and d < cutoff]
     for day in old:
         _clear_day(spark, path, schema, day)
     return old
