@@ -648,3 +648,80 @@ def reconcile_stored_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     expected = read_export(spark, tables_dir, "stored_daily_metrics")
     sc = _click_table(spark, tables_dir)
     return reconcile(expected, builds.search_metrics(_searches(spark, tables_dir), sc))
+
+
+# --------------------------------------------------------------------------
+# Streaming
+
+
+def _stream_folder_run(spark: SparkSession, tables_dir: str, name: str, start) -> DataFrame:
+    from sift.streaming import jobs as streaming
+
+    out = new_location(spark, name)
+    query = start(streaming, out, new_location(spark, name + "-landing"), new_location(spark, name + "-checkpoint"))
+    query.awaitTermination()
+    return out
+
+
+def stream_search_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the streaming click table over the export files until caught up."""
+    from sift.streaming import jobs as streaming
+
+    s = streaming.file_stream(spark, tables_dir, "search_events", schemas.SEARCH_EVENTS)
+    c = streaming.file_stream(spark, tables_dir, "click_events", schemas.CLICK_EVENTS)
+    out = _stream_folder_run(
+        spark, tables_dir, "stream_search_clicks", lambda m, o, l, k: m.stream_search_clicks(s, c, o, l, k)
+    )
+    return read_table(spark, out, schemas.SEARCH_CLICKS)
+
+
+def stream_daily_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sift.streaming import jobs as streaming
+
+    s = streaming.file_stream(spark, tables_dir, "search_events", schemas.SEARCH_EVENTS)
+    c = streaming.file_stream(spark, tables_dir, "click_events", schemas.CLICK_EVENTS)
+    out = _stream_folder_run(
+        spark, tables_dir, "stream_daily_engagement", lambda m, o, l, k: m.stream_daily_engagement(s, c, o, l, k)
+    )
+    return read_table(spark, out, streaming.ENGAGEMENT)
+
+
+def stream_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sift.streaming import jobs as streaming
+
+    s = streaming.file_stream(spark, tables_dir, "search_events", schemas.SEARCH_EVENTS)
+    k = streaming.file_stream(spark, tables_dir, "search_keywords", schemas.SEARCH_KEYWORDS)
+    out = _stream_folder_run(
+        spark, tables_dir, "stream_keyword_counts", lambda m, o, l, c: m.stream_keyword_counts(s, k, o, l, c)
+    )
+    return read_table(spark, out, streaming.KEYWORD_COUNTS)
+
+
+def stream_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sift.streaming import jobs as streaming
+
+    inv = streaming.file_stream(spark, tables_dir, "invocation_results", schemas.INVOCATION_RESULTS)
+    sink = new_location(spark, "stream_run_log")
+    query = streaming.stream_run_log(inv, sink, new_location(spark, "stream_run_log-checkpoint"))
+    query.awaitTermination()
+    return read_table(spark, sink, schemas.RUN_LOG)
+
+
+# --------------------------------------------------------------------------
+# Models
+
+
+def click_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every search with a click-propensity model fitted on the
+    earlier days; one row per search."""
+    from sift.plans.models import click_propensity
+
+    sc = _click_table(spark, tables_dir)
+    return stage(click_propensity(_searches(spark, tables_dir), sc), "click_propensity")
+
+
+def metric_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and metric: expected value, z-score and anomaly flag."""
+    from sift.plans.models import metric_anomalies
+
+    return metric_anomalies(search_metrics(spark, tables_dir))

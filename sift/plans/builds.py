@@ -82,11 +82,14 @@ def search_clicks_for_days_intended(
 
     Ranks need every search of the visits involved, on any day, but no other
     visit: the searches are cut down to the visits of the rows being built
-    before ranking.
+    before ranking. ``None`` in ``days`` stands for searches without a time.
     """
     in_days = F.lit(False)
     for day in days:
-        in_days = in_days | on_day(F.col("datetime"), day)
+        if day is None:
+            in_days = in_days | F.col("datetime").isNull()
+        else:
+            in_days = in_days | on_day(F.col("datetime"), day)
     todays = searches.where(in_days)
     ids = todays.select(F.col("id").alias("_wanted")).distinct()
     rows = searches.select("id", "visitid")

@@ -165,7 +165,9 @@ def replace_days(df: DataFrame, path: str, days: Iterable[dt.date], schema: T.St
     for day in days:
         if day not in present:
             if day is None:
-                raise ValueError("the partition of rows without a date cannot be emptied")
+                if None in stored_days(spark, path):
+                    raise ValueError("the partition of rows without a date cannot be emptied")
+                continue
             _clear_day(spark, path, schema, day)
     _remove_own(spark, staged_path)
 
