@@ -51,3 +51,8 @@ def tables_medium() -> str:
 @pytest.fixture(scope="session")
 def tables_odd() -> str:
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def spark_session_for_hypothesis(spark):
+    return spark
