@@ -51,9 +51,15 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return stage(df, name, partition_by="date")
 
 
+def _clicked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click rows without rank and gap: enough for every distinct count."""
+    return builds.clicked_searches(_searches(spark, tables_dir), _clicks(spark, tables_dir))
+
+
 def _click_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sc = builds.search_clicks(_searches(spark, tables_dir), _clicks(spark, tables_dir))
-    return _stored(sc, "search_clicks")
+    """The full click table as a plan. Jobs that read it several times share
+    its shuffles through Spark's exchange reuse."""
+    return builds.search_clicks(_searches(spark, tables_dir), _clicks(spark, tables_dir))
 
 
 # --------------------------------------------------------------------------
@@ -62,7 +68,7 @@ def _click_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full build of the click table, stored partitioned by date."""
-    return _click_table(spark, tables_dir)
+    return _stored(_click_table(spark, tables_dir), "search_clicks")
 
 
 def _replace_one_day(df: DataFrame, name: str, day: dt.date, schema) -> DataFrame:
@@ -112,12 +118,12 @@ def search_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full build of the daily engagement table, stored partitioned by date."""
-    sc = _click_table(spark, tables_dir)
+    sc = _clicked(spark, tables_dir)
     return _stored(builds.search_metrics(_searches(spark, tables_dir), sc), "search_metrics")
 
 
 def search_metrics_intended(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sc = _click_table(spark, tables_dir)
+    sc = _clicked(spark, tables_dir)
     return builds.search_metrics(_searches(spark, tables_dir), sc, intended=True)
 
 
@@ -126,7 +132,8 @@ def search_metrics_for_day(
 ) -> DataFrame:
     searches = _searches(spark, tables_dir)
     day = builds.previous_day(run_date or default_run_date(searches))
-    sc = builds.search_clicks_for_day(searches, _clicks(spark, tables_dir), day)
+    todays = searches.where(builds.on_day(F.col("datetime"), day))
+    sc = builds.clicked_searches(todays, _clicks(spark, tables_dir))
     rows = builds.search_metrics_for_day(searches, sc, day)
     return _replace_one_day(rows, "search_metrics", day, schemas.DAILY_METRICS)
 
@@ -136,7 +143,7 @@ def search_metrics_for_day(
 
 
 def _lists_input(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return _click_table(spark, tables_dir), _keywords(spark, tables_dir)
+    return _clicked(spark, tables_dir), _keywords(spark, tables_dir)
 
 
 def top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,19 +152,19 @@ def top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return builds.top_of_dimension(_click_table(spark, tables_dir), "top_items")
+    return builds.top_of_dimension(_clicked(spark, tables_dir), "top_items")
 
 
 def top_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return builds.top_of_dimension(_click_table(spark, tables_dir), "top_sources")
+    return builds.top_of_dimension(_clicked(spark, tables_dir), "top_sources")
 
 
 def top_browsers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return builds.top_of_dimension(_click_table(spark, tables_dir), "top_browsers")
+    return builds.top_of_dimension(_clicked(spark, tables_dir), "top_browsers")
 
 
 def top_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return builds.top_of_dimension(_click_table(spark, tables_dir), "top_users")
+    return builds.top_of_dimension(_clicked(spark, tables_dir), "top_users")
 
 
 def top_n_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,16 +189,17 @@ def top_n_metrics_for_day(
 
 
 def keyword_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean click rank is over click-table rows, repeats included, so this
+    one reads the full click table."""
     from sift.operators.ranking import keyword_stats as stats
 
-    sc, kw = _lists_input(spark, tables_dir)
-    return stats(sc, kw)
+    return stats(_click_table(spark, tables_dir), _keywords(spark, tables_dir))
 
 
 def daily_dimension_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.operators.ranking import all_dimension_counts
 
-    return all_dimension_counts(_click_table(spark, tables_dir))
+    return all_dimension_counts(_clicked(spark, tables_dir))
 
 
 # --------------------------------------------------------------------------
@@ -231,7 +239,8 @@ def search_report_layered_for_day(
     searches = _searches(spark, tables_dir)
     day = builds.previous_day(run_date or default_run_date(searches))
     clicks = _clicks(spark, tables_dir)
-    day_sc = builds.search_clicks_for_day(searches, clicks, day)
+    todays = searches.where(builds.on_day(F.col("datetime"), day))
+    day_sc = builds.clicked_searches(todays, clicks)
     metrics = builds.search_metrics_for_day(searches, day_sc, day)
     sc, kw = _lists_input(spark, tables_dir)
     lists = builds.rows_of_day(builds.top_n_metrics(sc, kw), day)
@@ -253,15 +262,15 @@ def _layered_schema():
 
 
 def built_outputs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The five checked tables, by their rule-set names, each built in full
-    from a stored click table."""
+    """The five checked tables, by their rule-set names, each built in full.
+    The checks run as one query, so the tables' shared shuffles run once."""
     searches = _searches(spark, tables_dir)
     sc, kw = _lists_input(spark, tables_dir)
-    metrics = _stored(builds.search_metrics(searches, sc), "search_metrics")
-    lists = _stored(builds.top_n_metrics(sc, kw), "top_n_metrics")
+    metrics = builds.search_metrics(searches, sc)
+    lists = builds.top_n_metrics(sc, kw)
     report = builds.search_report(metrics, sc, kw)
     return {
-        "search_clicks": sc,
+        "search_clicks": _click_table(spark, tables_dir),
         "daily_search_metrics": metrics,
         "daily_top_lists": lists,
         "search_report": report,
@@ -409,7 +418,7 @@ def custom_data_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zero_click_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.plans import analysis
 
-    return analysis.zero_click_searches(_searches(spark, tables_dir), _click_table(spark, tables_dir))
+    return analysis.zero_click_searches(_searches(spark, tables_dir), _clicked(spark, tables_dir))
 
 
 def orphan_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -430,7 +439,7 @@ def late_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dimension_click_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.plans import analysis
 
-    return analysis.dimension_click_share(_searches(spark, tables_dir), _click_table(spark, tables_dir))
+    return analysis.dimension_click_share(_searches(spark, tables_dir), _clicked(spark, tables_dir))
 
 
 def keyword_click_share(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -443,13 +452,13 @@ def keyword_click_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weekly_search_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.plans import analysis
 
-    return analysis.weekly_search_metrics(_searches(spark, tables_dir), _click_table(spark, tables_dir))
+    return analysis.weekly_search_metrics(_searches(spark, tables_dir), _clicked(spark, tables_dir))
 
 
 def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.plans import analysis
 
-    return analysis.user_activity(_searches(spark, tables_dir), _click_table(spark, tables_dir))
+    return analysis.user_activity(_searches(spark, tables_dir), _clicked(spark, tables_dir))
 
 
 def hourly_search_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -467,7 +476,7 @@ def heavy_visits(spark: SparkSession, tables_dir: str, threshold: int = 1000) ->
 def click_rank_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.plans import analysis
 
-    return analysis.click_rank_distribution(_click_table(spark, tables_dir))
+    return analysis.click_rank_distribution(_clicked(spark, tables_dir))
 
 
 # --------------------------------------------------------------------------
@@ -620,7 +629,7 @@ def upsert_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.plans.incremental import upsert_daily_metrics as upsert
 
     target = _stored_metrics_copy(spark, tables_dir)
-    sc = _click_table(spark, tables_dir)
+    sc = _clicked(spark, tables_dir)
     upsert(target, builds.search_metrics(_searches(spark, tables_dir), sc))
     return read_table(spark, target, schemas.DAILY_METRICS)
 
@@ -646,7 +655,7 @@ def reconcile_stored_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.plans.incremental import reconcile
 
     expected = read_export(spark, tables_dir, "stored_daily_metrics")
-    sc = _click_table(spark, tables_dir)
+    sc = _clicked(spark, tables_dir)
     return reconcile(expected, builds.search_metrics(_searches(spark, tables_dir), sc))
 
 
@@ -716,7 +725,7 @@ def click_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     earlier days; one row per search."""
     from sift.plans.models import click_propensity
 
-    sc = _click_table(spark, tables_dir)
+    sc = _clicked(spark, tables_dir)
     return stage(click_propensity(_searches(spark, tables_dir), sc), "click_propensity")
 
 

@@ -54,6 +54,27 @@ def assemble_search_clicks(attributed: DataFrame, sequence: DataFrame) -> DataFr
     )
 
 
+def clicked_rows(attributed: DataFrame) -> DataFrame:
+    """Attributed clicks in click-table columns, without rank and gap.
+
+    Every attributed search has its own (id, visitid, datetime) row in the
+    sequence, so attaching ranks only repeats rows, never drops one: any
+    distinct count over these rows equals the same count over the click
+    table, without ranking every search of every visit.
+    """
+    return attributed.select(
+        utc_date(F.col("datetime")).alias("date"),
+        "id",
+        "visitid",
+        "clickid",
+        F.col("clickrank").cast("bigint").alias("clickrank"),
+        "c_product",
+        "sourcename",
+        "browser",
+        "userid",
+    )
+
+
 def orphan_clicks(searches: DataFrame, clicks: DataFrame) -> DataFrame:
     """Clicks that match no search in the same visit, with the reason.
 

@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sift.operators.attribution import assemble_search_clicks, attribute_clicks
+from sift.operators.attribution import assemble_search_clicks, attribute_clicks, clicked_rows
 from sift.operators.daily import METRIC_COLUMNS, daily_metrics
 from sift.operators.ranking import (
     DIMENSIONS,
@@ -68,6 +68,13 @@ def search_clicks(searches: DataFrame, clicks: DataFrame) -> DataFrame:
     return assemble_search_clicks(attribute_clicks(searches, clicks), search_sequence(searches))
 
 
+def clicked_searches(searches: DataFrame, clicks: DataFrame) -> DataFrame:
+    """The click table's rows without rank and gap, for measures that only
+    count distinct searches, visits, clicks or values (metrics, top lists,
+    reports); see :func:`sift.operators.attribution.clicked_rows`."""
+    return clicked_rows(attribute_clicks(searches, clicks))
+
+
 def search_clicks_for_day(searches: DataFrame, clicks: DataFrame, day: dt.date) -> DataFrame:
     """The click rows of one day as the nightly job builds them: ranks and
     gaps count only that day's searches, so visits restart at midnight."""

@@ -181,8 +181,8 @@ def refresh_day(
     timings["top_n_metrics"] = time.time() - t
 
     t = time.time()
-    full_sc = stage(builds.search_clicks(src.searches, src.clicks), "report-clicks")
-    report = builds.search_report(builds.search_metrics(src.searches, full_sc), full_sc, src.keywords)
+    clicked = builds.clicked_searches(src.searches, src.clicks)
+    report = builds.search_report(builds.search_metrics(src.searches, clicked), clicked, src.keywords)
     if wh.exists("search_report"):
         wh.store_day("search_report", builds.rows_of_day(report, day), day)
     else:

@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,9 +63,16 @@ def ensure_table(
     writer.parquet(path)
 
 
+def _sized(df: DataFrame, partition_by: str | None) -> DataFrame:
+    """Ask adaptive execution for output tasks of the advisory size per
+    partition value: small days share one file, a large day is split over
+    several tasks instead of landing in one."""
+    return df.hint("rebalance", partition_by) if partition_by else df.hint("rebalance")
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Full rebuild of a table."""
-    writer = df.write.mode("overwrite")
+    writer = _sized(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
@@ -119,21 +128,39 @@ def _catalog_name(path: str) -> str:
     return "sift_" + hashlib.sha1(path.encode()).hexdigest()[:16]
 
 
-def _clear_day(spark: SparkSession, path: str, schema: T.StructType, day: dt.date) -> None:
-    """Empty one date partition with a static partition overwrite."""
+def _catalog_table(spark: SparkSession, path: str, schema: T.StructType) -> str:
+    """A session catalog entry over a date-partitioned folder, so Spark's
+    static partition overwrite can address one partition."""
     name = _catalog_name(path)
-    data_fields = [f for f in schema.fields if f.name != "date"]
     if not spark.catalog.tableExists(name):
+        data_fields = [f for f in schema.fields if f.name != "date"]
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_fields)
         spark.sql(
             f"CREATE TABLE {name} ({ddl}, `date` date) USING parquet "
             f"PARTITIONED BY (`date`) LOCATION '{path}'"
         )
-    view = name + "_empty"
-    spark.createDataFrame([], T.StructType(data_fields)).createOrReplaceTempView(view)
-    spark.sql(
-        f"INSERT OVERWRITE {name} PARTITION (`date` = DATE'{day.isoformat()}') SELECT * FROM {view}"
-    )
+    return name
+
+
+def _overwrite_partition(df: DataFrame, path: str, schema: T.StructType, day: dt.date) -> None:
+    """Static overwrite of one date partition with df's rows (none clears it)."""
+    spark = df.sparkSession
+    name = _catalog_table(spark, path, schema)
+    data_fields = [f for f in schema.fields if f.name != "date"]
+    view = f"{name}_day_{uuid.uuid4().hex[:8]}"
+    df.select(*[f.name for f in data_fields]).createOrReplaceTempView(view)
+    try:
+        spark.sql(
+            f"INSERT OVERWRITE {name} PARTITION (`date` = DATE'{day.isoformat()}') SELECT * FROM {view}"
+        )
+    finally:
+        spark.catalog.dropTempView(view)
+
+
+def _clear_day(spark: SparkSession, path: str, schema: T.StructType, day: dt.date) -> None:
+    """Empty one date partition with a static partition overwrite."""
+    data_fields = [f for f in schema.fields if f.name != "date"]
+    _overwrite_partition(spark.createDataFrame([], T.StructType(data_fields)), path, schema, day)
 
 
 def replace_days(df: DataFrame, path: str, days: Iterable[dt.date], schema: T.StructType) -> None:
@@ -143,13 +170,25 @@ def replace_days(df: DataFrame, path: str, days: Iterable[dt.date], schema: T.St
     partition of rows without a date."""
     spark = df.sparkSession
     days = _sorted_days(days)
-    staged_path = new_location(spark, "stage")
     in_days = _day_filter(days)
+    outside = F.raise_error(F.lit("row outside the days being replaced"))
+    if len(days) == 1 and days[0] is not None:
+        # One day: a single static partition overwrite writes it, or clears
+        # it when df is empty. The day check sits in a data column so it
+        # cannot be pruned away. Spark refuses to overwrite a table the plan
+        # reads from; such plans take the staged path below.
+        first = next(f.name for f in schema.fields if f.name != "date")
+        checked = _ordered(df, schema).withColumn(first, F.when(in_days, F.col(first)).otherwise(outside))
+        ensure_table(spark, path, schema, "date")
+        try:
+            _overwrite_partition(_sized(checked, None), path, schema, days[0])
+            return
+        except AnalysisException as e:
+            if "UNSUPPORTED_OVERWRITE" not in str(e):
+                raise
+    staged_path = new_location(spark, "stage")
     checked = _ordered(df, schema).withColumn(
-        "date",
-        F.when(in_days, F.col("date")).otherwise(
-            F.raise_error(F.lit("row outside the days being replaced"))
-        ).cast("date"),
+        "date", F.when(in_days, F.col("date")).otherwise(outside).cast("date")
     )
     overwrite_table(checked, staged_path, "date")
     ensure_table(spark, path, schema, "date")
@@ -157,7 +196,7 @@ def replace_days(df: DataFrame, path: str, days: Iterable[dt.date], schema: T.St
     if present:
         staged = read_table(spark, staged_path, schema)
         (
-            staged.write.mode("overwrite")
+            _sized(staged, "date").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date")
             .parquet(path)
@@ -214,4 +253,4 @@ def append_rows(df: DataFrame, path: str, schema: T.StructType) -> None:
     """Append rows to an audit table, creating it typed if missing."""
     spark = df.sparkSession
     ensure_table(spark, path, schema)
-    _ordered(df, schema).write.mode("append").parquet(path)
+    _sized(_ordered(df, schema), None).write.mode("append").parquet(path)
