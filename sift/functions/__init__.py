@@ -7,10 +7,13 @@ from sift.functions.columns import (
     exact_mean,
     first_of_array,
     half_up_quotient,
+    half_up_quotient_sql,
+    metric_sql,
     millionths_to_metric,
     normalize_rows_affected,
     percent_of,
     ratio,
+    ratio_sql,
     sorted_values,
     utc_date,
     utc_hour,
@@ -23,10 +26,13 @@ __all__ = [
     "exact_mean",
     "first_of_array",
     "half_up_quotient",
+    "half_up_quotient_sql",
+    "metric_sql",
     "millionths_to_metric",
     "normalize_rows_affected",
     "percent_of",
     "ratio",
+    "ratio_sql",
     "sorted_values",
     "utc_date",
     "utc_hour",

@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 # Stored metrics are fixed-point with six decimals.
 METRIC_TYPE = T.DecimalType(18, 6)
-_WIDE = T.DecimalType(38, 0)
 _SECONDS_PER_DAY = 86_400
 _SECONDS_PER_HOUR = 3_600
 
@@ -47,42 +46,59 @@ def epoch_millis(ts: Column | str) -> Column:
     return F.unix_millis(_col(ts))
 
 
-def half_up_quotient(num: Column, den: Column) -> Column:
-    """num / den rounded half away from zero to a whole number, exactly.
+def _wide(sql: str) -> str:
+    return f"CAST(({sql}) AS DECIMAL(38,0))"
 
-    Works on integer-valued columns (longs or scale-0 decimals) of any size up
-    to 38 digits; NULL when den is 0 or either side is NULL. Floating point is
-    never involved, so the result does not depend on how large the inputs are.
+
+def half_up_quotient_sql(num: str, den: str) -> str:
+    """SQL for num / den rounded half away from zero to a whole number.
+
+    ``num`` and ``den`` are SQL expressions with integer values (longs or
+    scale-0 decimals, up to 38 digits). NULL when den is 0. The division is
+    of an exact multiple, so no rounding or floating point is involved.
     """
-    n = num.cast(_WIDE)
-    d = den.cast(_WIDE)
-    top = F.abs(n) * F.lit(2) + F.abs(d)
-    bottom = F.abs(d) * F.lit(2)
-    # top - pmod(top, bottom) is an exact multiple of bottom, so the decimal
-    # division below has an integral result and no rounding happens.
-    floor_q = ((top - F.pmod(top, bottom)) / bottom).cast(_WIDE)
-    signed = F.signum(n).cast("int") * F.signum(d).cast("int") * floor_q
-    return F.when(d == 0, F.lit(None).cast(_WIDE)).otherwise(signed.cast(_WIDE))
+    n, d = _wide(num), _wide(den)
+    top = f"(abs({n}) * 2 + abs({d}))"
+    bottom = f"(abs({d}) * 2)"
+    floor_q = f"CAST(({top} - pmod({top}, {bottom})) / {bottom} AS DECIMAL(38,0))"
+    sign = f"(CAST(sign({n}) AS INT) * CAST(sign({d}) AS INT))"
+    return f"(CASE WHEN {d} = 0 THEN CAST(NULL AS DECIMAL(38,0)) ELSE CAST({sign} * {floor_q} AS DECIMAL(38,0)) END)"
+
+
+def half_up_quotient(num: str, den: str) -> Column:
+    """num / den (SQL expressions) rounded half away from zero, exactly."""
+    return F.expr(half_up_quotient_sql(num, den))
 
 
-def millionths_to_metric(millionths: Column) -> Column:
-    """An integer count of millionths as a decimal(18,6) metric."""
-    return (millionths.cast(_WIDE) / F.lit(1_000_000).cast(T.DecimalType(7, 0))).cast(METRIC_TYPE)
+def ratio_sql(num: str, den: str) -> str:
+    """SQL for the millionths of num/den, rounded half up (an integer)."""
+    return half_up_quotient_sql(f"{_wide(num)} * 1000000", den)
 
 
-def ratio(num: Column, den: Column) -> Column:
+def ratio(num: str, den: str) -> Column:
     """Millionths of num/den, rounded half up to six decimals (as an integer)."""
-    return half_up_quotient(num.cast(_WIDE) * F.lit(1_000_000), den)
+    return F.expr(ratio_sql(num, den))
+
+
+def metric_sql(millionths: str) -> str:
+    """SQL turning an integer count of millionths into a decimal(18,6)."""
+    return f"CAST({_wide(millionths)} / CAST(1000000 AS DECIMAL(7,0)) AS DECIMAL(18,6))"
+
+
+def millionths_to_metric(millionths: str) -> Column:
+    """An integer count of millionths (SQL) as a decimal(18,6) metric."""
+    return F.expr(metric_sql(millionths))
 
 
-def percent_of(num: Column, den: Column) -> Column:
+def percent_of(num: str, den: str) -> Column:
     """100 * (num/den rounded half up to six decimals), as decimal(18,6)."""
-    return millionths_to_metric(ratio(num, den) * F.lit(100))
+    return F.expr(metric_sql(f"{ratio_sql(num, den)} * 100"))
 
 
-def exact_mean(total: Column, count: Column) -> Column:
-    """Mean of integers given their sum and count, rounded half up to 6 places."""
-    return millionths_to_metric(ratio(total, count))
+def exact_mean(total: str, count: str) -> Column:
+    """Mean of integers given their sum and count (SQL), rounded half up to
+    six decimals, as decimal(18,6)."""
+    return F.expr(metric_sql(ratio_sql(total, count)))
 
 
 def first_of_array(arr: Column) -> Column:

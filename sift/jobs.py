@@ -10,6 +10,8 @@ the driver except a run date derived from the data and small rule tables.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,16 +27,61 @@ from sift.sources.tables import read_export
 # Inputs
 
 
+class _Exports:
+    """The export tables of one folder, each scanned once per job run."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self.spark = spark
+        self.tables_dir = tables_dir
+        self.frames: dict[str, DataFrame] = {}
+
+    def get(self, name: str) -> DataFrame:
+        if name not in self.frames:
+            self.frames[name] = read_export(self.spark, self.tables_dir, name)
+        return self.frames[name]
+
+
+_local = threading.local()
+
+
+def _open_exports() -> list[_Exports]:
+    if not hasattr(_local, "exports"):
+        _local.exports = []
+    return _local.exports
+
+
+def _export(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    for e in _open_exports():
+        if e.spark is spark and e.tables_dir == tables_dir:
+            return e.get(name)
+    return read_export(spark, tables_dir, name)
+
+
+def _job(fn):
+    """Run a job with its export scans shared between the parts that read
+    the same table; the scans are dropped when the job returns."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, tables_dir: str, *args, **kwargs):
+        _open_exports().append(_Exports(spark, tables_dir))
+        try:
+            return fn(spark, tables_dir, *args, **kwargs)
+        finally:
+            _open_exports().pop()
+
+    return run
+
+
 def _searches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_export(spark, tables_dir, "search_events")
+    return _export(spark, tables_dir, "search_events")
 
 
 def _clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_export(spark, tables_dir, "click_events")
+    return _export(spark, tables_dir, "click_events")
 
 
 def _keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_export(spark, tables_dir, "search_keywords")
+    return _export(spark, tables_dir, "search_keywords")
 
 
 def default_run_date(searches: DataFrame) -> dt.date:
@@ -66,6 +113,7 @@ def _click_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Click table
 
 
+@_job
 def search_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full build of the click table, stored partitioned by date."""
     return _stored(_click_table(spark, tables_dir), "search_clicks")
@@ -78,6 +126,7 @@ def _replace_one_day(df: DataFrame, name: str, day: dt.date, schema) -> DataFram
     return read_table(spark, path, schema).where(F.col("date") == F.lit(day))
 
 
+@_job
 def search_clicks_for_day(
     spark: SparkSession, tables_dir: str, run_date: dt.date | None = None
 ) -> DataFrame:
@@ -89,6 +138,7 @@ def search_clicks_for_day(
     return _replace_one_day(rows, "search_clicks", day, schemas.SEARCH_CLICKS)
 
 
+@_job
 def search_clicks_for_day_intended(
     spark: SparkSession, tables_dir: str, run_date: dt.date | None = None
 ) -> DataFrame:
@@ -100,12 +150,14 @@ def search_clicks_for_day_intended(
     return _replace_one_day(rows, "search_clicks", day, schemas.SEARCH_CLICKS)
 
 
+@_job
 def dedupe_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.operators.sequence import dedupe_searches as dedupe
 
     return dedupe(_searches(spark, tables_dir))
 
 
+@_job
 def search_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.operators.sequence import search_sequence as sequence
 
@@ -116,17 +168,20 @@ def search_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Metrics
 
 
+@_job
 def search_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full build of the daily engagement table, stored partitioned by date."""
     sc = _clicked(spark, tables_dir)
     return _stored(builds.search_metrics(_searches(spark, tables_dir), sc), "search_metrics")
 
 
+@_job
 def search_metrics_intended(spark: SparkSession, tables_dir: str) -> DataFrame:
     sc = _clicked(spark, tables_dir)
     return builds.search_metrics(_searches(spark, tables_dir), sc, intended=True)
 
 
+@_job
 def search_metrics_for_day(
     spark: SparkSession, tables_dir: str, run_date: dt.date | None = None
 ) -> DataFrame:
@@ -146,38 +201,46 @@ def _lists_input(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
     return _clicked(spark, tables_dir), _keywords(spark, tables_dir)
 
 
+@_job
 def top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     sc, kw = _lists_input(spark, tables_dir)
     return builds.top_keywords(sc, kw)
 
 
+@_job
 def top_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return builds.top_of_dimension(_clicked(spark, tables_dir), "top_items")
 
 
+@_job
 def top_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return builds.top_of_dimension(_clicked(spark, tables_dir), "top_sources")
 
 
+@_job
 def top_browsers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return builds.top_of_dimension(_clicked(spark, tables_dir), "top_browsers")
 
 
+@_job
 def top_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return builds.top_of_dimension(_clicked(spark, tables_dir), "top_users")
 
 
+@_job
 def top_n_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five daily lists as the nightly job joins them, stored by date."""
     sc, kw = _lists_input(spark, tables_dir)
     return _stored(builds.top_n_metrics(sc, kw), "top_n_metrics")
 
 
+@_job
 def top_n_metrics_intended(spark: SparkSession, tables_dir: str) -> DataFrame:
     sc, kw = _lists_input(spark, tables_dir)
     return builds.top_n_metrics_intended(sc, kw)
 
 
+@_job
 def top_n_metrics_for_day(
     spark: SparkSession, tables_dir: str, run_date: dt.date | None = None
 ) -> DataFrame:
@@ -188,6 +251,7 @@ def top_n_metrics_for_day(
     return _replace_one_day(rows, "top_n_metrics", day, schemas.TOP_LISTS)
 
 
+@_job
 def keyword_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean click rank is over click-table rows, repeats included, so this
     one reads the full click table."""
@@ -196,6 +260,7 @@ def keyword_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats(_click_table(spark, tables_dir), _keywords(spark, tables_dir))
 
 
+@_job
 def daily_dimension_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.operators.ranking import all_dimension_counts
 
@@ -206,6 +271,7 @@ def daily_dimension_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reports
 
 
+@_job
 def search_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship daily report, stored by date and returned newest day first."""
     searches = _searches(spark, tables_dir)
@@ -215,6 +281,7 @@ def search_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return builds.newest_first(_stored(report, "search_report"))
 
 
+@_job
 def search_report_intended(spark: SparkSession, tables_dir: str) -> DataFrame:
     searches = _searches(spark, tables_dir)
     sc, kw = _lists_input(spark, tables_dir)
@@ -223,6 +290,7 @@ def search_report_intended(spark: SparkSession, tables_dir: str) -> DataFrame:
     return builds.newest_first(builds.search_report_intended(metrics, lists))
 
 
+@_job
 def search_report_layered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report built from the stored metrics and list tables."""
     searches = _searches(spark, tables_dir)
@@ -233,6 +301,7 @@ def search_report_layered(spark: SparkSession, tables_dir: str) -> DataFrame:
     return builds.newest_first(_stored(report, "search_report_layered"))
 
 
+@_job
 def search_report_layered_for_day(
     spark: SparkSession, tables_dir: str, run_date: dt.date | None = None
 ) -> DataFrame:
@@ -279,9 +348,10 @@ def built_outputs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def _rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_export(spark, tables_dir, "quality_rules")
+    return _export(spark, tables_dir, "quality_rules")
 
 
+@_job
 def run_quality_checks(
     spark: SparkSession, tables_dir: str, run_date: dt.date | None = None
 ) -> DataFrame:
@@ -306,6 +376,7 @@ def run_quality_checks(
     return results
 
 
+@_job
 def accepted_value_violations(
     spark: SparkSession, tables_dir: str, run_date: dt.date | None = None
 ) -> DataFrame:
@@ -316,12 +387,14 @@ def accepted_value_violations(
     return violations(built_outputs(spark, tables_dir), _rules(spark, tables_dir), day)
 
 
+@_job
 def unique_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.operators.quality import unique_violations as violations
 
     return violations(_click_table(spark, tables_dir), ["id", "clickid"])
 
 
+@_job
 def metric_drift_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored threshold test, predicate as written."""
     from sift.operators.daily import drift_rows
@@ -329,6 +402,7 @@ def metric_drift_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drift_rows(search_metrics(spark, tables_dir), as_written=True)
 
 
+@_job
 def metric_drift_check_intended(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days whose click share is ten percent or more off its moving average."""
     from sift.operators.daily import drift_rows
@@ -341,9 +415,10 @@ def metric_drift_check_intended(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def _invocations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_export(spark, tables_dir, "invocation_results")
+    return _export(spark, tables_dir, "invocation_results")
 
 
+@_job
 def run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the model-run results to a typed run-log table; return it."""
     from sift.operators import runlog
@@ -353,6 +428,7 @@ def run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, path, schemas.RUN_LOG)
 
 
+@_job
 def check_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the test-run results to a typed check-log table; return it."""
     from sift.operators import runlog
@@ -362,6 +438,7 @@ def check_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, path, schemas.CHECK_LOG)
 
 
+@_job
 def split_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route mixed results to both logs in one pass and return them tagged."""
     from sift.operators import runlog
@@ -376,6 +453,7 @@ def split_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows
 
 
+@_job
 def merge_check_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the latest result per (date, model, test) into a check log."""
     from sift.operators import runlog
@@ -387,12 +465,14 @@ def merge_check_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, path, schemas.CHECK_LOG)
 
 
+@_job
 def model_run_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.operators import runlog
 
     return runlog.model_run_trend(runlog.run_log(_invocations(spark, tables_dir)))
 
 
+@_job
 def failing_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.operators import runlog
 
@@ -403,24 +483,28 @@ def failing_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Analyses
 
 
+@_job
 def visit_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.plans import analysis
 
     return analysis.visit_durations(_searches(spark, tables_dir))
 
 
+@_job
 def custom_data_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.plans import analysis
 
     return analysis.custom_data_pairs(_searches(spark, tables_dir))
 
 
+@_job
 def zero_click_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.plans import analysis
 
     return analysis.zero_click_searches(_searches(spark, tables_dir), _clicked(spark, tables_dir))
 
 
+@_job
 def orphan_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks that match no search of their visit, written to a quarantine
     table and returned with the reason."""
@@ -430,18 +514,21 @@ def orphan_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage(rows, "orphan_clicks")
 
 
+@_job
 def late_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.operators.attribution import late_clicks as late
 
     return late(_searches(spark, tables_dir), _clicks(spark, tables_dir))
 
 
+@_job
 def dimension_click_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.plans import analysis
 
     return analysis.dimension_click_share(_searches(spark, tables_dir), _clicked(spark, tables_dir))
 
 
+@_job
 def keyword_click_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.plans import analysis
 
@@ -449,30 +536,35 @@ def keyword_click_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.keyword_click_share(_searches(spark, tables_dir), sc, kw)
 
 
+@_job
 def weekly_search_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.plans import analysis
 
     return analysis.weekly_search_metrics(_searches(spark, tables_dir), _clicked(spark, tables_dir))
 
 
+@_job
 def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.plans import analysis
 
     return analysis.user_activity(_searches(spark, tables_dir), _clicked(spark, tables_dir))
 
 
+@_job
 def hourly_search_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.plans import analysis
 
     return analysis.hourly_search_volume(_searches(spark, tables_dir))
 
 
+@_job
 def heavy_visits(spark: SparkSession, tables_dir: str, threshold: int = 1000) -> DataFrame:
     from sift.plans import analysis
 
     return analysis.heavy_visits(_searches(spark, tables_dir), threshold)
 
 
+@_job
 def click_rank_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.plans import analysis
 
@@ -483,6 +575,7 @@ def click_rank_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Approximate measures
 
 
+@_job
 def approx_daily_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.operators.daily import dated_searches
     from sift.operators.sketches import approx_distinct_per_day
@@ -490,6 +583,7 @@ def approx_daily_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_distinct_per_day(dated_searches(_searches(spark, tables_dir)), "visitid", "visits_estimate")
 
 
+@_job
 def approx_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.operators.daily import dated_searches
     from sift.operators.sketches import approx_distinct_per_day
@@ -497,6 +591,7 @@ def approx_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_distinct_per_day(dated_searches(_searches(spark, tables_dir)), "userid", "users_estimate")
 
 
+@_job
 def approx_response_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.operators.daily import dated_searches
     from sift.operators.sketches import approx_quantiles_per_day
@@ -505,6 +600,7 @@ def approx_response_time_quantiles(spark: SparkSession, tables_dir: str) -> Data
     return approx_quantiles_per_day(rows, "responsetimems", {"p50": 0.5, "p95": 0.95, "p99": 0.99})
 
 
+@_job
 def approx_visit_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.operators.daily import visit_days
     from sift.operators.sketches import approx_quantiles_per_day
@@ -513,6 +609,7 @@ def approx_visit_duration_quantiles(spark: SparkSession, tables_dir: str) -> Dat
     return approx_quantiles_per_day(rows, "duration_ms", {"p50": 0.5, "p95": 0.95})
 
 
+@_job
 def approx_top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.operators.daily import dated_searches
     from sift.operators.sketches import heavy_hitters
@@ -523,6 +620,7 @@ def approx_top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return heavy_hitters(pairs)
 
 
+@_job
 def visitor_stitching(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.operators.graph import stitch_visitors
 
@@ -533,6 +631,7 @@ def visitor_stitching(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Typed loads
 
 
+@_job
 def load_search_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.sources import loaders
 
@@ -542,6 +641,7 @@ def load_search_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@_job
 def load_click_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.sources import loaders
 
@@ -551,6 +651,7 @@ def load_click_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@_job
 def load_search_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.sources import loaders
 
@@ -570,6 +671,7 @@ def _sources(spark: SparkSession, tables_dir: str):
     return Sources(_searches(spark, tables_dir), _clicks(spark, tables_dir), _keywords(spark, tables_dir))
 
 
+@_job
 def refresh_day(
     spark: SparkSession, tables_dir: str, run_date: dt.date | None = None, warehouse: str | None = None
 ) -> DataFrame:
@@ -583,6 +685,7 @@ def refresh_day(
     return refresh(wh, src, run, _rules(spark, tables_dir))
 
 
+@_job
 def refresh_day_intended(
     spark: SparkSession, tables_dir: str, run_date: dt.date | None = None, warehouse: str | None = None
 ) -> DataFrame:
@@ -598,6 +701,7 @@ def refresh_day_intended(
 DEFAULT_BACKFILL_DAYS = 3
 
 
+@_job
 def backfill_days(
     spark: SparkSession,
     tables_dir: str,
@@ -624,6 +728,7 @@ def _stored_metrics_copy(spark: SparkSession, tables_dir: str) -> str:
     return path
 
 
+@_job
 def upsert_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge a fresh full build of the metrics into the stored table by date."""
     from sift.plans.incremental import upsert_daily_metrics as upsert
@@ -634,6 +739,7 @@ def upsert_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, target, schemas.DAILY_METRICS)
 
 
+@_job
 def expire_old_days(
     spark: SparkSession, tables_dir: str, run_date: dt.date | None = None, keep_days: int = 30
 ) -> DataFrame:
@@ -651,6 +757,7 @@ def expire_old_days(
     return read_table(spark, target, schemas.DAILY_METRICS)
 
 
+@_job
 def reconcile_stored_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.plans.incremental import reconcile
 
@@ -672,6 +779,7 @@ def _stream_folder_run(spark: SparkSession, tables_dir: str, name: str, start) -
     return out
 
 
+@_job
 def stream_search_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the streaming click table over the export files until caught up."""
     from sift.streaming import jobs as streaming
@@ -684,6 +792,7 @@ def stream_search_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, out, schemas.SEARCH_CLICKS)
 
 
+@_job
 def stream_daily_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.streaming import jobs as streaming
 
@@ -695,6 +804,7 @@ def stream_daily_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, out, streaming.ENGAGEMENT)
 
 
+@_job
 def stream_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.streaming import jobs as streaming
 
@@ -706,6 +816,7 @@ def stream_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, out, streaming.KEYWORD_COUNTS)
 
 
+@_job
 def stream_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.streaming import jobs as streaming
 
@@ -720,6 +831,7 @@ def stream_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Models
 
 
+@_job
 def click_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every search with a click-propensity model fitted on the
     earlier days; one row per search."""
@@ -729,6 +841,7 @@ def click_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage(click_propensity(_searches(spark, tables_dir), sc), "click_propensity")
 
 
+@_job
 def metric_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and metric: expected value, z-score and anomaly flag."""
     from sift.plans.models import metric_anomalies

@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 
 from sift.functions.columns import (
     epoch_millis,
-    exact_mean,
-    half_up_quotient,
-    millionths_to_metric,
-    percent_of,
-    ratio,
+    half_up_quotient_sql,
+    metric_sql,
+    ratio_sql,
     utc_date,
 )
 
@@ -66,10 +64,8 @@ def visit_days(searches: DataFrame) -> DataFrame:
         F.max("datetime").alias("last_search"),
         F.count_distinct("id").alias("searches"),
     )
-    return grouped.withColumn(
-        "duration_ms",
-        (epoch_millis(F.col("last_search")) - epoch_millis(F.col("first_search"))).cast("bigint"),
-    )
+    duration = epoch_millis(F.col("last_search")) - epoch_millis(F.col("first_search"))
+    return grouped.select("*", duration.cast("bigint").alias("duration_ms"))
 
 
 def search_daily(searches: DataFrame) -> DataFrame:
@@ -100,36 +96,32 @@ def daily_metrics(
     if click_rate_base not in ("total_searches", "total_visits"):
         raise ValueError("click_rate_base must be total_searches or total_visits")
     days = clicked_daily(sc).join(search_daily(searches), "date")
-    p = ratio(F.col("searches_w_ckick"), F.col("total_searches")) * F.lit(100)
-    days = days.withColumn("_p", p)
+    p = F.expr(f"{ratio_sql('searches_w_ckick', 'total_searches')} * 100")
     window = Window.orderBy("date").rowsBetween(-(MOVING_ROWS - 1), 0)
-    days = days.withColumn("_s", F.sum("_p").over(window)).withColumn("_n", F.count("_p").over(window))
+    days = days.select("*", p.alias("_p")).withColumns(
+        {"_s": F.sum("_p").over(window), "_n": F.count("_p").over(window)}
+    )
     return finish_metrics(days, click_rate_base)
 
 
 def finish_metrics(days: DataFrame, click_rate_base: str = "total_searches") -> DataFrame:
     """Metric columns from daily counts, _p (millionths of percentage_search),
     and the moving window's sum _s and count _n of _p."""
-    pn = F.col("_p") * F.col("_n")
-    return days.select(
-        "date",
-        F.col("searches_w_ckick").cast("bigint").alias("searches_w_ckick"),
-        F.col("total_searches").cast("bigint").alias("total_searches"),
-        F.col("vistis_w_click").cast("bigint").alias("vistis_w_click"),
-        F.col("total_visits").cast("bigint").alias("total_visits"),
-        millionths_to_metric(F.col("_p")).alias("percentage_search"),
-        millionths_to_metric(
-            half_up_quotient((pn - F.col("_s")) * F.lit(100_000_000), pn)
-        ).alias("percentage_difference"),
-        millionths_to_metric(half_up_quotient(F.col("_s"), F.col("_n"))).alias("mavg_perc_7days"),
-        percent_of(F.col("vistis_w_click"), F.col(click_rate_base)).alias("click_rate"),
-        (F.lit(100) - percent_of(F.col("vistis_w_click"), F.col("total_visits")))
-        .cast("decimal(18,6)")
-        .alias("bounce_rate"),
-        exact_mean(F.col("_duration_sum"), F.col("_visit_groups")).alias("avg_time_spent"),
-        exact_mean(F.col("_searches_sum"), F.col("_visit_groups")).alias("avg_sess_visit"),
-        exact_mean(F.col("_search_clicks"), F.col("searches_w_ckick")).alias("avg_sess_clicks"),
-    )
+    pn = "(_p * _n)"
+    exprs = {
+        "percentage_search": metric_sql("_p"),
+        "percentage_difference": metric_sql(half_up_quotient_sql(f"({pn} - _s) * 100000000", pn)),
+        "mavg_perc_7days": metric_sql(half_up_quotient_sql("_s", "_n")),
+        "click_rate": metric_sql(f"{ratio_sql('vistis_w_click', click_rate_base)} * 100"),
+        "bounce_rate": metric_sql(f"100000000 - {ratio_sql('vistis_w_click', 'total_visits')} * 100"),
+        "avg_time_spent": metric_sql(ratio_sql("_duration_sum", "_visit_groups")),
+        "avg_sess_visit": metric_sql(ratio_sql("_searches_sum", "_visit_groups")),
+        "avg_sess_clicks": metric_sql(ratio_sql("_search_clicks", "searches_w_ckick")),
+    }
+    counts = ["searches_w_ckick", "total_searches", "vistis_w_click", "total_visits"]
+    select = ["date"] + [f"CAST({c} AS BIGINT) AS {c}" for c in counts]
+    select += [f"{exprs[c]} AS {c}" for c in METRIC_COLUMNS[5:]]
+    return days.selectExpr(*select)
 
 
 def drift_rows(metrics: DataFrame, as_written: bool = True, threshold: int = 10) -> DataFrame:

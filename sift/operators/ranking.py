@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sift.functions.columns import half_up_quotient, sorted_values
+from sift.functions.columns import half_up_quotient_sql, sorted_values
 
 DIMENSIONS = {
     "top_items": "c_product",
@@ -26,11 +26,11 @@ def dimension_counts(sc: DataFrame, column: str) -> DataFrame:
     return sc.groupBy("date", F.col(column).alias("value")).agg(F.count_distinct("id").alias("n"))
 
 
-def all_dimension_counts(sc: DataFrame) -> DataFrame:
+def all_dimension_counts(sc: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """(date, dimension, value, clicked_searches) for product, source,
     browser and user in one pass: the click table is expanded once, so Spark
     scans and shuffles it a single time."""
-    columns = ["c_product", "sourcename", "browser", "userid"]
+    columns = columns or ["c_product", "sourcename", "browser", "userid"]
     stacked = sc.select(
         "date",
         "id",
@@ -101,6 +101,44 @@ def top_n_values(counts: DataFrame, name: str, n: int = 10) -> DataFrame:
     return _list_per_date(kept, name)
 
 
+def _pivot_lists(kept: DataFrame, names: dict[str, str]) -> DataFrame:
+    """One row per date with one list column per dimension (NULL where the
+    date kept nothing for it)."""
+    lists = kept.groupBy("date", "dimension").agg(sorted_values(F.col("value"), F.col("n")).alias("_list"))
+    return lists.groupBy("date").agg(
+        *[F.max(F.when(F.col("dimension") == col, F.col("_list"))).alias(name) for name, col in names.items()]
+    )
+
+
+def dimension_lists_per_date(sc: DataFrame, names: dict[str, str], n: int = 10, exact: tuple[str, ...] = ()) -> DataFrame:
+    """Per date, one list per dimension of the values leading that date.
+
+    ``names`` maps output column to click-table column. Values are ranked
+    within (dimension, date) by clicked searches with a dense rank (ties
+    kept); dimensions in ``exact`` keep exactly the n highest, ties broken
+    by value. NULL values are not ranked. All dimensions share one
+    aggregation, one window and one collection.
+    """
+    counts = all_dimension_counts(sc, list(names.values())).where(F.col("value").isNotNull())
+    counts = counts.withColumnRenamed("clicked_searches", "n")
+    w = Window.partitionBy("dimension", "date").orderBy(F.col("n").desc(), F.col("value").asc())
+    dense = Window.partitionBy("dimension", "date").orderBy(F.col("n").desc())
+    ranked = counts.withColumns({"_row": F.row_number().over(w), "_rank": F.dense_rank().over(dense)})
+    keep = F.when(F.col("dimension").isin(list(exact)), F.col("_row")).otherwise(F.col("_rank")) <= n
+    return _pivot_lists(ranked.where(keep), names)
+
+
+def best_days_lists(sc: DataFrame, names: dict[str, str], n: int = 10) -> DataFrame:
+    """Per date, one list per dimension of the values for which the date is
+    among their n best days (dense rank by clicked searches within each
+    value, NULL a value that is ranked but never listed). Dates keeping no
+    pair of a dimension get NULL for it; callers join or fill as needed."""
+    counts = all_dimension_counts(sc, list(names.values())).withColumnRenamed("clicked_searches", "n")
+    w = Window.partitionBy("dimension", "value").orderBy(F.col("n").desc())
+    kept = counts.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") <= n)
+    return _pivot_lists(kept, names)
+
+
 def keyword_stats(sc: DataFrame, keywords: DataFrame) -> DataFrame:
     """Per (date, keyword): clicked searches and mean click rank over the
     (click row, keyword row) pairs, rounded half up to two decimals.
@@ -119,12 +157,12 @@ def keyword_stats(sc: DataFrame, keywords: DataFrame) -> DataFrame:
         F.sum(F.col("_rank_sum") * F.col("_m")).alias("_s"),
         F.sum(F.col("_rank_n") * F.col("_m")).alias("_n"),
     )
-    avg = half_up_quotient(F.col("_s").cast("decimal(38,0)") * F.lit(100), F.col("_n"))
-    return agg.select(
+    hundredths = half_up_quotient_sql("_s * 100", "_n")
+    return agg.selectExpr(
         "date",
         "keyword",
-        F.col("clicked_searches").cast("bigint").alias("clicked_searches"),
-        F.when(F.col("_n") > 0, (avg / F.lit(100)).cast("decimal(18,2)")).alias("avg_rank"),
+        "CAST(clicked_searches AS BIGINT) AS clicked_searches",
+        f"CASE WHEN _n > 0 THEN CAST({hundredths} / CAST(100 AS DECIMAL(3,0)) AS DECIMAL(18,2)) END AS avg_rank",
     )
 
 
@@ -136,6 +174,8 @@ def empty_list():
 __all__ = [
     "DIMENSIONS",
     "all_dimension_counts",
+    "best_days_lists",
+    "dimension_lists_per_date",
     "dimension_counts",
     "empty_list",
     "keyword_counts",

@@ -22,12 +22,13 @@ from sift.operators.attribution import assemble_search_clicks, attribute_clicks,
 from sift.operators.daily import METRIC_COLUMNS, daily_metrics
 from sift.operators.ranking import (
     DIMENSIONS,
+    best_days_lists,
     dimension_counts,
+    dimension_lists_per_date,
     empty_list,
     keyword_counts,
     latest_pairs,
     top_days_per_value,
-    top_n_values,
     top_per_date,
 )
 from sift.operators.sequence import search_sequence
@@ -140,12 +141,21 @@ def top_of_dimension(sc: DataFrame, name: str, n: int = 10) -> DataFrame:
     return top_days_per_value(counts, name, n)
 
 
+BEST_DAY_LISTS = {name: DIMENSIONS[name] for name in ("top_items", "top_sources", "top_browsers")}
+
+
+def _best_day_lists(sc: DataFrame, n: int) -> DataFrame:
+    """The product, source and browser lists from one shared pass; a date
+    must have kept a pair in each, as a join of the three lists requires."""
+    lists = best_days_lists(sc, BEST_DAY_LISTS, n)
+    return lists.where(" AND ".join(f"{c} IS NOT NULL" for c in BEST_DAY_LISTS))
+
+
 def top_n_metrics(sc: DataFrame, keywords: DataFrame, n: int = 10) -> DataFrame:
     """The five as-scheduled lists joined on date (usually only the latest
     dates survive, because the user list keeps n pairs)."""
-    out = top_keywords(sc, keywords, n)
-    for name in ("top_items", "top_sources", "top_browsers", "top_users"):
-        out = out.join(top_of_dimension(sc, name, n), "date")
+    out = top_keywords(sc, keywords, n).join(_best_day_lists(sc, n), "date")
+    out = out.join(top_of_dimension(sc, "top_users", n), "date")
     return out.select("date", *LIST_COLUMNS, "top_users")
 
 
@@ -153,15 +163,8 @@ def top_n_metrics_intended(sc: DataFrame, keywords: DataFrame, n: int = 10) -> D
     """Each day's leading keywords, products, sources and browsers (dense
     rank within the day) and exactly n users; one row per date with a click."""
     dates = sc.where(F.col("date").isNotNull()).select("date").distinct()
-    lists = {
-        "top_10_keywords": top_keywords(sc, keywords, n),
-        "top_users": top_n_values(dimension_counts(sc, "userid"), "top_users", n),
-    }
-    for name in ("top_items", "top_sources", "top_browsers"):
-        lists[name] = top_per_date(dimension_counts(sc, DIMENSIONS[name]), name, n, rank_nulls=False)
-    out = dates
-    for df in lists.values():
-        out = out.join(df, "date", "left")
+    per_day = dimension_lists_per_date(sc, {**BEST_DAY_LISTS, "top_users": "userid"}, n, exact=("userid",))
+    out = dates.join(top_keywords(sc, keywords, n), "date", "left").join(per_day, "date", "left")
     return out.select(
         "date", *[F.coalesce(F.col(c), empty_list()).alias(c) for c in LIST_COLUMNS + ["top_users"]]
     )
@@ -185,9 +188,7 @@ def search_report(metrics: DataFrame, sc: DataFrame, keywords: DataFrame, n: int
     """Flagship report: metrics joined on date to the keyword, product,
     source and browser lists. The moving average is computed over all
     metric rows before the join."""
-    out = metrics.join(top_keywords(sc, keywords, n), "date")
-    for name in ("top_items", "top_sources", "top_browsers"):
-        out = out.join(top_of_dimension(sc, name, n), "date")
+    out = metrics.join(top_keywords(sc, keywords, n), "date").join(_best_day_lists(sc, n), "date")
     return out.select(_report_columns(out))
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sift import schemas
-from sift.functions.columns import ratio
+from sift.functions.columns import ratio_sql
 from sift.operators.daily import (
     METRIC_COLUMNS,
     MOVING_ROWS,
@@ -216,7 +216,7 @@ def _metrics_with_history(
     average over the six stored rows before it."""
     todays = searches.where(builds.on_day(F.col("datetime"), day))
     counts = clicked_daily(day_sc).join(search_daily(todays), "date")
-    today = counts.withColumn("_p", ratio(F.col("searches_w_ckick"), F.col("total_searches")) * F.lit(100))
+    today = counts.withColumn("_p", F.expr(f"{ratio_sql('searches_w_ckick', 'total_searches')} * 100"))
     earlier = (
         stored.where(F.col("date") < F.lit(day))
         .orderBy(F.col("date").desc())

@@ -7,7 +7,6 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from sift.functions.columns import half_up_quotient, percent_of
 from sift.operators.daily import daily_metrics
@@ -77,7 +76,7 @@ def test_moving_average_uses_seven_rows(spark):
 @given(st.integers(-(10**15), 10**15), st.integers(-(10**9), 10**9))
 def test_half_up_quotient_matches_decimal(spark_session_for_hypothesis, num, den):
     spark = spark_session_for_hypothesis
-    row = spark.range(1).select(half_up_quotient(F.lit(num), F.lit(den)).alias("q")).first()
+    row = spark.range(1).select(half_up_quotient(f"CAST({num} AS BIGINT)", f"CAST({den} AS BIGINT)").alias("q")).first()
     if den == 0:
         assert row.q is None
     else:
@@ -86,5 +85,5 @@ def test_half_up_quotient_matches_decimal(spark_session_for_hypothesis, num, den
 
 
 def test_percent_rounds_before_scaling(spark):
-    got = spark.range(1).select(percent_of(F.lit(20), F.lit(15)).alias("p")).first().p
+    got = spark.range(1).select(percent_of("20", "15").alias("p")).first().p
     assert got == D("133.333300")
