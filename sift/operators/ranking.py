@@ -116,16 +116,27 @@ def dimension_lists_per_date(sc: DataFrame, names: dict[str, str], n: int = 10,
     ``names`` maps output column to click-table column. Values are ranked
     within (dimension, date) by clicked searches with a dense rank (ties
     kept); dimensions in ``exact`` keep exactly the n highest, ties broken
-    by value. NULL values are not ranked. All dimensions share one
-    aggregation, one window and one collection.
+    by value. NULL values are not ranked. The dimensions share one
+    aggregation and one collection; each window filters on a single rank,
+    so Spark keeps only the leading values per group before the shuffle.
     """
     counts = all_dimension_counts(sc, list(names.values())).where(F.col("value").isNotNull())
     counts = counts.withColumnRenamed("clicked_searches", "n")
-    w = Window.partitionBy("dimension", "date").orderBy(F.col("n").desc(), F.col("value").asc())
-    dense = Window.partitionBy("dimension", "date").orderBy(F.col("n").desc())
-    ranked = counts.withColumns({"_row": F.row_number().over(w), "_rank": F.dense_rank().over(dense)})
-    keep = F.when(F.col("dimension").isin(list(exact)), F.col("_row")).otherwise(F.col("_rank")) <= n
-    return _pivot_lists(ranked.where(keep), names)
+    group = Window.partitionBy("dimension", "date")
+    in_exact = F.col("dimension").isin(list(exact))
+    dense = (
+        counts.where(~in_exact)
+        .withColumn("_rank", F.dense_rank().over(group.orderBy(F.col("n").desc())))
+        .where(F.col("_rank") <= n)
+        .drop("_rank")
+    )
+    rows = (
+        counts.where(in_exact)
+        .withColumn("_row", F.row_number().over(group.orderBy(F.col("n").desc(), F.col("value").asc())))
+        .where(F.col("_row") <= n)
+        .drop("_row")
+    )
+    return _pivot_lists(dense.unionByName(rows), names)
 
 
 def best_days_lists(sc: DataFrame, names: dict[str, str], n: int = 10) -> DataFrame:
