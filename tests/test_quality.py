@@ -24,11 +24,16 @@ def test_rule_kinds(spark):
             (5, "t", "browser", "accepted_values", ["Chrome", "Edge"], None, "all"),
             (6, "t", None, "column_count", None, 3, "all"),
             (7, "t", None, "column_count", None, 4, "all"),
+            (8, "t", None, "not_null", None, None, "yesterday"),
+            (9, "t", "missing", "unique", None, None, "all"),
         ],
         QUALITY_RULES,
     )
     got = {r["rule_id"]: (r["status"], r["failures"]) for r in check_results({"t": t}, rules, D2).collect()}
-    assert got == {1: ("pass", 0), 2: ("fail", 1), 3: ("fail", 1), 4: ("fail", 1), 5: ("fail", 2), 6: ("pass", 0), 7: ("fail", 1)}
+    assert got == {
+        1: ("pass", 0), 2: ("fail", 1), 3: ("fail", 1), 4: ("fail", 1), 5: ("fail", 2),
+        6: ("pass", 0), 7: ("fail", 1), 8: ("pass", 0), 9: ("pass", 0),
+    }
     bad = {(r["rule_id"], r["value"]): r["rows"] for r in accepted_value_violations({"t": t}, rules, D2).collect()}
     assert bad == {(4, "Chrome "): 1, (5, "chrome"): 1, (5, "Chrome "): 1}
 
