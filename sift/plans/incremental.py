@@ -117,10 +117,17 @@ class Sources:
 def _log_runs(wh: Warehouse, run_date: dt.date, day: dt.date, timings: dict[str, float]) -> None:
     """Record this run's stored tables in the run log, one row per table,
     merged on (date, model, run_id) so a rerun replaces its own rows."""
-    rows = []
-    for name, seconds in timings.items():
-        count = wh.read(name).where(F.col("date") == F.lit(day)).count()
-        rows.append((run_date, name, name, "success", f"stored {day.isoformat()}", float(seconds), count))
+    counts = None
+    for name in timings:
+        part = wh.read(name).where(F.col("date") == F.lit(day)).groupBy().count().select(
+            F.lit(name).alias("model"), F.col("count").alias("rows_affected")
+        )
+        counts = part if counts is None else counts.unionByName(part)
+    stored = {r["model"]: r["rows_affected"] for r in counts.collect()}
+    rows = [
+        (run_date, name, name, "success", f"stored {day.isoformat()}", float(seconds), stored[name])
+        for name, seconds in timings.items()
+    ]
     df = wh.spark.createDataFrame(rows, schemas.RUN_LOG)
     merge_days_by_key(df, wh.path("run_log"), ["date", "model", "run_id"], schemas.RUN_LOG)
 

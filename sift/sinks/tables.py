@@ -43,7 +43,8 @@ def _remove_own(spark: SparkSession, path: str) -> None:
 
 
 def _ordered(df: DataFrame, schema: T.StructType) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """df's columns in schema order and types (one projection)."""
+    return df.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields])
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
