@@ -107,7 +107,8 @@ def model_run_trend(runs: DataFrame) -> DataFrame:
     return runs.groupBy("date", "run_id").agg(
         F.count(F.lit(1)).alias("runs"),
         F.count_if(F.col("status") == "error").alias("errors"),
-        F.sum("execution_time").alias("total_execution_time"),
+        # Summed exactly, so the total does not depend on the order rows meet.
+        F.sum(F.col("execution_time").cast("decimal(38,12)")).cast("double").alias("total_execution_time"),
         F.sum("rows_affected").cast("bigint").alias("total_rows_affected"),
     )
 

@@ -45,7 +45,7 @@ FROM ranked WHERE k = 1"""
 MODEL_RUN_TREND_SQL = f"""WITH {_RESULTS}
 SELECT date, name AS run_id, CAST(count(*) AS BIGINT) AS runs,
   CAST(count(*) FILTER (WHERE status = 'error') AS BIGINT) AS errors,
-  sum(execution_time) AS total_execution_time, CAST(sum(rows_affected) AS BIGINT) AS total_rows_affected
+  CAST(sum(CAST(execution_time AS DECIMAL(38,12))) AS DOUBLE) AS total_execution_time, CAST(sum(rows_affected) AS BIGINT) AS total_rows_affected
 FROM rows WHERE which = 'run' GROUP BY date, name"""
 
 # Failing tests: days failing, last failure and total failures.

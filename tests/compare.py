@@ -26,6 +26,8 @@ def _norm(v):
         return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, float):
+        return float(f"{v:.10g}")
     if isinstance(v, decimal.Decimal):
         return v.normalize() if v == v else v
     if isinstance(v, dict):
