@@ -847,3 +847,13 @@ def metric_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.plans.models import metric_anomalies
 
     return metric_anomalies(search_metrics(spark, tables_dir))
+
+
+@_job
+def daily_propensity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: searches, clicked searches and the number the propensity
+    model expected, split by whether the day was used for fitting."""
+    from sift.plans.models import click_propensity, daily_propensity_summary as summary
+
+    scored = stage(click_propensity(_searches(spark, tables_dir), _clicked(spark, tables_dir)), "click_propensity")
+    return summary(scored)
