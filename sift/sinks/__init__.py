@@ -7,6 +7,7 @@ from sift.sinks.tables import (
     expire_days,
     merge_days_by_key,
     overwrite_table,
+    publish_view,
     read_table,
     replace_days,
     stage,
@@ -22,6 +23,7 @@ __all__ = [
     "merge_days_by_key",
     "new_location",
     "overwrite_table",
+    "publish_view",
     "read_table",
     "replace_days",
     "stage",

@@ -255,3 +255,9 @@ def append_rows(df: DataFrame, path: str, schema: T.StructType) -> None:
     spark = df.sparkSession
     ensure_table(spark, path, schema)
     _sized(_ordered(df, schema), None).write.mode("append").parquet(path)
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose a table to SQL users of the session without storing rows."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)

@@ -45,7 +45,13 @@ def export_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_export(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan one export table from a folder of Parquet tables and check its schema."""
+def read_export(
+    spark: SparkSession, tables_dir: str, name: str, overrides: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """Scan one export table from a folder of Parquet tables and check its
+    schema. ``overrides`` swaps in other DataFrames by table name, for
+    example a sample table while developing a job."""
+    if overrides and name in overrides:
+        return check_schema(overrides[name], EXPORTS[name], name)
     df = spark.read.parquet(export_path(tables_dir, name))
     return check_schema(df, EXPORTS[name], name)
