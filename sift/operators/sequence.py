@@ -33,6 +33,8 @@ from sift.functions.columns import epoch_millis
 DEFAULT_BLOCK_SECONDS = 60
 # Block number for searches without a time: after every real block.
 _LAST_BLOCK = 9_223_372_036_854_775_807
+# Block number of a summary of earlier searches: before every real block.
+_PRIOR_BLOCK = -9_223_372_036_854_775_808
 
 
 def dedupe_searches(searches: DataFrame) -> DataFrame:
@@ -40,6 +42,12 @@ def dedupe_searches(searches: DataFrame) -> DataFrame:
     return searches.select("id", "visitid", "datetime").distinct()
 
 
+def prior_summary(earlier: DataFrame) -> DataFrame:
+    """(visitid, rows, last): distinct searches and latest time per visit."""
+    distinct = earlier.select("id", "visitid", "datetime").distinct()
+    return distinct.groupBy("visitid").agg(F.count(F.lit(1)).alias("rows"), F.max("datetime").alias("last"))
+
+
 def _visit_key(visitid: Column) -> list[Column]:
     # NULL visitid is one visit of its own; a flag keeps it apart from any
     # real value and keeps the keys non-NULL so joins stay plain equi-joins.
@@ -53,12 +61,18 @@ def _block(ts: Column, seconds: int) -> Column:
     return F.coalesce(F.floor(F.unix_seconds(ts) / F.lit(seconds)), F.lit(_LAST_BLOCK))
 
 
-def search_sequence(searches: DataFrame, block_seconds: int = DEFAULT_BLOCK_SECONDS) -> DataFrame:
+def search_sequence(
+    searches: DataFrame, block_seconds: int = DEFAULT_BLOCK_SECONDS, prior: DataFrame | None = None
+) -> DataFrame:
     """Rank and gap of every distinct search in its visit.
 
     Input needs id, visitid and datetime. Output: one row per distinct
     (id, visitid, datetime) with search_rank and diff_time_search (NULL for a
     visit's first search or when either time is NULL).
+
+    ``prior`` optionally summarises each visit's distinct searches that are
+    earlier than every search given (columns visitid, rows, last): they count
+    towards ranks and the first gap without being ranked themselves.
     """
     keyed = searches.select(
         "id", "visitid", "datetime", *_visit_key(F.col("visitid")),
@@ -68,6 +82,14 @@ def search_sequence(searches: DataFrame, block_seconds: int = DEFAULT_BLOCK_SECO
     blocks = distinct_rows.groupBy("_vnull", "_vkey", "_blk").agg(
         F.count(F.lit(1)).alias("_rows"), F.max("datetime").alias("_last")
     )
+    if prior is not None:
+        earlier = prior.select(
+            *_visit_key(F.col("visitid")),
+            F.lit(_PRIOR_BLOCK).cast("bigint").alias("_blk"),
+            F.col("rows").cast("bigint").alias("_rows"),
+            F.col("last").alias("_last"),
+        )
+        blocks = blocks.unionByName(earlier)
     by_visit = Window.partitionBy("_vnull", "_vkey").orderBy("_blk")
     blocks = blocks.select(
         "_vnull", "_vkey", "_blk",

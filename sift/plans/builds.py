@@ -31,7 +31,7 @@ from sift.operators.ranking import (
     top_days_per_value,
     top_per_date,
 )
-from sift.operators.sequence import search_sequence
+from sift.operators.sequence import prior_summary, search_sequence
 
 LIST_COLUMNS = ["top_10_keywords", "top_items", "top_sources", "top_browsers"]
 REPORT_COLUMNS = (
@@ -88,9 +88,14 @@ def search_clicks_for_days_intended(
 ) -> DataFrame:
     """The click rows of some days exactly as a full build gives them.
 
-    Ranks need every search of the visits involved, on any day, but no other
-    visit: the searches are cut down to the visits of the rows being built
-    before ranking. ``None`` in ``days`` stands for searches without a time.
+    Ranks need the searches of the visits involved, on any day, but no other
+    visit: the searches are cut down to the visits of the rows being built.
+    Within each such visit, searches earlier than every row being built only
+    add to counts and the first gap, so they are summarised per visit (a
+    distinct count and the latest time) instead of being ranked: a visit
+    that spans months costs one aggregate over its history, and only its
+    recent searches go through the ranking. ``None`` in ``days`` stands for
+    searches without a time.
     """
     in_days = F.lit(False)
     for day in days:
@@ -100,12 +105,17 @@ def search_clicks_for_days_intended(
             in_days = in_days | on_day(F.col("datetime"), day)
     todays = searches.where(in_days)
     ids = todays.select(F.col("id").alias("_wanted")).distinct()
-    rows = searches.select("id", "visitid")
-    visits = rows.join(ids, rows["id"] == ids["_wanted"], "left_semi").select(
+    rows = searches.select("id", "visitid", "datetime")
+    # Per visit, the earliest time of a search row the output pairs with.
+    cuts = rows.join(ids, rows["id"] == ids["_wanted"], "left_semi").groupBy(
         F.col("visitid").alias("_visit")
-    ).distinct()
-    needed = searches.join(visits, searches["visitid"].eqNullSafe(visits["_visit"]), "left_semi")
-    return assemble_search_clicks(attribute_clicks(todays, clicks), search_sequence(needed))
+    ).agg(F.min("datetime").alias("_cut"))
+    needed = rows.join(cuts, rows["visitid"].eqNullSafe(cuts["_visit"]))
+    earlier = F.coalesce(F.col("datetime") < F.col("_cut"), F.lit(False))
+    recent = needed.where(~earlier).select("id", "visitid", "datetime")
+    summary = prior_summary(needed.where(earlier).select("id", "visitid", "datetime"))
+    sequence = search_sequence(recent, prior=summary)
+    return assemble_search_clicks(attribute_clicks(todays, clicks), sequence)
 
 
 # --------------------------------------------------------------------------

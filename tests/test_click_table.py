@@ -97,3 +97,34 @@ def test_sequence_matches_brute_force_with_ties_nulls_and_long_visits(spark):
     }
     want = _brute_sequence(rows)
     assert got == want
+
+
+def test_intended_days_match_full_build_on_random_visits(spark):
+    rnd = random.Random(21)
+    base = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    srows = []
+    for n in range(300):
+        visit = rnd.choice(["long", "long", "long", "w1", "w2", None, f"v{n % 17}"])
+        t = None if rnd.random() < 0.04 else base + dt.timedelta(seconds=rnd.randint(0, 4 * 86400) // 30 * 30)
+        srows.append((f"s{n}", visit, "u", t))
+    # Resent ids with another time, on another day, and exact copies.
+    for n in range(0, 300, 23):
+        i, v, u, t = srows[n]
+        srows.append((i, v, u, (t or base) + dt.timedelta(days=1, seconds=7)))
+    srows += srows[:15]
+    crows = []
+    for n, (i, v, _, _) in enumerate(srows):
+        if rnd.random() < 0.3:
+            crows.append((f"c{n}", i, v if rnd.random() > 0.1 else "other", rnd.randint(1, 5), rnd.choice(["P", "Q"]), None))
+    s = spark.createDataFrame(
+        [(i, v, u, t, "A", "X", "desktop", "q", None, 1, None) for i, v, u, t in srows], R.SEARCH_SCHEMA
+    )
+    c = spark.createDataFrame(crows, R.CLICK_SCHEMA)
+    full = sorted(tuple(r) for r in builds.search_clicks(s, c).where(F.col("date").isNotNull()).collect())
+    days = sorted({r["date"] for r in builds.search_clicks(s, c).collect() if r["date"] is not None})
+    parts = []
+    for day in days:
+        parts += [tuple(r) for r in builds.search_clicks_for_days_intended(s, c, [day]).collect()]
+    assert sorted(parts) == full
+    together = sorted(tuple(r) for r in builds.search_clicks_for_days_intended(s, c, days[1:3]).collect())
+    assert together == sorted(r for r in full if r[0] in days[1:3])
