@@ -80,7 +80,14 @@ def _tagged(streams: dict[str, tuple[DataFrame, T.StructType]]) -> DataFrame:
 
 
 class Landing:
-    """Append-only landing tables under one folder, one partition per batch."""
+    """Append-only landing tables under one folder.
+
+    Rows land in one partition per batch id, so a retried batch overwrites
+    exactly what it wrote before. Searches are also partitioned by their UTC
+    day, so rebuilding a few days reads only those days' searches.
+    """
+
+    DATED = {"s"}
 
     def __init__(self, spark: SparkSession, root: str, kinds: dict[str, T.StructType]):
         self.spark = spark
@@ -90,18 +97,25 @@ class Landing:
     def path(self, kind: str) -> str:
         return f"{self.root}/{kind}"
 
+    def _partitions(self, kind: str) -> list[str]:
+        return ["date", "batch_id"] if kind in self.DATED else ["batch_id"]
+
     def land(self, batch: DataFrame, batch_id: int) -> None:
         for kind in self.kinds:
-            rows = batch.where(F.col("kind") == kind).select(f"{kind}.*").withColumn("batch_id", F.lit(batch_id))
+            rows = batch.where(F.col("kind") == kind).select(f"{kind}.*")
+            if kind in self.DATED:
+                rows = rows.withColumn("date", utc_date(F.col("datetime")))
+            rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             (
                 rows.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
+                .partitionBy(*self._partitions(kind))
                 .parquet(self.path(kind))
             )
 
     def all(self, kind: str) -> DataFrame:
-        schema = T.StructType(list(self.kinds[kind].fields) + [T.StructField("batch_id", T.LongType())])
+        extra = [T.StructField("date", T.DateType())] if kind in self.DATED else []
+        schema = T.StructType(list(self.kinds[kind].fields) + extra + [T.StructField("batch_id", T.LongType())])
         if not table_exists(self.spark, self.path(kind)):
             return self.spark.createDataFrame([], schema)
         return read_table(self.spark, self.path(kind), schema)
@@ -116,7 +130,8 @@ def _days(df: DataFrame) -> list[dt.date | None]:
 
 
 def _search_days(searches: DataFrame) -> DataFrame:
-    return searches.select(utc_date(F.col("datetime")).alias("date"), "id", "visitid")
+    """(date, id, visitid) of landed searches; date is a partition column."""
+    return searches.select("date", "id", "visitid")
 
 
 def _run(query_df: DataFrame, handler, checkpoint: str) -> StreamingQuery:
@@ -143,6 +158,7 @@ def stream_search_clicks(
         all_s, all_c = landing.all("s"), landing.all("c")
         new_s, new_c = landing.batch("s", batch_id), landing.batch("c", batch_id)
         known = _search_days(all_s)
+        all_s = all_s.select(*SEARCH_COLUMNS)
         visits = new_s.select(F.col("visitid").alias("_v")).distinct()
         ids = new_s.select(F.col("id").alias("_i")).distinct()
         keys = new_c.select(F.col("searchid").alias("_i"), F.col("visitid").alias("_cv")).distinct()
@@ -181,11 +197,11 @@ def stream_daily_engagement(
         days = [d for d in _days(new_days.unionByName(clicked_days)) if d is not None]
         if not days:
             return
-        dated = all_s.withColumn("date", utc_date(F.col("datetime"))).where(F.col("date").isin(days))
+        dated = all_s.where(F.col("date").isin(days))
         totals = dated.groupBy("date").agg(
             F.count_distinct("id").alias("total_searches"), F.count_distinct("visitid").alias("total_visits")
         )
-        matched = attribute_clicks(dated, all_c).withColumn("date", utc_date(F.col("datetime")))
+        matched = attribute_clicks(dated.drop("date"), all_c).withColumn("date", utc_date(F.col("datetime")))
         clicked = matched.groupBy("date").agg(
             F.count_distinct("id").alias("searches_w_ckick"), F.count_distinct("visitid").alias("vistis_w_click")
         )
