@@ -130,8 +130,9 @@ def _catalog_name(path: str) -> str:
 
 
 def _catalog_table(spark: SparkSession, path: str, schema: T.StructType) -> str:
-    """A session catalog entry over a date-partitioned folder, so Spark's
-    static partition overwrite can address one partition."""
+    """A catalog entry over a date-partitioned folder, so Spark's static
+    partition overwrite can address one partition. It is external: the
+    folder stays the table's only storage."""
     name = _catalog_name(path)
     if not spark.catalog.tableExists(name):
         data_fields = [f for f in schema.fields if f.name != "date"]
@@ -156,6 +157,9 @@ def _overwrite_partition(df: DataFrame, path: str, schema: T.StructType, day: dt
         )
     finally:
         spark.catalog.dropTempView(view)
+        # The entry is external (it has a LOCATION), so dropping it keeps the
+        # files; it only stops a shared metastore from accumulating entries.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def _clear_day(spark: SparkSession, path: str, schema: T.StructType, day: dt.date) -> None:
