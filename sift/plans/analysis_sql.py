@@ -170,3 +170,24 @@ FROM dated d JOIN search_keywords k ON k.searchid = d.id GROUP BY d.date, k.keyw
 # Visits per day, exact: approximate jobs are checked against this bound.
 EXACT_DAILY_VISITS_SQL = f"""WITH {_DATED} SELECT date, count(DISTINCT visitid) AS visits FROM dated GROUP BY date"""
 
+
+# Connected components of visitor ids linked through shared user ids, as a
+# transitive closure over visitors (quadratic: for checking small tables).
+VISITOR_STITCHING_SQL = """WITH RECURSIVE
+edges AS (SELECT DISTINCT visitorid AS v, userid AS u FROM search_events
+          WHERE visitorid IS NOT NULL AND userid IS NOT NULL),
+visitors AS (SELECT DISTINCT visitorid AS v FROM search_events WHERE visitorid IS NOT NULL),
+linked AS (SELECT DISTINCT a.v AS a, b.v AS b FROM edges a JOIN edges b ON a.u = b.u),
+reach(a, b) AS (
+  SELECT v, v FROM visitors
+  UNION
+  SELECT r.a, l.b FROM reach r JOIN linked l ON l.a = r.b),
+component AS (SELECT a AS visitorid, min(b) AS person_id FROM reach GROUP BY a),
+sizes AS (
+  SELECT c.person_id, count(DISTINCT c.visitorid) AS component_visitors FROM component c GROUP BY c.person_id),
+users AS (
+  SELECT c.person_id, count(DISTINCT e.u) AS component_users
+  FROM component c JOIN edges e ON e.v = c.visitorid GROUP BY c.person_id)
+SELECT c.visitorid, c.person_id, CAST(s.component_visitors AS BIGINT) AS component_visitors,
+  CAST(coalesce(u.component_users, 0) AS BIGINT) AS component_users
+FROM component c JOIN sizes s USING (person_id) LEFT JOIN users u USING (person_id)"""

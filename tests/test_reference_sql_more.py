@@ -39,6 +39,7 @@ CASES = {
     "model_run_trend": (jobs.model_run_trend, logs.MODEL_RUN_TREND_SQL),
     "failing_tests": (jobs.failing_tests, logs.FAILING_TESTS_SQL),
     "stream_run_log": (jobs.stream_run_log, logs.RUN_LOG_SQL),
+    "visitor_stitching": (jobs.visitor_stitching, ref.VISITOR_STITCHING_SQL),
 }
 
 
