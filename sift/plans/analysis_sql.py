@@ -191,3 +191,11 @@ users AS (
 SELECT c.visitorid, c.person_id, CAST(s.component_visitors AS BIGINT) AS component_visitors,
   CAST(coalesce(u.component_users, 0) AS BIGINT) AS component_users
 FROM component c JOIN sizes s USING (person_id) LEFT JOIN users u USING (person_id)"""
+
+# Top-level (key, value) pairs of the searches' JSON custom data objects.
+CUSTOM_DATA_PAIRS_SQL = """SELECT s.id, j.key AS json_key,
+  CASE WHEN j.type = 'NULL' THEN NULL
+       WHEN j.type = 'VARCHAR' THEN json_extract_string(j.value, '$')
+       ELSE CAST(j.value AS VARCHAR) END AS json_value
+FROM search_events s, json_each(s.searchcustomdata) j
+WHERE json_valid(s.searchcustomdata) AND json_type(s.searchcustomdata) = 'OBJECT'"""

@@ -40,6 +40,7 @@ CASES = {
     "failing_tests": (jobs.failing_tests, logs.FAILING_TESTS_SQL),
     "stream_run_log": (jobs.stream_run_log, logs.RUN_LOG_SQL),
     "visitor_stitching": (jobs.visitor_stitching, ref.VISITOR_STITCHING_SQL),
+    "custom_data_pairs": (jobs.custom_data_pairs, ref.CUSTOM_DATA_PAIRS_SQL),
 }
 
 
