@@ -167,8 +167,13 @@ STREAM_KEYWORD_COUNTS_SQL = f"""WITH {_DATED}
 SELECT d.date, k.keyword, CAST(count(DISTINCT d.id) AS BIGINT) AS searches
 FROM dated d JOIN search_keywords k ON k.searchid = d.id GROUP BY d.date, k.keyword"""
 
-# Visits per day, exact: approximate jobs are checked against this bound.
-EXACT_DAILY_VISITS_SQL = f"""WITH {_DATED} SELECT date, count(DISTINCT visitid) AS visits FROM dated GROUP BY date"""
+# Exact counts the approximate jobs are held to: distinct visits and users
+# per day, and (search, keyword) pairs per day and keyword.
+EXACT_DAILY_VISITS_SQL = f"""WITH {_DATED} SELECT date, count(DISTINCT visitid) AS n FROM dated GROUP BY date"""
+EXACT_DAILY_USERS_SQL = f"""WITH {_DATED} SELECT date, count(DISTINCT userid) AS n FROM dated GROUP BY date"""
+EXACT_KEYWORD_PAIRS_SQL = f"""WITH {_DATED}
+SELECT d.date, k.keyword, count(*) AS c, sum(count(*)) OVER (PARTITION BY d.date) AS total
+FROM dated d JOIN search_keywords k ON k.searchid = d.id GROUP BY d.date, k.keyword"""
 
 
 # Connected components of visitor ids linked through shared user ids, as a
