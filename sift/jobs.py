@@ -229,7 +229,7 @@ def top_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @_job
 def top_n_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five daily lists as the nightly job joins them, stored by date."""
+    """The five daily lists as the scheduled load joins them, stored by date."""
     sc, kw = _lists_input(spark, tables_dir)
     return _stored(builds.top_n_metrics(sc, kw), "top_n_metrics")
 

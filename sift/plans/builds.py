@@ -3,12 +3,12 @@
 These functions only declare plans; storing and reading back is done by the
 callers in :mod:`sift.plans.incremental` and :mod:`sift.jobs`.
 
-Two readings exist for the daily jobs. The *as-scheduled* builds reproduce
-what the nightly job stores: its day filter sits before the in-visit ranking
-and the moving average, and the product, source and browser lists rank days
-within each value. The *intended* builds follow the documented meaning: a day
-built alone equals that day of a full build, and lists rank values within
-each day.
+Two readings exist for the daily jobs. The *as-scheduled* builds are what
+the scheduled daily load stores: its day filter sits before the in-visit
+ranking and the moving average, and the product, source and browser lists
+rank days within each value. The *intended* builds follow the metric
+definitions: a day built alone equals that day of a full build, and lists
+rank values within each day.
 """
 
 from __future__ import annotations
@@ -77,7 +77,7 @@ def clicked_searches(searches: DataFrame, clicks: DataFrame) -> DataFrame:
 
 
 def search_clicks_for_day(searches: DataFrame, clicks: DataFrame, day: dt.date) -> DataFrame:
-    """The click rows of one day as the nightly job builds them: ranks and
+    """The click rows of one day as the scheduled load builds them: ranks and
     gaps count only that day's searches, so visits restart at midnight."""
     todays = searches.where(on_day(F.col("datetime"), day))
     return assemble_search_clicks(attribute_clicks(todays, clicks), search_sequence(todays))
@@ -128,7 +128,7 @@ def search_metrics(searches: DataFrame, sc: DataFrame, intended: bool = False) -
 
 
 def search_metrics_for_day(searches: DataFrame, sc: DataFrame, day: dt.date) -> DataFrame:
-    """One day's metrics as the nightly job computes them: its moving window
+    """One day's metrics as the scheduled load computes them: its moving window
     holds only that day, so the average equals the day's value."""
     todays = searches.where(on_day(F.col("datetime"), day))
     return daily_metrics(todays, sc.where(F.col("date") == F.lit(day)))

@@ -4,7 +4,7 @@ A *warehouse* is a folder holding the stored tables below, each a Parquet
 table partitioned by date:
 
     search_clicks, search_metrics, top_n_metrics, search_report,
-    search_report_layered                 (as the nightly job stores them)
+    search_report_layered                 (as the scheduled load stores them)
     search_clicks_intended, search_metrics_intended,
     top_n_metrics_intended, search_report_intended   (intended reading)
     run_log, check_log                    (audit logs, partitioned by date)

@@ -17,7 +17,7 @@ class SchemaMismatch(ValueError):
 
 
 def _shape(dtype: T.DataType) -> str:
-    # Nullability is not part of the contract; names and types are.
+    # Names and types are checked; nullability is not.
     return dtype.simpleString()
 
 
