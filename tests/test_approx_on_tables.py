@@ -3,6 +3,8 @@ against exact counts from the reference SQL."""
 
 from __future__ import annotations
 
+import math
+
 from sift import jobs
 from sift.plans import analysis_sql as ref
 from tests.compare import duck
@@ -32,3 +34,28 @@ def test_heavy_hitter_keywords_meet_their_guarantees(spark, tables_odd):
             assert (d, w) not in got
         if (d, w) in got:
             assert abs(got[(d, w)] - c) <= 0.01 * total
+
+
+def _within_rank(values: list[int], q: float, got: int) -> bool:
+    n = len(values)
+    exact = math.ceil(q * n)
+    slack = 0.01 * n
+    ranks = [i + 1 for i, v in enumerate(values) if v == got]
+    return any(abs(r - exact) <= slack for r in ranks)
+
+
+def test_response_time_quantiles_within_rank_bound(spark, tables_odd):
+    rows = duck(
+        tables_odd,
+        "SELECT DATE '1970-01-01' + CAST(epoch_us(datetime) // 86400000000 AS INTEGER) AS d, responsetimems "
+        "FROM search_events WHERE datetime IS NOT NULL AND responsetimems IS NOT NULL",
+    )[1]
+    by_day: dict = {}
+    for d, v in rows:
+        by_day.setdefault(d, []).append(v)
+    got = {r["date"]: r for r in jobs.approx_response_time_quantiles(spark, tables_odd).collect()}
+    assert set(got) == set(by_day)
+    for d, values in by_day.items():
+        values.sort()
+        for name, q in (("p50", 0.5), ("p95", 0.95), ("p99", 0.99)):
+            assert _within_rank(values, q, got[d][name]), (d, name)
