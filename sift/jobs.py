@@ -857,3 +857,32 @@ def daily_propensity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     scored = stage(click_propensity(_searches(spark, tables_dir), _clicked(spark, tables_dir)), "click_propensity")
     return summary(scored)
+
+
+@_job
+def origin_click_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and search origin page: searches, clicked searches, share."""
+    from sift.plans import analysis
+
+    return analysis.origin_click_share(_searches(spark, tables_dir), _clicks(spark, tables_dir))
+
+
+@_job
+def response_time_by_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and result-count band: searches and approximate median and
+    95th-percentile response time, to relate latency to result volume."""
+    from sift.operators.daily import dated_searches
+    from sift.operators.sketches import QUANTILE_ACCURACY
+    from sift.plans.analysis import result_band
+
+    rows = dated_searches(_searches(spark, tables_dir)).where(F.col("responsetimems").isNotNull())
+    banded = rows.withColumn("results_band", result_band())
+    q = F.percentile_approx("responsetimems", [0.5, 0.95], QUANTILE_ACCURACY)
+    agg = banded.groupBy("date", "results_band").agg(F.count(F.lit(1)).alias("searches"), q.alias("_q"))
+    return agg.select(
+        "date",
+        "results_band",
+        "searches",
+        F.col("_q")[0].cast("bigint").alias("p50"),
+        F.col("_q")[1].cast("bigint").alias("p95"),
+    )

@@ -204,3 +204,16 @@ CUSTOM_DATA_PAIRS_SQL = """SELECT s.id, j.key AS json_key,
        ELSE CAST(j.value AS VARCHAR) END AS json_value
 FROM search_events s, json_each(s.searchcustomdata) j
 WHERE json_valid(s.searchcustomdata) AND json_type(s.searchcustomdata) = 'OBJECT'"""
+
+# Searches, clicked searches and share per day and search origin page.
+ORIGIN_CLICK_SHARE_SQL = f"""WITH {_DATED},
+clicked AS (
+  SELECT DISTINCT {day_sql('s.datetime')} AS date, s.id FROM search_events s
+  JOIN click_events c ON c.searchid = s.id AND c.visitid = s.visitid WHERE s.datetime IS NOT NULL),
+pairs AS (SELECT DISTINCT date, id, searchoriginlevel1 AS origin FROM dated),
+agg AS (
+  SELECT p.date, p.origin, count(*) AS searches, count(c.id) AS clicked
+  FROM pairs p LEFT JOIN clicked c ON c.date = p.date AND c.id = p.id GROUP BY p.date, p.origin)
+SELECT date, origin, CAST(searches AS BIGINT) AS searches, CAST(clicked AS BIGINT) AS clicked_searches,
+  {metric_sql(ratio_sql('clicked', 'searches') + ' * 100')} AS click_share
+FROM agg"""

@@ -59,3 +59,23 @@ def test_response_time_quantiles_within_rank_bound(spark, tables_odd):
         values.sort()
         for name, q in (("p50", 0.5), ("p95", 0.95), ("p99", 0.99)):
             assert _within_rank(values, q, got[d][name]), (d, name)
+
+
+def test_response_time_by_results_within_rank_bound(spark, tables_odd):
+    rows = duck(
+        tables_odd,
+        "SELECT DATE '1970-01-01' + CAST(epoch_us(datetime) // 86400000000 AS INTEGER) AS d, "
+        "CASE WHEN numberofresults IS NULL THEN NULL WHEN numberofresults = 0 THEN '0' "
+        "WHEN numberofresults <= 10 THEN '1-10' WHEN numberofresults <= 100 THEN '11-100' ELSE '101+' END AS band, "
+        "responsetimems FROM search_events WHERE datetime IS NOT NULL AND responsetimems IS NOT NULL",
+    )[1]
+    groups: dict = {}
+    for d, band, v in rows:
+        groups.setdefault((d, band), []).append(v)
+    got = {(r["date"], r["results_band"]): r for r in jobs.response_time_by_results(spark, tables_odd).collect()}
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        values.sort()
+        assert got[key]["searches"] == len(values)
+        for name, q in (("p50", 0.5), ("p95", 0.95)):
+            assert _within_rank(values, q, got[key][name]), (key, name)

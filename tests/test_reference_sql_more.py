@@ -41,6 +41,7 @@ CASES = {
     "stream_run_log": (jobs.stream_run_log, logs.RUN_LOG_SQL),
     "visitor_stitching": (jobs.visitor_stitching, ref.VISITOR_STITCHING_SQL),
     "custom_data_pairs": (jobs.custom_data_pairs, ref.CUSTOM_DATA_PAIRS_SQL),
+    "origin_click_share": (jobs.origin_click_share, ref.ORIGIN_CLICK_SHARE_SQL),
 }
 
 
