@@ -3,11 +3,14 @@
 Nodes are visitor ids and user ids (two separate kinds, even for equal
 text); each search row carrying both links them. Every visitor's component
 is labelled with its smallest visitor id by label propagation: each round a
-user takes the smallest label among its visitors and each visitor the
-smallest label among its users. Rounds are grouped aggregates (min combines
-before the shuffle, so a user with millions of visitors is not one task) and
-each round's labels are checkpointed to the shared checkpoint folder, which
-cuts the lineage and lets a lost executor resume from the last round.
+user takes the smallest label among its visitors, each visitor the smallest
+label among its users, and then each visitor also takes its label's own
+label (pointer jumping), which roughly halves the depth of a long chain per
+round instead of advancing it by two hops. Rounds are grouped aggregates
+(min combines before the shuffle, so a user with millions of visitors is not
+one task) and each round's labels are checkpointed to the shared checkpoint
+folder, which cuts the lineage and lets a lost executor resume from the last
+round.
 """
 
 from __future__ import annotations
@@ -33,16 +36,24 @@ def visitor_components(edges: DataFrame, visitors: DataFrame, max_rounds: int =
             edges.join(labels, "visitor").groupBy("user").agg(F.min("label").alias("label")).checkpoint()
         )
         offered = edges.join(user_labels, "user").groupBy("visitor").agg(F.min("label").alias("_offer"))
+        propagated = labels.join(offered, "visitor", "left").select(
+            "visitor",
+            "label",
+            F.least("label", F.coalesce("_offer", "label")).alias("_new"),
+        )
+        # Labels are visitor ids of the same component, so a label's label
+        # is too; taking the smaller keeps every label inside its component.
+        lookup = propagated.select(F.col("visitor").alias("_via"), F.col("_new").alias("_jump"))
         new_labels = (
-            labels.join(offered, "visitor", "left")
+            propagated.join(lookup, propagated["_new"] == lookup["_via"], "left")
             .select(
                 "visitor",
-                F.least("label", F.coalesce("_offer", "label")).alias("label"),
-                (F.col("_offer") < F.col("label")).alias("_moved"),
+                F.least("_new", F.coalesce("_jump", "_new")).alias("label"),
+                F.col("label").alias("_old"),
             )
             .checkpoint()
         )
-        moved = new_labels.where(F.col("_moved")).limit(1).count()
+        moved = new_labels.where(F.col("label") < F.col("_old")).limit(1).count()
         labels = new_labels.select("visitor", "label")
         if moved == 0:
             return labels, user_labels

@@ -94,3 +94,15 @@ def test_stitching_matches_union_find(spark):
     visitors = {v for v, _ in rows if v is not None}
     assert got == _brute_components(pairs, visitors)
     assert got["chain11"][0] == "chain00"
+
+
+def test_long_chain_settles_in_few_rounds(spark):
+    from sift.operators.graph import visitor_components
+
+    # chain: vis000 - u0 - vis001 - u1 - ... - vis300
+    n = 300
+    edges = [(f"vis{i:03d}", f"u{i}") for i in range(n)] + [(f"vis{i + 1:03d}", f"u{i}") for i in range(n)]
+    e = spark.createDataFrame(edges, "visitor string, user string")
+    v = spark.createDataFrame([(f"vis{i:03d}",) for i in range(n + 1)], "visitor string")
+    labels, _ = visitor_components(e, v, max_rounds=20)
+    assert {r["label"] for r in labels.collect()} == {"vis000"}
