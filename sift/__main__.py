@@ -1,6 +1,6 @@
 """Run one named job from the command line, for example from a scheduler:
 
-    spark-submit --py-files sift.zip -m sift refresh_day /data/exports \\
+    spark-submit --py-files sift.zip sift/__main__.py refresh_day /data/exports \\
         --run-date 2025-04-12 --warehouse hdfs:///warehouse/search
 
 The job's result rows are written as Parquet to ``--output`` when given;
