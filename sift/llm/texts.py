@@ -23,6 +23,8 @@ _INVERSE = pow(BASE, -1, 1 << 64)
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: ASCII other than letters and digits.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -102,9 +104,11 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.n
     return mix((sums[stops] - sums[starts]) * down[starts])
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(start, stop, row) of every run of bytes other than white space."""
-    inside = ~SPACE[data]
+def word_spans(
+    data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, stop, row) of every run of bytes that are not among ``breaks``."""
+    inside = ~breaks[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before = np.concatenate(([False], inside[:-1])) if len(data) else inside
