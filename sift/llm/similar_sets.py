@@ -148,7 +148,7 @@ def _close(pairs: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def near_duplicate_groups(documents: DataFrame, percent: int = 90, width: int = 3) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """One row per document: doc_id, n_shingles (size of its set) and
     component_id, the smallest doc_id that links reach from it.
 
