@@ -25,25 +25,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sift.llm.ties import BUCKET_BYTES, SENT, Hashes, batch_of, find_ties, with_ties
 from sift.llm.texts import prefix_hashes, span_hashes, stored, text_blocks
 
 PERIOD = 273
 #: A perfect difference set: every distance modulo 273 occurs once.
 COVER = (1, 2, 4, 8, 16, 32, 64, 91, 117, 128, 137, 182, 195, 205, 234, 239, 256)
-CHUNK_BYTES = 2 << 20
-BUCKET_BYTES = 8 << 20
-#: Up to this size, what is known about suffixes goes to every task; beyond it,
-#: it is joined to the text by a shuffle of both.
-BROADCAST_BYTES = 48 << 20
-
-#: The comparisons, and how much of a suffix's hash is sent for each. Where a
-#: false tie only costs time, half of it does. COVER_OPEN asks for ties with marked
-#: suffixes only: those near starts that are still open.
-COVER_START, COVER_RUN, COVER_OPEN, SINGLE = range(4)
-_SENT = {COVER_START: "<u4", COVER_RUN: "<u8", COVER_OPEN: "<u4", SINGLE: "<u8"}
+CHUNK_BYTES = 1 << 20
 
-_SUFFIXES = "kind int, bucket int, chunk long, hashes binary, marked binary"
-_TIES = "chunk long, kind int, bucket int, repeated binary"
+#: The comparisons. COVER_OPEN asks for ties with suffixes near open starts only.
+COVER_START, COVER_RUN, COVER_OPEN, SINGLE = range(4)
+_WIDTHS = {COVER_START: 4, COVER_RUN: 8, COVER_OPEN: 4, SINGLE: 8}
 
 
 def _chunks(batches):
@@ -59,52 +51,6 @@ def _chunks(batches):
             number += 1
 
 
-class _Suffixes:
-    """Hashes of the suffixes at some places of a chunk, and which are repeated."""
-
-    def __init__(self, sums: np.ndarray, places: np.ndarray, length: int, kind: int, buckets: int, marked=None):
-        self.places, self.kind = places, kind
-        hashes = span_hashes(sums, places, places + length)
-        self.hashes, self.which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-        self.repeated = counts > 1 if marked is None else np.bincount(self.which, marked, len(counts)) > 0
-        edges = [((b << 64) + buckets - 1) // buckets for b in range(1, buckets)]
-        self.cuts = [0, *np.searchsorted(self.hashes, np.array(edges, np.uint64)).tolist(), len(self.hashes)]
-
-    def rows(self, chunk: int):
-        """What each bucket gets from this chunk."""
-        for bucket, (a, b) in enumerate(zip(self.cuts[:-1], self.cuts[1:])):
-            if a < b:
-                marked = np.packbits(self.repeated[a:b]).tobytes() if self.kind == COVER_OPEN else None
-                yield self.kind, bucket, chunk, self.hashes[a:b].astype(_SENT[self.kind]).tobytes(), marked
-
-    def note(self, bucket: int, repeated: bytes) -> None:
-        part = slice(self.cuts[bucket], self.cuts[bucket + 1])
-        self.repeated[part] |= np.unpackbits(np.frombuffer(repeated, np.uint8), count=part.stop - part.start).astype(bool)
-
-    def repeated_places(self) -> np.ndarray:
-        return self.places[self.repeated[self.which]]
-
-
-def _ties(key: tuple, suffixes: pa.Table) -> pa.Table:
-    """Of one bucket, the suffixes that more than one chunk holds, or marks."""
-    sent = [np.frombuffer(h.as_buffer(), _SENT[key[0].as_py()]) for h in suffixes["hashes"]]
-    if key[0].as_py() == COVER_OPEN:
-        marks = [np.unpackbits(np.frombuffer(m, np.uint8), count=len(h)) for m, h in zip(suffixes["marked"].to_pylist(), sent)]
-        shared = np.unique(np.concatenate([h[m > 0] for h, m in zip(sent, marks)]))
-    else:
-        together = np.sort(np.concatenate(sent))
-        shared = together[1:][together[1:] == together[:-1]]
-    found = []
-    for chunk, hashes in zip(suffixes["chunk"].to_pylist(), sent):
-        at = np.searchsorted(shared, hashes).clip(max=max(len(shared) - 1, 0))
-        repeated = shared[at] == hashes if len(shared) else np.zeros(0, bool)
-        if repeated.any():
-            found.append((chunk, key[0].as_py(), key[1].as_py(), np.packbits(repeated).tobytes()))
-    columns = zip(*found) if found else ([],) * 4
-    kinds = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
-    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], ["chunk", "kind", "bucket", "repeated"])
-
-
 class _Chunk:
     """One chunk's text and what is known about its suffixes."""
 
@@ -121,26 +67,20 @@ class _Chunk:
             np.zeros(0, np.int64),
             *(cover[: np.searchsorted(cover, b - a)] + a for a, b in zip(self.offsets[:-1].tolist(), self.offsets[1:].tolist())),
         ])
-        self.ties = {}
-        for tie in row.get("ties") or ():
-            self.ties.setdefault(tie["kind"], []).append((tie["bucket"], tie["repeated"]))
+        self.ties = row.get("ties")
 
-    def suffixes(self, places: np.ndarray, length: int, kind: int, marked=None) -> _Suffixes:
-        found = _Suffixes(self.sums, places, length, kind, self.buckets, marked)
-        for tie in self.ties.get(kind, ()):
-            found.note(*tie)
-        return found
+    def suffixes(self, places: np.ndarray, length: int, kind: int, marked=None) -> Hashes:
+        hashes = span_hashes(self.sums, places, places + length)
+        return Hashes(hashes, kind, _WIDTHS[kind], self.buckets, marked).note(self.ties)
 
     def _whole(self, places: np.ndarray, length: int) -> np.ndarray:
         """The places from which ``length`` bytes follow in the same document."""
         return places[places + length <= self.ends[places]]
 
-    def at_cover(self) -> tuple[_Suffixes, _Suffixes]:
-        short, long = self.length - PERIOD + 1, self.length + PERIOD - 1
-        return (
-            self.suffixes(self._whole(self.cover, short), short, COVER_START),
-            self.suffixes(self._whole(self.cover, long), long, COVER_RUN),
-        )
+    def at_cover(self) -> list[tuple[np.ndarray, Hashes]]:
+        """Places of the cover and their suffixes, for both lengths compared."""
+        lengths = {COVER_START: self.length - PERIOD + 1, COVER_RUN: self.length + PERIOD - 1}
+        return [(p := self._whole(self.cover, n), self.suffixes(p, n, kind)) for kind, n in lengths.items()]
 
     def _marked(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         edges = np.bincount(starts, minlength=len(self.data) + 1) - np.bincount(stops, minlength=len(self.data) + 1)
@@ -150,28 +90,28 @@ class _Chunk:
         """The first start whose string reaches the cover at each place."""
         return np.maximum(places - PERIOD + 1, self.offsets[np.searchsorted(self.offsets, places, "right") - 1])
 
-    def starts(self) -> tuple[np.ndarray, np.ndarray, _Suffixes]:
+    def starts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, Hashes]:
         """Starts of repeated strings that the cover settles, those that are
         open, and the cover places with a tie, marked if near an open start."""
-        ties, runs = (s.repeated_places() for s in self.at_cover())
+        ties, runs = (places[found.tied()] for places, found in self.at_cover())
         settled = self._marked(runs, runs + PERIOD)
         open_ = self._marked(self._before(ties), ties + 1) & ~settled
         open_[np.arange(len(open_)) + self.length > self.ends] = False
         count = np.concatenate(([0], np.cumsum(open_)))
         near = count[ties + 1] > count[self._before(ties)]
-        return settled, open_, self.suffixes(ties, self.length - PERIOD + 1, COVER_OPEN, near)
+        return settled, open_, ties, self.suffixes(ties, self.length - PERIOD + 1, COVER_OPEN, near)
 
-    def singles(self) -> tuple[np.ndarray, _Suffixes]:
+    def singles(self) -> tuple[np.ndarray, np.ndarray, Hashes]:
         """The settled starts; and all starts that are open or that an open
         start, here or in another chunk, may be equal to."""
-        settled, open_, ties = self.starts()
-        asked = ties.repeated_places()
+        settled, open_, ties, near = self.starts()
+        asked = ties[near.tied()]
         places = np.flatnonzero(open_ | settled & self._marked(self._before(asked), asked + 1))
-        return settled, self.suffixes(places, self.length, SINGLE)
+        return settled, places, self.suffixes(places, self.length, SINGLE)
 
     def removed(self) -> np.ndarray:
-        settled, singles = self.singles()
-        starts = np.concatenate((np.flatnonzero(settled), singles.repeated_places()))
+        settled, places, singles = self.singles()
+        starts = np.concatenate((np.flatnonzero(settled), places[singles.tied()]))
         return self._marked(starts, starts + self.length)
 
 
@@ -186,12 +126,12 @@ def _send(length: int, buckets: int, step: int):
 
     def run(batches):
         for chunk in _each_chunk(batches, length, buckets):
-            found = (chunk.at_cover, lambda: chunk.starts()[2:], lambda: chunk.singles()[1:])[step]()
-            rows = [r for s in found for r in s.rows(chunk.chunk)]
-            if rows:
-                kinds = (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary())
-                names = ["kind", "bucket", "chunk", "hashes", "marked"]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+            if step == 0:
+                found = [hashes for _, hashes in chunk.at_cover()]
+            else:
+                found = [(chunk.starts if step == 1 else chunk.singles)()[-1]]
+            if rows := [r for hashes in found for r in hashes.rows(chunk.chunk)]:
+                yield batch_of(rows)
 
     return run
 
@@ -233,14 +173,7 @@ def remove_repeated_text(documents: DataFrame, length: int = 400) -> DataFrame:
     known = chunks
     ties = None
     for step in range(3):
-        suffixes = known.mapInArrow(_send(length, buckets, step), _SUFFIXES)
-        found = stored(suffixes.groupBy("kind", "bucket").applyInArrow(_ties, _TIES), "suffix-ties")
+        found = find_ties(known.mapInArrow(_send(length, buckets, step), SENT))
         ties = found if ties is None else ties.union(found)
-        known = _with_ties(chunks, ties)
+        known = with_ties(chunks, ties)
     return known.mapInArrow(_cut(length, buckets), "doc_id long, n_bytes long, removed array<array<long>>, kept binary")
-
-
-def _with_ties(chunks: DataFrame, ties: DataFrame) -> DataFrame:
-    size = ties.agg(F.sum(F.octet_length("repeated") + 48)).first()[0] or 0
-    by_chunk = ties.groupBy("chunk").agg(F.collect_list(F.struct("kind", "bucket", "repeated")).alias("ties"))
-    return chunks.join(F.broadcast(by_chunk) if size <= BROADCAST_BYTES else by_chunk, "chunk", "left")

@@ -23,11 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sift.llm.components import components
+from sift.llm.ties import BUCKET_BYTES, SENT, Hashes, batch_of, find_ties, with_ties
 from sift.llm.texts import mix, shingle_sets, stored, text_blocks
 
 #: Ratio of the largest to the smallest set of a size band.
 BAND_GROWTH = 1.25
 SKETCH_BITS = 256
+_WORDS = SKETCH_BITS // 64
+#: Up to so many candidates, their ids go to every task that reads the documents;
+#: beyond, both sides are shuffled.
+BROADCAST_ROWS = 2_000_000
 
 
 class Signatures:
@@ -84,25 +89,59 @@ def _sketch(hashes: np.ndarray) -> np.ndarray:
 
 
 def _describe(percent: int, width: int):
+    """Documents and the signatures of their sets, a chunk of documents in a row."""
+
     def run(batches):
+        from pyspark import TaskContext
+
         signatures = Signatures(percent)
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for start, stop, data, offsets in text_blocks(batch["text"]):
-                rows: list[tuple] = []
+                sizes, nodes, sketches, found = [], [], [], []
                 for hashes in shingle_sets(data, offsets, width):
-                    node = mix(hashes.sum(dtype=np.uint64, keepdims=True) + np.uint64(len(hashes)))
-                    rows.append((len(hashes), node.view(np.int64)[0], _sketch(hashes), signatures.of(hashes).view(np.int64)))
-                sizes, nodes, sketches, found = zip(*rows)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch["doc_id"][start:stop],
-                        pa.array(sizes, pa.int64()),
-                        pa.array([n if s else None for n, s in zip(nodes, sizes)], pa.int64()),
-                        _lists(sketches),
-                        _lists(found),
-                    ],
-                    ["doc_id", "n_shingles", "node", "sketch", "signatures"],
-                )
+                    sizes.append(len(hashes))
+                    nodes.append(hashes.sum(dtype=np.uint64) + np.uint64(len(hashes)))
+                    sketches.append(_sketch(hashes))
+                    found.append(signatures.of(hashes))
+                nodes = mix(np.array(nodes, np.uint64)).view(np.int64)
+                columns = [
+                    pa.array([number]),
+                    _lists([batch["doc_id"][start:stop].to_numpy()]),
+                    _lists([np.array(sizes)]),
+                    _lists([nodes]),
+                    _lists([np.concatenate(sketches)]),
+                    _lists([np.array([len(x) for x in found])]),
+                    pa.array([np.concatenate(found).tobytes()], pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["chunk", "doc_ids", "sizes", "nodes", "sketches", "counts", "signatures"])
+                number += 1
+
+    return run
+
+
+def _send(buckets: int):
+    def run(batches):
+        for batch in batches:
+            for chunk, signatures in zip(batch["chunk"].to_pylist(), batch["signatures"]):
+                hashes = np.frombuffer(signatures.as_buffer(), np.uint64)
+                if len(hashes):
+                    yield batch_of(list(Hashes(hashes, 0, 4, buckets).rows(chunk)))
+
+    return run
+
+
+def _tied(buckets: int):
+    """A row for each signature that may have a tie, and its set."""
+
+    def run(batches):
+        for batch in batches:
+            for k in range(len(batch)):
+                hashes = np.frombuffer(batch["signatures"][k].as_buffer(), np.uint64)
+                if len(hashes):
+                    tied = Hashes(hashes, 0, 4, buckets).note(batch["ties"][k].as_py()).tied()
+                    nodes = np.repeat(batch["nodes"][k].values.to_numpy(), batch["counts"][k].values.to_numpy())
+                    yield pa.RecordBatch.from_arrays([pa.array(hashes[tied].view(np.int64)), pa.array(nodes[tied])], ["signature", "node"])
 
     return run
 
@@ -140,7 +179,7 @@ def _linked(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -
 
 def _close(pairs: DataFrame, percent: int) -> DataFrame:
     """Drop pairs whose sizes or sketches already rule out a link."""
-    apart = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_BITS // 64))
+    apart = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(_WORDS))
     sizes = F.col("n_shingles_a") + F.col("n_shingles_b")
     return pairs.where(
         (apart * (100 + percent) <= sizes * (100 - percent))
@@ -157,16 +196,31 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, width: int =
     as a-z. A text of fewer than ``width`` words is one shingle. A null text, or
     one without words, has none and is its own group.
     """
-    described = stored(
+    chunks = stored(
         documents.select("doc_id", "text").mapInArrow(
             _describe(percent, width),
-            "doc_id long, n_shingles long, node long, sketch array<long>, signatures array<long>",
+            "chunk long, doc_ids array<long>, sizes array<long>, nodes array<long>, sketches array<long>, "
+            "counts array<long>, signatures binary",
         ),
         "shingle-signatures",
     )
     # Documents with equal sets are one node from here on.
+    described = chunks.select(F.explode(F.arrays_zip("doc_ids", "sizes", "nodes", F.sequence(F.lit(0), F.size("nodes") - 1).alias("at"))).alias("d"), "sketches")
+    described = described.select(
+        F.col("d.doc_ids").alias("doc_id"),
+        F.col("d.sizes").alias("n_shingles"),
+        F.when(F.col("d.sizes") > 0, F.col("d.nodes")).alias("node"),
+        F.slice("sketches", F.col("d.at") * _WORDS + 1, _WORDS).alias("sketch"),
+    )
     members = described.where("node is not null")
-    signed = members.select("node", F.explode("signatures").alias("signature"))
+    size = chunks.agg(F.sum(F.octet_length("signatures"))).first()[0] or 0
+    buckets = size // 2 // BUCKET_BYTES + 1
+    ties = find_ties(chunks.select("chunk", "signatures").mapInArrow(_send(buckets), SENT))
+    signed = stored(
+        with_ties(chunks.select("chunk", "nodes", "counts", "signatures"), ties)
+        .mapInArrow(_tied(buckets), "signature long, node long"),
+        "tied-signatures",
+    )
     centres = signed.groupBy("signature").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last")
     shared = stored(signed.join(centres.select("signature", "b"), "signature"), "shared-signatures")
 
@@ -177,8 +231,11 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, width: int =
         .agg(F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("sketch").alias("sketch"))
     )
     nodes = stored(nodes, "shingle-nodes")
+    wanted = nodes.select("node", "doc_id")
+    if nodes.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
     sets = stored(
-        nodes.select("node", "doc_id").join(documents.select("doc_id", "text"), "doc_id").select("node", "text")
+        documents.select("doc_id", "text").join(wanted, "doc_id").select("node", "text")
         .mapInArrow(_shingles(width), "node long, shingles array<long>"),
         "shingle-sets",
     )
