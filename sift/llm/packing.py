@@ -28,7 +28,7 @@ QUERY_TERMS = 24
 K1, B = 1.2, 0.75
 
 
-class WordTokens(dict):
+class WordTokens:
     """Token ids of words between white space, as bytes of 16-bit integers.
 
     For tokenizers that drop white space, lower-case text and split off
@@ -37,7 +37,7 @@ class WordTokens(dict):
     """
 
     def __init__(self, path: str):
-        super().__init__()
+        self.known: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
@@ -52,31 +52,32 @@ class WordTokens(dict):
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def __missing__(self, word: bytes) -> bytes:
-        self[word] = ids = np.array(self._ids(word.decode()), "<u2").tobytes()
-        return ids
-
     def _learn(self, words: set[bytes]) -> None:
-        """Encode new words of letters only together, which is faster, and put
-        words that end in a comma or full stop together from their parts."""
+        """Encode new words. Those of letters only are encoded together, which is
+        faster; those that end in a comma or full stop are put together."""
+        known = self.known
         ended = {w: w[:-1] for w in words if w[-1] in b".," and w[:-1].decode()[-1:].isalpha()}
-        new = [w for w in words.difference(ended).union(ended.values()).difference(self) if w.decode().isalpha()]
-        ids = np.array(self.tokenizer.encode_batch_fast([b" ".join(new).decode()], add_special_tokens=False)[0].ids, "<u2")
+        new = words.difference(ended).union(ended.values(), (b",", b".")).difference(known)
+        plain = [w for w in new if w.decode().isalpha()]
+        ids = np.array(self.tokenizer.encode_batch_fast([b" ".join(plain).decode()], add_special_tokens=False)[0].ids, "<u2")
         ends = np.flatnonzero(self.ends[ids]) + 1
-        if len(ends) == len(new):
+        if len(ends) == len(plain):
             data, stops = ids.tobytes(), (2 * ends).tolist()
-            self.update(zip(new, (data[a:b] for a, b in zip([0, *stops], stops))))
-        self.update((w, self[stem] + self[w[-1:]]) for w, stem in ended.items())
+            known.update(zip(plain, (data[a:b] for a, b in zip([0, *stops], stops))))
+        rest = list(new.difference(known))
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
+        known.update((w, np.array(e.ids, "<u2").tobytes()) for w, e in zip(rest, encoded))
+        known.update((w, known[stem] + known[w[-1:]]) for w, stem in ended.items())
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of UTF-8 texts in which A-Z is already a-z."""
-        if len(self) > CACHED_WORDS:
-            self.clear()
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
         words = [t.split() for t in texts]
-        unknown = set().union(*words).difference(self)
+        unknown = set().union(*words).difference(self.known)
         if unknown:
             self._learn(unknown)
-        return [b"".join(map(self.__getitem__, w)) for w in words]
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
 _loaded: dict[str, WordTokens] = {}
