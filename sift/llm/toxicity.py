@@ -170,15 +170,17 @@ def train(documents: DataFrame, sample: int = 12_000, seed: int = 5) -> Toxicity
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> dict[str, float]:
-    """Slope and intercept of a lightly regularised logistic curve."""
+    """Slope and intercept of a logistic curve. With few texts the slope stays
+    near 2 per standard deviation: more evidence never speaks against toxicity."""
     spread = float(np.std(x)) or 1.0
     features = np.column_stack((x / spread, np.ones_like(x)))
-    w = np.zeros(2)
+    usual, weight = np.array([2.0, 0.0]), np.array([1.0, 0.01])
+    w = usual.copy()
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(features @ w, -30, 30)))
-        step = features.T @ (y - p) - 0.01 * w
-        w += np.linalg.solve((features * (p * (1 - p))[:, None]).T @ features + 0.01 * np.eye(2), step)
-    return {"slope": float(w[0] / spread), "intercept": float(w[1])}
+        slope = features.T @ (y - p) - weight * (w - usual)
+        w += np.linalg.solve((features * (p * (1 - p))[:, None]).T @ features + np.diag(weight), slope)
+    return {"slope": max(float(w[0] / spread), 0.0), "intercept": float(w[1])}
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
