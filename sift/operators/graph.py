@@ -15,23 +15,22 @@ round.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
-
 
-def visitor_components(edges: DataFrame, visitors: DataFrame, max_rounds: int = MAX_ROUNDS) -> tuple[DataFrame, DataFrame]:
+def visitor_components(edges: DataFrame, visitors: DataFrame, max_rounds: int | None = None) -> tuple[DataFrame, DataFrame]:
     """(visitor labels, user labels) for the bipartite graph.
 
     ``edges`` has columns visitor, user (distinct, non-NULL); ``visitors``
-    has column visitor (every distinct non-NULL visitor id). Raises if the
-    labels have not settled after ``max_rounds`` rounds rather than return a
-    partial answer.
+    has column visitor (every distinct non-NULL visitor id). Labels only fall,
+    so the rounds end; with ``max_rounds``, it raises if that takes longer.
     """
     labels = visitors.select("visitor", F.col("visitor").alias("label")).checkpoint()
     user_labels = None
-    for _ in range(max_rounds):
+    for round_ in itertools.count(1):
         user_labels = (
             edges.join(labels, "visitor").groupBy("user").agg(F.min("label").alias("label")).checkpoint()
         )
@@ -57,7 +56,8 @@ def visitor_components(edges: DataFrame, visitors: DataFrame, max_rounds: int =
         labels = new_labels.select("visitor", "label")
         if moved == 0:
             return labels, user_labels
-    raise RuntimeError(f"labels did not settle in {max_rounds} rounds")
+        if round_ == max_rounds:
+            raise RuntimeError(f"labels did not settle in {max_rounds} rounds")
 
 
 def stitch_visitors(searches: DataFrame) -> DataFrame:

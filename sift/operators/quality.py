@@ -10,21 +10,20 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A rule set larger than this is not configuration; refuse to plan it.
-MAX_RULES = 10_000
-
 RULE_FIELDS = ["rule_id", "target_table", "column_name", "rule_kind", "accepted", "expected_count", "scope"]
 
 
-def load_rules(rules: DataFrame) -> list[dict]:
-    """The rule rows as dicts, after checking the rule set is small."""
-    count = rules.count()
-    if count > MAX_RULES:
-        raise ValueError(f"{count} quality rules; at most {MAX_RULES} are supported")
-    return [r.asDict() for r in rules.select(*RULE_FIELDS).collect()]
+def load_checks(rules: DataFrame) -> tuple[list[dict], DataFrame]:
+    """(the distinct checks that the rules ask for, as dicts; each rule's check_id,
+    the rule_id of the first rule with the same check). Tables, columns and kinds
+    bound the checks, however many rules repeat them."""
+    same = Window.partitionBy(*[c for c in RULE_FIELDS if c != "rule_id"])
+    numbered = rules.select(*RULE_FIELDS).withColumn("check_id", F.min("rule_id").over(same))
+    checks = numbered.where("rule_id = check_id").select(*RULE_FIELDS).collect()
+    return [r.asDict() for r in checks], numbered.select("rule_id", "check_id", "target_table")
 
 
 def _in_scope(rule: dict, day: dt.date | None) -> Column:
@@ -115,18 +114,17 @@ def rule_failures(tables: dict[str, DataFrame], rules: list[dict], day: dt.date
                 ).alias("_x")
             ).select("_x.rule_id", "_x.failures")
             parts.append(stacked)
-    out = parts[0]
-    for p in parts[1:]:
+    out = spark.createDataFrame([], "rule_id bigint, failures bigint")
+    for p in parts:
         out = out.unionByName(p)
     return out
 
 
 def check_results(tables: dict[str, DataFrame], rules_df: DataFrame, day: dt.date | None) -> DataFrame:
     """One row per rule: rule_id, target_table, status ('pass'/'fail'), failures."""
-    rules = load_rules(rules_df)
-    failures = rule_failures(tables, rules, day)
-    targets = rules_df.select("rule_id", "target_table")
-    return failures.join(targets, "rule_id").select(
+    checks, targets = load_checks(rules_df)
+    failures = rule_failures(tables, checks, day).withColumnRenamed("rule_id", "check_id")
+    return failures.join(targets, "check_id").select(
         "rule_id",
         "target_table",
         F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")).alias("status"),
@@ -139,9 +137,9 @@ def accepted_value_violations(
 ) -> DataFrame:
     """(rule_id, value, rows): each non-NULL value in scope outside an
     accepted-values rule's list, with the rows holding it."""
-    rules = [r for r in load_rules(rules_df) if r["rule_kind"] == "accepted_values"]
+    checks, targets = load_checks(rules_df.where("rule_kind = 'accepted_values'"))
     parts = []
-    for rule in rules:
+    for rule in checks:
         table = tables[rule["target_table"]]
         c = _column(table, rule)
         if c is None:
@@ -158,7 +156,8 @@ def accepted_value_violations(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    out = out.withColumnRenamed("rule_id", "check_id").join(targets, "check_id")
+    return out.select("rule_id", "value", "rows")
 
 
 def unique_violations(table: DataFrame, columns: list[str]) -> DataFrame:

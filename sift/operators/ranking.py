@@ -89,18 +89,6 @@ def latest_pairs(counts: DataFrame, name: str, n: int = 10) -> DataFrame:
     return _list_per_date(kept, name)
 
 
-def top_n_values(counts: DataFrame, name: str, n: int = 10) -> DataFrame:
-    """Exactly the n non-NULL values with the highest count per date (fewer
-    if fewer exist), ties broken by value."""
-    w = Window.partitionBy("date").orderBy(F.col("n").desc(), F.col("value").asc())
-    kept = (
-        counts.where(F.col("value").isNotNull())
-        .withColumn("_row", F.row_number().over(w))
-        .where(F.col("_row") <= n)
-    )
-    return _list_per_date(kept, name)
-
-
 def _pivot_lists(kept: DataFrame, names: dict[str, str]) -> DataFrame:
     """One row per date with one list column per dimension (NULL where the
     date kept nothing for it)."""
@@ -193,6 +181,5 @@ __all__ = [
     "keyword_stats",
     "latest_pairs",
     "top_days_per_value",
-    "top_n_values",
     "top_per_date",
 ]

@@ -9,9 +9,6 @@ so only k keys per day and partition cross the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,48 +33,23 @@ def approx_quantiles_per_day(
     return agg.select("date", *[F.col("_q")[i].cast("bigint").alias(n) for i, n in enumerate(names)])
 
 
-def _top_k_summaries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[tuple, int] = {}
-        totals: dict = {}
-        for b in batches:
-            b = b.dropna(subset=["date"])
-            if b.empty:
-                continue
-            for d, n in b.groupby("date").size().items():
-                totals[d] = totals.get(d, 0) + int(n)
-            kept = b.dropna(subset=["keyword"])
-            for (d, w), n in kept.groupby(["date", "keyword"]).size().items():
-                counts[(d, w)] = counts.get((d, w), 0) + int(n)
-        by_day: dict = {}
-        for (d, w), n in counts.items():
-            by_day.setdefault(d, []).append((n, w))
-        rows = []
-        for d, total in totals.items():
-            rows.append((d, None, total, True))
-            for n, w in sorted(by_day.get(d, []), reverse=True)[:k]:
-                rows.append((d, w, n, False))
-        yield pd.DataFrame(rows, columns=["date", "keyword", "n", "is_total"])
-
-    return summarise
+# Distinct values that the heavy-hitter sketch tracks; its estimates are off by a
+# few rows in as many.
+TRACKED = 10_000
 
 
-def heavy_hitters(pairs: DataFrame, share: float = 0.05, k: int = 200) -> DataFrame:
+def heavy_hitters(pairs: DataFrame, share: float = 0.05, margin: float = 0.01) -> DataFrame:
     """Keywords holding at least ``share`` of their day's (search, keyword)
-    pairs, with estimated counts.
+    pairs, with estimated counts, in one pass.
 
-    The estimate never overcounts and undercounts by at most N/(k+1) for a
-    day with N pairs. A keyword is listed when its estimate reaches
-    (share - 1/(k+1)) of N, so every keyword at ``share`` is listed, none
-    below share - 1/(k+1) is, and estimates are within N/(k+1).
+    No keyword below ``share - margin`` is listed. At most 1 / (share - margin)
+    keywords can hold that much of a day, so the sketch returns no more.
     """
-    summaries = pairs.select("date", "keyword").mapInPandas(
-        _top_k_summaries(k), "date date, keyword string, n long, is_total boolean"
-    )
-    totals = summaries.where("is_total").groupBy("date").agg(F.sum("n").alias("_total"))
-    estimates = summaries.where(~F.col("is_total")).groupBy("date", "keyword").agg(F.sum("n").alias("est_pairs"))
-    joined = estimates.join(totals, "date")
-    bar = F.col("_total") * F.lit(share - 1.0 / (k + 1))
-    return joined.where(F.col("est_pairs") >= bar).select(
-        "date", "keyword", F.col("est_pairs").cast("bigint").alias("est_pairs")
+    most = int(1 / (share - margin)) + 1
+    days = pairs.where(F.col("date").isNotNull()).groupBy("date").agg(
+        F.count(F.lit(1)).alias("_total"), F.expr(f"approx_top_k(keyword, {2 * most}, {TRACKED})").alias("_top")
     )
+    found = days.select("date", "_total", F.inline("_top").alias("keyword", "est_pairs"))
+    return found.where(
+        F.col("keyword").isNotNull() & (F.col("est_pairs") >= F.col("_total") * (share - margin / 2))
+    ).select("date", "keyword", F.col("est_pairs").cast("bigint").alias("est_pairs"))

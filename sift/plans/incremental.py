@@ -275,10 +275,18 @@ def refresh_day_intended(wh: Warehouse, src: Sources, run_date: dt.date) -> Data
 
 
 def finished_run_dates(wh: Warehouse) -> set[dt.date]:
+    """Run dates that a backfill finished before it was stopped."""
     if not wh.exists("backfill_progress"):
         return set()
-    rows = read_table(wh.spark, wh.path("backfill_progress"), PROGRESS_SCHEMA).select("run_date").distinct().collect()
-    return {r["run_date"] for r in rows}
+    marks = read_table(wh.spark, wh.path("backfill_progress"), PROGRESS_SCHEMA).toDF("run_date", "at")
+    completed = marks.where("run_date is null").agg(F.max("at").alias("completed"))
+    open_ = marks.join(F.broadcast(completed)).where("run_date is not null and (completed is null or at > completed)")
+    return {r["run_date"] for r in open_.select("run_date").distinct().collect()}
+
+
+def _mark(wh: Warehouse, run: dt.date | None) -> None:
+    mark = wh.spark.createDataFrame([(run, dt.datetime.now(dt.timezone.utc))], PROGRESS_SCHEMA)
+    append_rows(mark, wh.path("backfill_progress"), PROGRESS_SCHEMA)
 
 
 def backfill_days(
@@ -294,9 +302,9 @@ def backfill_days(
     while run <= last_run:
         if run not in done:
             refresh_day(wh, src, run, rules)
-            mark = wh.spark.createDataFrame([(run, dt.datetime.now(dt.timezone.utc))], PROGRESS_SCHEMA)
-            append_rows(mark, wh.path("backfill_progress"), PROGRESS_SCHEMA)
+            _mark(wh, run)
         run += dt.timedelta(days=1)
+    _mark(wh, None)  # complete: the next backfill starts afresh
     first_day, last_day = builds.previous_day(first_run), builds.previous_day(last_run)
     return wh.read("search_report").where(F.col("date").between(F.lit(first_day), F.lit(last_day)))
 

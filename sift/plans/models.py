@@ -75,8 +75,9 @@ def click_propensity(
     """
     rows = search_features(searches, sc).withColumn("label", F.col("clicked").cast("double"))
     if train_before is None:
-        last = rows.agg(F.max("date")).first()[0]
-        train_before = last - dt.timedelta(days=HELD_OUT_DAYS - 1) if last else None
+        first, last = rows.agg(F.min("date"), F.max("date")).first()
+        held_out = min(HELD_OUT_DAYS, ((last - first).days + 1) // 3) if last else 0
+        train_before = last - dt.timedelta(days=held_out - 1) if held_out else None
     train = rows.where(F.col("date") < F.lit(train_before)) if train_before else rows
     model = propensity_pipeline().fit(train)
     scored = model.transform(rows)
@@ -108,7 +109,7 @@ def metric_anomalies(metrics: DataFrame, z_limit: float = ANOMALY_Z) -> DataFram
     Per metric, the expected value of a day is the metric's mean over the
     other days plus the weekday's offset (the mean over the other days of
     the same weekday minus that overall mean). The spread is the standard
-    deviation of those residuals per metric; a day is anomalous when its
+    deviation of the other days' residuals of the metric; a day is anomalous when its
     residual is at least ``z_limit`` spreads away.
     """
     names = [c for c in METRIC_COLUMNS if c != "date"]
@@ -132,7 +133,12 @@ def metric_anomalies(metrics: DataFrame, z_limit: float = ANOMALY_Z) -> DataFram
         "expected", F.coalesce(F.col("_level") + (weekday - F.col("_level")), F.col("_level"))
     )
     scored = scored.withColumn("residual", v - F.col("expected"))
-    scored = scored.withColumn("_spread", F.stddev_pop("residual").over(per_metric))
+    # A day's own residual does not widen the spread it is measured by.
+    r = F.col("residual")
+    others = F.count(r).over(per_metric) - 1
+    mean = F.when(others > 0, (F.sum(r).over(per_metric) - r) / others)
+    square = F.when(others > 0, (F.sum(r * r).over(per_metric) - r * r) / others)
+    scored = scored.withColumn("_spread", F.sqrt(F.greatest(square - mean * mean, F.lit(0.0))))
     z = F.when(F.col("_spread") > 0, F.col("residual") / F.col("_spread"))
     return scored.select(
         "date",

@@ -32,8 +32,10 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_path(spark, path)
-    return bool(fs.exists(hpath))
+    """Whether a write of the table has finished; a folder that a stopped first
+    write left behind is no table."""
+    fs, _ = _fs_path(spark, path)
+    return bool(fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")))
 
 
 def _remove_own(spark: SparkSession, path: str) -> None:
@@ -58,7 +60,7 @@ def ensure_table(
     """Create an empty typed table unless one exists already."""
     if table_exists(spark, path):
         return
-    writer = spark.createDataFrame([], schema).write.mode("ignore")
+    writer = spark.createDataFrame([], schema).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
@@ -177,20 +179,8 @@ def replace_days(df: DataFrame, path: str, days: Iterable[dt.date], schema: T.St
     days = _sorted_days(days)
     in_days = _day_filter(days)
     outside = F.raise_error(F.lit("row outside the days being replaced"))
-    if len(days) == 1 and days[0] is not None:
-        # One day: a single static partition overwrite writes it, or clears
-        # it when df is empty. The day check sits in a data column so it
-        # cannot be pruned away. Spark refuses to overwrite a table the plan
-        # reads from; such plans take the staged path below.
-        first = next(f.name for f in schema.fields if f.name != "date")
-        checked = _ordered(df, schema).withColumn(first, F.when(in_days, F.col(first)).otherwise(outside))
-        ensure_table(spark, path, schema, "date")
-        try:
-            _overwrite_partition(_sized(checked, None), path, schema, days[0])
-            return
-        except AnalysisException as e:
-            if "UNSUPPORTED_OVERWRITE" not in str(e):
-                raise
+    # All new rows are written before the old ones go, so a failed write leaves
+    # the stored days as they were.
     staged_path = new_location(spark, "stage")
     checked = _ordered(df, schema).withColumn(
         "date", F.when(in_days, F.col("date")).otherwise(outside).cast("date")

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from sift.plans import builds, incremental
@@ -62,17 +63,41 @@ def test_intended_refresh_equals_full_intended_build(spark):
     assert stored == sorted(full.collect())
 
 
-def test_backfill_resumes_after_a_stop(spark):
+def test_backfill_resumes_after_a_stop(spark, monkeypatch):
     src = _sources(spark)
-    root = tempfile.mkdtemp(prefix="sift-wh-")
-    wh = Warehouse(spark, root)
-    incremental.backfill_days(wh, src, dt.date(2024, 1, 2), dt.date(2024, 1, 3))
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="sift-wh-"))
+    load, ran = incremental.refresh_day, []
+
+    def stops_at_the_third(wh, src, run, rules=None):
+        if run == dt.date(2024, 1, 4) and len(ran) == 2:
+            ran.append("stop")
+            raise RuntimeError("stopped")
+        ran.append(run)
+        return load(wh, src, run, rules)
+
+    monkeypatch.setattr(incremental, "refresh_day", stops_at_the_third)
+    with pytest.raises(RuntimeError, match="stopped"):
+        incremental.backfill_days(wh, src, dt.date(2024, 1, 2), dt.date(2024, 1, 5))
     assert incremental.finished_run_dates(wh) == {dt.date(2024, 1, 2), dt.date(2024, 1, 3)}
     before = _snapshot(wh, ["search_report"])
     rows = incremental.backfill_days(wh, src, dt.date(2024, 1, 2), dt.date(2024, 1, 5)).collect()
+    assert ran == [dt.date(2024, 1, 2), dt.date(2024, 1, 3), "stop", dt.date(2024, 1, 4), dt.date(2024, 1, 5)]
     after = _snapshot(wh, ["search_report"])
     assert set(map(str, before["search_report"])) <= set(map(str, after["search_report"]))
     assert sorted(r["date"] for r in rows) == [dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 4)]
+    assert incremental.finished_run_dates(wh) == set()
+
+
+def test_a_second_backfill_takes_in_late_clicks(spark):
+    src = _sources(spark)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="sift-wh-"))
+    early = Sources(src.searches, src.clicks.limit(1), src.keywords)
+    run = dt.date(2024, 1, 3)
+    incremental.backfill_days(wh, early, run, run)
+    incremental.backfill_days(wh, src, run, run)
+    day = F.col("date") == F.lit(dt.date(2024, 1, 2))
+    want = builds.search_clicks_for_day(src.searches, src.clicks, dt.date(2024, 1, 2)).count()
+    assert wh.read("search_clicks").where(day).count() == want
 
 
 def test_upsert_replaces_stored_days(spark):

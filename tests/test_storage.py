@@ -7,6 +7,8 @@ import tempfile
 
 from pyspark.sql import types as T
 
+from sift import schemas
+from sift.sinks import tables
 from sift.sinks import append_rows, expire_days, merge_days_by_key, read_table, replace_days, stored_days
 
 SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
@@ -71,3 +73,12 @@ def test_append_keeps_repeats_and_empty_appends_nothing(spark):
     append_rows(rows, path, SCHEMA)
     append_rows(_table(spark, []), path, SCHEMA)
     assert read_table(spark, path, SCHEMA).count() == 2
+
+
+def test_a_folder_left_by_a_stopped_first_write_is_no_table(spark, tmp_path):
+    path = str(tmp_path / "stopped")
+    (tmp_path / "stopped" / "_temporary" / "0").mkdir(parents=True)
+    assert not tables.table_exists(spark, path)
+    tables.ensure_table(spark, path, schemas.DAILY_METRICS, "date")
+    assert tables.table_exists(spark, path)
+    assert tables.read_table(spark, path, schemas.DAILY_METRICS).count() == 0
