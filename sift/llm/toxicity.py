@@ -175,7 +175,7 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> dict[str, float]:
     spread = float(np.std(x)) or 1.0
     features = np.column_stack((x / spread, np.ones_like(x)))
     usual, weight = np.array([2.0, 0.0]), np.array([1.0, 0.01])
-    w = usual.copy()
+    w = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(features @ w, -30, 30)))
         slope = features.T @ (y - p) - weight * (w - usual)

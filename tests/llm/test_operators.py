@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sift.llm import chats, contamination, language, nearest, packing, personal_data, repeated_text, shards, similar_sets, toxicity
+from tests.conftest import data_root
 
 WORDS = [a + b for a in "ba ke li mo nu pra sto".split() for b in "ron vel tis gam dor".split()]
 
@@ -196,12 +197,13 @@ def test_language_is_told_on_held_out_documents(spark, tables_medium):
     assert {(r.lang_pred, r.rejected) for r in found if r.doc_id < 0} == {("und", True)}
 
 
-def test_toxicity_is_told_on_held_out_documents(spark, tables_medium):
-    documents = spark.read.parquet(f"{tables_medium}/documents.parquet")
-    labels = spark.read.parquet(f"{tables_medium}/labels.parquet")
+def test_toxicity_is_told_on_held_out_documents(spark):
+    tables = os.path.join(data_root(), "sf0.1")
+    documents = spark.read.parquet(f"{tables}/documents.parquet")
+    labels = spark.read.parquet(f"{tables}/labels.parquet")
     model = toxicity.train(documents.join(labels, "doc_id").where("doc_id % 5 != 0"))
     found = toxicity.score_toxicity(documents.where("doc_id % 5 = 0"), model).join(labels, "doc_id").collect()
-    assert np.mean([(r.score >= 0.5) == r.toxic for r in found]) > 0.9
+    assert np.mean([(r.score >= 0.5) == r.toxic for r in found]) > 0.95
 
 
 def test_segments_are_maximal():
