@@ -30,6 +30,7 @@ from sift.llm.texts import mix, shingle_sets, stored, text_blocks
 BAND_GROWTH = 1.25
 SKETCH_BITS = 256
 _WORDS = SKETCH_BITS // 64
+_LAST_THIRD = np.uint64(1 << 39)
 #: Up to so many candidates, their ids go to every task that reads the documents;
 #: beyond, both sides are shuffled.
 BROADCAST_ROWS = 2_000_000
@@ -77,7 +78,15 @@ class Signatures:
             ends = np.concatenate(([0], np.searchsorted(hashes, self.cells(band)), [len(hashes)]))
             thirds = np.diff(sums[ends])
             parts = np.repeat(thirds.reshape(-1, 3).sum(axis=1, dtype=np.uint64), 3)
-            found.append(mix(mix(parts - thirds) + salt + np.arange(len(thirds), dtype=np.uint64)))
+            places = np.arange(len(thirds), dtype=np.uint64)
+            sizes = np.diff(ends)
+            empty = np.repeat(sizes.reshape(-1, 3).sum(axis=1), 3) == sizes
+            found.append(mix(mix(parts - thirds) + salt + places)[~empty])
+            # Two thirds without elements say nothing. The last third then holds the
+            # part's one difference, so it agrees as it is or less one element.
+            for k in np.flatnonzero(empty).tolist():
+                less = np.append(thirds[k] - mix(hashes[ends[k] : ends[k + 1]]), thirds[k])
+                found.append(mix(mix(less) + salt + places[k] + _LAST_THIRD))
         return np.concatenate(found)
 
 
@@ -161,20 +170,26 @@ def _shingles(width: int):
     return run
 
 
-def _linked(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, percent: int, width: int) -> DataFrame:
     """Those of the pairs (a, b) whose sets are similar enough."""
-    of = lambda frame, side: frame.select(*[F.col(c).alias(c if c == side else f"{c}_{side}") for c in frame.columns])
-    near = _close(
-        pairs.join(of(nodes.withColumnRenamed("node", "a"), "a"), "a").join(of(nodes.withColumnRenamed("node", "b"), "b"), "b"),
-        percent,
-    ).select("a", "b")
-    both = near.join(of(sets.withColumnRenamed("node", "a"), "a"), "a").join(of(sets.withColumnRenamed("node", "b"), "b"), "b")
-    return (
-        both.select("a", "b", (F.size("shingles_a") + F.size("shingles_b")).cast("long").alias("sizes"),
-                    F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long").alias("common"))
-        .where(F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * percent)
-        .select("a", "b")
+    of = lambda frame, side: frame.select(*[F.col(c).alias(side if c == "node" else f"{c}_{side}") for c in frame.columns])
+    sketched = nodes.drop("doc_id")
+    near = stored(_close(pairs.join(of(sketched, "a"), "a").join(of(sketched, "b"), "b"), percent).select("a", "b"), "near-pairs")
+    ends = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = stored(nodes.select("node", "doc_id").join(ends, "node"), "near-nodes")
+    if wanted.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
+    sets = stored(
+        documents.select("doc_id", "text").join(wanted, "doc_id").select("node", "text")
+        .mapInArrow(_shingles(width), "node long, shingles array<long>"),
+        "shingle-sets",
     )
+    both = near.join(of(sets, "a"), "a").join(of(sets, "b"), "b")
+    linked = both.select(
+        "a", "b", (F.size("shingles_a") + F.size("shingles_b")).cast("long").alias("sizes"),
+        F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long").alias("common"),
+    ).where(F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * percent)
+    return stored(linked.select("a", "b"), "shingle-links")
 
 
 def _close(pairs: DataFrame, percent: int) -> DataFrame:
@@ -231,18 +246,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, width: int =
         .agg(F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("sketch").alias("sketch"))
     )
     nodes = stored(nodes, "shingle-nodes")
-    wanted = nodes.select("node", "doc_id")
-    if nodes.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-    sets = stored(
-        documents.select("doc_id", "text").join(wanted, "doc_id").select("node", "text")
-        .mapInArrow(_shingles(width), "node long, shingles array<long>"),
-        "shingle-sets",
-    )
-    nodes = nodes.drop("doc_id")
-
     to_centre = shared.where("node != b").select(F.col("node").alias("a"), "b").distinct()
-    links = stored(_linked(to_centre, nodes, sets, percent), "shingle-links")
+    links = _linked(to_centre, nodes, documents, percent, width)
     labels = components(links)
 
     # What is left to compare: documents of one signature in different groups.
@@ -251,14 +256,14 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, width: int =
         .select("signature", "node", F.coalesce("label", "node").alias("label"))
     )
     mixed = placed.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    open_ = stored(placed.join(mixed.select("signature"), "signature", "left_semi").join(nodes, "node"), "open-signatures")
+    open_ = stored(placed.join(mixed.select("signature"), "signature", "left_semi").join(nodes.drop("doc_id"), "node"), "open-signatures")
     side = lambda s: open_.select("signature", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "label", "n_shingles", "sketch")])
     across = (
         _close(side("a").join(side("b"), "signature").where("label_a < label_b"), percent)
         .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
         .distinct()
     )
-    further = stored(_linked(across, nodes, sets, percent), "shingle-links")
+    further = _linked(across, nodes, documents, percent, width)
     if not further.isEmpty():
         labels = components(links.union(further))
 
