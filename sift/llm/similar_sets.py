@@ -28,7 +28,7 @@ from sift.llm.texts import mix, shingle_sets, stored, text_blocks
 
 #: Ratio of the largest to the smallest set of a size band.
 BAND_GROWTH = 1.25
-SKETCH_BITS = 256
+SKETCH_BITS = 1024
 _WORDS = SKETCH_BITS // 64
 _LAST_THIRD = np.uint64(1 << 39)
 #: Up to so many candidates, their ids go to every task that reads the documents;
