@@ -34,8 +34,12 @@ def _fs_path(spark: SparkSession, path: str):
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a write of the table has finished; a folder that a stopped first
     write left behind is no table."""
-    fs, _ = _fs_path(spark, path)
-    return bool(fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")))
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return False
+    names = {status.getPath().getName() for status in fs.listStatus(hpath)}
+    # Overwrites of single partitions leave no _SUCCESS, but no _temporary either.
+    return "_SUCCESS" in names or ("_temporary" not in names and any(n[0] not in "_." for n in names))
 
 
 def _remove_own(spark: SparkSession, path: str) -> None:
