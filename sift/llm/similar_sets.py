@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sift.llm.components import components
@@ -28,8 +28,6 @@ from sift.llm.texts import mix, shingle_sets, stored, text_blocks
 
 #: Ratio of the largest to the smallest set of a size band.
 BAND_GROWTH = 1.25
-SKETCH_BITS = 1024
-_WORDS = SKETCH_BITS // 64
 _LAST_THIRD = np.uint64(1 << 39)
 #: Up to so many candidates, their ids go to every task that reads the documents;
 #: beyond, both sides are shuffled.
@@ -92,8 +90,11 @@ class Signatures:
 
 def _sketch(hashes: np.ndarray) -> np.ndarray:
     """Whether each cell holds an odd number of hashes. Two sets' sketches
-    differ in no more bits than the sets differ in elements."""
-    odd = np.bincount((hashes % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    differ in no more bits than the sets differ in elements. There are two to
+    four cells for each hash, and a power of two, so that the two halves of a
+    sketch combine to the sketch with half the cells."""
+    cells = max(64, 1 << (2 * len(hashes) - 1).bit_length())
+    odd = np.bincount((hashes % np.uint64(cells)).astype(np.int64), minlength=cells) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
@@ -119,7 +120,7 @@ def _describe(percent: int, width: int):
                     _lists([batch["doc_id"][start:stop].to_numpy()]),
                     _lists([np.array(sizes)]),
                     _lists([nodes]),
-                    _lists([np.concatenate(sketches)]),
+                    pa.ListArray.from_arrays(pa.array([0, len(sketches)], pa.int32()), _lists(sketches)),
                     _lists([np.array([len(x) for x in found])]),
                     pa.array([np.concatenate(found).tobytes()], pa.binary()),
                 ]
@@ -174,7 +175,8 @@ def _linked(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, percent: i
     """Those of the pairs (a, b) whose sets are similar enough."""
     of = lambda frame, side: frame.select(*[F.col(c).alias(side if c == "node" else f"{c}_{side}") for c in frame.columns])
     sketched = nodes.drop("doc_id")
-    near = stored(_close(pairs.join(of(sketched, "a"), "a").join(of(sketched, "b"), "b"), percent).select("a", "b"), "near-pairs")
+    sides = pairs.join(of(sketched, "a"), "a").join(of(sketched, "b"), "b")
+    near = stored(sides.where(_sizes_allow(percent) & _sketches_allow(percent)).select("a", "b"), "near-pairs")
     ends = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = stored(nodes.select("node", "doc_id").join(ends, "node"), "near-nodes")
     if wanted.count() <= BROADCAST_ROWS:
@@ -192,14 +194,26 @@ def _linked(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, percent: i
     return stored(linked.select("a", "b"), "shingle-links")
 
 
-def _close(pairs: DataFrame, percent: int) -> DataFrame:
-    """Drop pairs whose sizes or sketches already rule out a link."""
-    apart = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(_WORDS))
-    sizes = F.col("n_shingles_a") + F.col("n_shingles_b")
-    return pairs.where(
-        (apart * (100 + percent) <= sizes * (100 - percent))
-        & (F.abs(F.col("n_shingles_a") - F.col("n_shingles_b")) * (100 + percent) <= sizes * (100 - percent))
-    )
+def _may_link(differing: Column, percent: int) -> Column:
+    """Whether sets that differ in at least so many elements can be similar enough."""
+    return differing * (100 + percent) <= (F.col("n_shingles_a") + F.col("n_shingles_b")) * (100 - percent)
+
+
+def _sizes_allow(percent: int) -> Column:
+    return _may_link(F.abs(F.col("n_shingles_a") - F.col("n_shingles_b")), percent)
+
+
+def _sketches_allow(percent: int) -> Column:
+    """Sketches of sizes further apart than a factor of two rule nothing out."""
+    xor = lambda x, y: x.bitwiseXOR(y)
+
+    def like(sketch: str, other: str) -> Column:
+        half = (F.size(sketch) / 2).cast("int")
+        halved = F.zip_with(F.slice(sketch, F.lit(1), half), F.slice(sketch, half + 1, half), xor)
+        return F.when(F.size(sketch) > F.size(other), halved).otherwise(F.col(sketch))
+
+    bits = F.zip_with(like("sketch_a", "sketch_b"), like("sketch_b", "sketch_a"), lambda x, y: F.bit_count(xor(x, y)))
+    return _may_link(F.coalesce(F.aggregate(bits, F.lit(0), lambda total, n: total + n), F.lit(0)), percent)
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -214,18 +228,18 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, width: int =
     chunks = stored(
         documents.select("doc_id", "text").mapInArrow(
             _describe(percent, width),
-            "chunk long, doc_ids array<long>, sizes array<long>, nodes array<long>, sketches array<long>, "
+            "chunk long, doc_ids array<long>, sizes array<long>, nodes array<long>, sketches array<array<long>>, "
             "counts array<long>, signatures binary",
         ),
         "shingle-signatures",
     )
     # Documents with equal sets are one node from here on.
-    described = chunks.select(F.explode(F.arrays_zip("doc_ids", "sizes", "nodes", F.sequence(F.lit(0), F.size("nodes") - 1).alias("at"))).alias("d"), "sketches")
+    described = chunks.select(F.explode(F.arrays_zip("doc_ids", "sizes", "nodes", "sketches")).alias("d"))
     described = described.select(
         F.col("d.doc_ids").alias("doc_id"),
         F.col("d.sizes").alias("n_shingles"),
         F.when(F.col("d.sizes") > 0, F.col("d.nodes")).alias("node"),
-        F.slice("sketches", F.col("d.at") * _WORDS + 1, _WORDS).alias("sketch"),
+        F.col("d.sketches").alias("sketch"),
     )
     members = described.where("node is not null")
     size = chunks.agg(F.sum(F.octet_length("signatures"))).first()[0] or 0
@@ -256,10 +270,10 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, width: int =
         .select("signature", "node", F.coalesce("label", "node").alias("label"))
     )
     mixed = placed.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    open_ = stored(placed.join(mixed.select("signature"), "signature", "left_semi").join(nodes.drop("doc_id"), "node"), "open-signatures")
-    side = lambda s: open_.select("signature", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "label", "n_shingles", "sketch")])
+    open_ = stored(placed.join(mixed.select("signature"), "signature", "left_semi").join(nodes.select("node", "n_shingles"), "node"), "open-signatures")
+    side = lambda s: open_.select("signature", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "label", "n_shingles")])
     across = (
-        _close(side("a").join(side("b"), "signature").where("label_a < label_b"), percent)
+        side("a").join(side("b"), "signature").where((F.col("label_a") < F.col("label_b")) & _sizes_allow(percent))
         .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
         .distinct()
     )
