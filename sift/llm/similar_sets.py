@@ -28,6 +28,8 @@ from sift.llm.texts import mix, shingle_sets, stored, text_blocks
 
 #: Ratio of the largest to the smallest set of a size band.
 BAND_GROWTH = 1.25
+#: Longs in the short sketches that are compared within a join.
+BRIEF_WORDS = 8
 _LAST_THIRD = np.uint64(1 << 39)
 #: Up to so many candidates, their ids go to every task that reads the documents;
 #: beyond, both sides are shuffled.
@@ -88,12 +90,15 @@ class Signatures:
         return np.concatenate(found)
 
 
-def _sketch(hashes: np.ndarray) -> np.ndarray:
+def _full_size(hashes: np.ndarray) -> int:
+    """Two to four cells for each hash, and a power of two, so that the two halves
+    of a sketch combine to the sketch with half the cells."""
+    return max(64, 1 << (2 * len(hashes) - 1).bit_length())
+
+
+def _sketch(hashes: np.ndarray, cells: int) -> np.ndarray:
     """Whether each cell holds an odd number of hashes. Two sets' sketches
-    differ in no more bits than the sets differ in elements. There are two to
-    four cells for each hash, and a power of two, so that the two halves of a
-    sketch combine to the sketch with half the cells."""
-    cells = max(64, 1 << (2 * len(hashes) - 1).bit_length())
+    differ in no more bits than the sets differ in elements."""
     odd = np.bincount((hashes % np.uint64(cells)).astype(np.int64), minlength=cells) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
@@ -108,11 +113,12 @@ def _describe(percent: int, width: int):
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for start, stop, data, offsets in text_blocks(batch["text"]):
-                sizes, nodes, sketches, found = [], [], [], []
+                sizes, nodes, briefs, sketches, found = [], [], [], [], []
                 for hashes in shingle_sets(data, offsets, width):
                     sizes.append(len(hashes))
                     nodes.append(hashes.sum(dtype=np.uint64) + np.uint64(len(hashes)))
-                    sketches.append(_sketch(hashes))
+                    briefs.append(_sketch(hashes, 64 * BRIEF_WORDS))
+                    sketches.append(_sketch(hashes, _full_size(hashes)))
                     found.append(signatures.of(hashes))
                 nodes = mix(np.array(nodes, np.uint64)).view(np.int64)
                 columns = [
@@ -120,11 +126,11 @@ def _describe(percent: int, width: int):
                     _lists([batch["doc_id"][start:stop].to_numpy()]),
                     _lists([np.array(sizes)]),
                     _lists([nodes]),
-                    pa.ListArray.from_arrays(pa.array([0, len(sketches)], pa.int32()), _lists(sketches)),
+                    *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), _lists(x)) for x in (briefs, sketches)),
                     _lists([np.array([len(x) for x in found])]),
                     pa.array([np.concatenate(found).tobytes()], pa.binary()),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["chunk", "doc_ids", "sizes", "nodes", "sketches", "counts", "signatures"])
+                yield pa.RecordBatch.from_arrays(columns, ["chunk", "doc_ids", "sizes", "nodes", "briefs", "sketches", "counts", "signatures"])
                 number += 1
 
     return run
@@ -174,7 +180,7 @@ def _shingles(width: int):
 def _linked(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, percent: int, width: int) -> DataFrame:
     """Those of the pairs (a, b) whose sets are similar enough."""
     of = lambda frame, side: frame.select(*[F.col(c).alias(side if c == "node" else f"{c}_{side}") for c in frame.columns])
-    sketched = nodes.drop("doc_id")
+    sketched = nodes.drop("doc_id", "brief")
     sides = pairs.join(of(sketched, "a"), "a").join(of(sketched, "b"), "b")
     near = stored(sides.where(_sizes_allow(percent) & _sketches_allow(percent)).select("a", "b"), "near-pairs")
     ends = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -203,6 +209,11 @@ def _sizes_allow(percent: int) -> Column:
     return _may_link(F.abs(F.col("n_shingles_a") - F.col("n_shingles_b")), percent)
 
 
+def _briefs_allow(percent: int) -> Column:
+    bits = [F.bit_count(F.col("brief_a")[i].bitwiseXOR(F.col("brief_b")[i])) for i in range(BRIEF_WORDS)]
+    return _may_link(sum(bits), percent)
+
+
 def _sketches_allow(percent: int) -> Column:
     """Sketches of sizes further apart than a factor of two rule nothing out."""
     xor = lambda x, y: x.bitwiseXOR(y)
@@ -228,17 +239,18 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, width: int =
     chunks = stored(
         documents.select("doc_id", "text").mapInArrow(
             _describe(percent, width),
-            "chunk long, doc_ids array<long>, sizes array<long>, nodes array<long>, sketches array<array<long>>, "
+            "chunk long, doc_ids array<long>, sizes array<long>, nodes array<long>, briefs array<array<long>>, sketches array<array<long>>, "
             "counts array<long>, signatures binary",
         ),
         "shingle-signatures",
     )
     # Documents with equal sets are one node from here on.
-    described = chunks.select(F.explode(F.arrays_zip("doc_ids", "sizes", "nodes", "sketches")).alias("d"))
+    described = chunks.select(F.explode(F.arrays_zip("doc_ids", "sizes", "nodes", "briefs", "sketches")).alias("d"))
     described = described.select(
         F.col("d.doc_ids").alias("doc_id"),
         F.col("d.sizes").alias("n_shingles"),
         F.when(F.col("d.sizes") > 0, F.col("d.nodes")).alias("node"),
+        F.col("d.briefs").alias("brief"),
         F.col("d.sketches").alias("sketch"),
     )
     members = described.where("node is not null")
@@ -257,7 +269,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, width: int =
     nodes = (
         members.join(candidates, "node", "left_semi")
         .groupBy("node")
-        .agg(F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("sketch").alias("sketch"))
+        .agg(F.min("doc_id").alias("doc_id"), *[F.any_value(c).alias(c) for c in ("n_shingles", "brief", "sketch")])
     )
     nodes = stored(nodes, "shingle-nodes")
     to_centre = shared.where("node != b").select(F.col("node").alias("a"), "b").distinct()
@@ -270,10 +282,10 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, width: int =
         .select("signature", "node", F.coalesce("label", "node").alias("label"))
     )
     mixed = placed.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    open_ = stored(placed.join(mixed.select("signature"), "signature", "left_semi").join(nodes.select("node", "n_shingles"), "node"), "open-signatures")
-    side = lambda s: open_.select("signature", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "label", "n_shingles")])
+    open_ = stored(placed.join(mixed.select("signature"), "signature", "left_semi").join(nodes.select("node", "n_shingles", "brief"), "node"), "open-signatures")
+    side = lambda s: open_.select("signature", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "label", "n_shingles", "brief")])
     across = (
-        side("a").join(side("b"), "signature").where((F.col("label_a") < F.col("label_b")) & _sizes_allow(percent))
+        side("a").join(side("b"), "signature").where((F.col("label_a") < F.col("label_b")) & _sizes_allow(percent) & _briefs_allow(percent))
         .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
         .distinct()
     )
