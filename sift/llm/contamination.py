@@ -1,17 +1,18 @@
 """Finding benchmark passages in documents, small edits included.
 
 Texts are compared in lower case with every run of other characters than
-letters and digits read as one blank. Benchmark items are cut into overlapping
-windows. By the q-gram lemma, a window of w bytes and a stretch of text within
-e edits share at least w + 1 - q - q * e q-grams, and these lie on neighbouring
-diagonals. Shared q-grams are therefore counted in overlapping bands of
-diagonals; only bands that reach the bound are compared by an alignment that
-stays inside the band.
+letters and digits read as one blank. A passage is a stretch of an item of a given
+length, wherever in the item it starts. By the q-gram lemma, a passage of w bytes
+and a stretch of text within e edits share at least w + 1 - q - q * e q-grams, and
+these lie on neighbouring diagonals. Shared q-grams are therefore counted in
+overlapping bands of diagonals, along each item; only where w bytes of an item
+reach the bound are they compared by an alignment that stays inside the band.
 """
 
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ Q = 10
 FILTER_BITS = 20
 #: Benchmark text held by a task at once; a larger benchmark takes several passes.
 INDEX_BYTES = 8_000_000
+#: Starts in an item that are aligned at once.
+STARTS = 4096
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[PUNCTUATION] = 32
@@ -54,90 +57,124 @@ def _slots(grams: np.ndarray) -> np.ndarray:
 
 
 @dataclasses.dataclass(frozen=True)
-class Windows:
-    """Windows of benchmark items and an index of their q-grams."""
+class Items:
+    """Benchmark items and an index of all their q-grams."""
 
-    items: list[int]
-    texts: list[bytes]
+    ids: list[int]
+    texts: list[np.ndarray]
+    sizes: np.ndarray  # bytes of a passage
     edits: np.ndarray
-    least: np.ndarray  # q-grams that a match shares with the window
+    least: np.ndarray  # q-grams that a match shares with the passage
     grams: np.ndarray  # sorted
-    windows: np.ndarray
+    owners: np.ndarray
     places: np.ndarray
     known: np.ndarray
 
     @staticmethod
-    def of(items: list[tuple[int, str]], window: int, edit_percent: int) -> "Windows":
+    def of(items: list[tuple[int, str]], window: int, edit_percent: int) -> "Items":
         ids, texts = [], []
         for item, text in items:
             data = np.frombuffer((text or "").encode(), np.uint8)
             plain = normalise(data, np.array([0, len(data)]))[0].tobytes().strip()
-            for start in range(0, max(1, len(plain) - window // 2), window // 2):
-                part = plain[start : start + window] if start + window < len(plain) else plain[-window:]
-                if len(part) >= 3 * Q:
-                    ids.append(item)
-                    texts.append(part)
-        sizes = np.array([len(t) for t in texts], np.int64)
+            if len(plain) >= 3 * Q:
+                ids.append(item)
+                texts.append(np.frombuffer(plain, np.uint8))
+        sizes = np.minimum(np.array([len(t) for t in texts], np.int64), window)
         edits = np.minimum(sizes * edit_percent // 100, (sizes - 2 * Q) // Q)
-        grams = [_grams(np.frombuffer(t, np.uint8)) for t in texts] or [np.zeros(0, np.uint64)]
-        owner = np.repeat(np.arange(len(texts)), [len(g) for g in grams][: len(texts)])
+        grams = [_grams(t) for t in texts] or [np.zeros(0, np.uint64)]
+        owners = np.repeat(np.arange(len(texts)), [len(g) for g in grams][: len(texts)])
         places = np.concatenate([np.arange(len(g)) for g in grams])
         grams = np.concatenate(grams)
         order = np.argsort(grams, kind="stable")
         known = np.zeros(1 << FILTER_BITS, bool)
         known[_slots(grams)] = True
-        return Windows(ids, texts, edits, sizes + 1 - Q - Q * edits, grams[order], owner[order], places[order], known)
+        least = sizes + 1 - Q - Q * edits
+        return Items(ids, texts, sizes, edits, least, grams[order], owners[order], places[order], known)
 
-    def candidates(self, rows: np.ndarray, places: np.ndarray, grams: np.ndarray) -> list[tuple[int, int, int]]:
-        """(row, window, first diagonal of a band) that share enough q-grams,
-        given the rows and places in them of q-grams that may occur in a window."""
+    def candidates(self, rows: np.ndarray, places: np.ndarray, grams: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """(row, item, first diagonal of a band, first and last start in the item)
+        of passages that share enough q-grams, given the rows and places in them
+        of q-grams that may occur in an item."""
         low = np.searchsorted(self.grams, grams, "left")
         counts = np.searchsorted(self.grams, grams, "right") - low
         total = int(counts.sum())
         if not total:
-            return []
+            return
         entry = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(total)
-        window = self.windows[entry]
-        # A diagonal is at least -len(window); shifted, bands count from 0.
-        shift = max(map(len, self.texts))
-        band = (np.repeat(places, counts) - self.places[entry] + shift) // (self.edits[window] + 1)
-        owner = np.repeat(rows, counts) * len(self.texts) + window
-        key, shared = np.unique(owner << 32 | band, return_counts=True)
-        joined = shared + np.where(np.diff(key, append=-1) == 1, np.append(shared[1:], 0), 0)
-        key = key[joined >= self.least[(key >> 32) % len(self.texts)]]
-        row, window = np.divmod(key >> 32, len(self.texts))
-        diagonal = (key & 0xFFFFFFFF) * (self.edits[window] + 1) - shift
-        return list(zip(row.tolist(), window.tolist(), diagonal.tolist()))
-
-
-def _aligned(window: bytes, text: bytes, edits: int) -> tuple[int, int] | None:
-    """(edits, end) of the stretch of ``text`` nearest to ``window``, if that near.
-
-    The row of the table for each byte of the window is computed at once: the
-    running minimum carries insertions along it.
+        pair = np.repeat(rows, counts) * len(self.texts) + self.owners[entry]
+        found, shared = np.unique(pair, return_counts=True)
+        found = found[shared >= self.least[found % len(self.texts)]]
+        if not len(found):
+            return
+        many = np.flatnonzero(found[np.minimum(np.searchsorted(found, pair), len(found) - 1)] == pair)
+        pair, at = pair[many], self.places[entry[many]]
+        band = (np.repeat(places, counts)[many] - at) // (self.edits[pair % len(self.texts)] + 1)
+        # Each band is counted together with the next one.
+        pair, at, band = np.tile(pair, 2), np.tile(at, 2), np.concatenate([band, band - 1])
+        order = np.lexsort((at, band, pair))
+        pair, at, band = pair[order], at[order], band[order]
+        new = np.ones(len(pair), bool)
+        new[1:] = (np.diff(pair) != 0) | (np.diff(band) != 0) | (np.diff(at) != 0)
+        pair, at, band = pair[new], at[new], band[new]
+        item = pair % len(self.texts)
+        size = self.sizes[item]
+        last = np.arange(len(pair)) + self.least[item] - 1
+        first = np.flatnonzero(last < len(pair))
+        last = last[first]
+        near = (pair[first] == pair[last]) & (band[first] == band[last]) & (at[last] - at[first] <= size[first] - Q)
+        first, last = first[near], last[near]
+        pair, band, item, size = pair[first], band[first], item[first], size[first]
+        lengths = np.array([len(t) for t in self.texts])[item]
+        begin, end = np.maximum(at[last] + Q - size, 0), np.minimum(at[first], lengths - size)
+        # Starts that overlap or touch are compared at once.
+        cut = np.ones(len(pair) + 1, bool)
+        cut[1:-1] = (np.diff(pair) != 0) | (np.diff(band) != 0) | (begin[1:] > end[:-1] + 1)
+        heads, tails = np.flatnonzero(cut[:-1]), np.flatnonzero(cut[1:])
+        diagonal = band * (self.edits[item] + 1)
+        columns = (pair // len(self.texts))[heads], item[heads], diagonal[heads], begin[heads], end[tails]
+        yield from zip(*(c.tolist() for c in columns))
+
+
+def _nearest(item: np.ndarray, text: np.ndarray, size: int, edits: int) -> tuple[int, int, int] | None:
+    """(edits, start, stop) of the stretch of ``text`` nearest to any ``size`` bytes
+    of ``item``, if that near; the first such stretch.
+
+    ``text`` begins at the band's first diagonal and is longer than the item by the
+    band's other diagonals. All starts in the item are aligned at once. A cost holds
+    the edits and, in its lower part, the place where the stretch began.
     """
-    if (at := text.find(window)) >= 0:
-        return 0, at + len(window)
-    other = np.frombuffer(text, np.uint8)
-    steps = np.arange(len(other) + 1)
-    row = np.zeros(len(other) + 1, np.int64)
-    for byte in window:
-        below = row + 1
-        below[1:] = np.minimum(below[1:], row[:-1] + (other != byte))
-        row = np.minimum.accumulate(below - steps) + steps
-        if row.min() > edits:
+    differs = np.lib.stride_tricks.sliding_window_view(text, len(item)) != item
+    diagonals, starts = len(differs), len(item) - size + 1
+    sums = np.zeros((diagonals, len(item) + 1), np.int64)
+    np.cumsum(differs, axis=1, out=sums[:, 1:])
+    diagonal, start = np.nonzero(sums[:, size:] == sums[:, :starts])
+    if len(start):
+        first = int((diagonal + start).min())
+        return 0, first, first + size
+    edit = 1 << len(text).bit_length()
+    steps = np.arange(diagonals)[:, None]
+    cost = steps + np.arange(starts)
+    for k in range(size):
+        below = cost + differs[:, k : k + starts] * edit
+        below[:-1] = np.minimum(below[:-1], cost[1:] + edit)
+        # The running minimum carries bytes that only the text has.
+        cost = np.minimum.accumulate(below - steps * edit) + steps * edit
+        if k % 16 == 0 and cost.min() >= (edits + 1) * edit:
             return None
-    end = int(row.argmin())
-    return int(row[end]), end
+    best = int(cost.min())
+    if best >= (edits + 1) * edit:
+        return None
+    diagonal, start = np.nonzero(cost == best)
+    return best // edit, best % edit, int((diagonal + start).min()) + size
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 200, edit_percent: int = 7) -> DataFrame:
     """One row for each document and benchmark item that share a passage:
     doc_id, item_id, edits, and start and stop, the bytes of the passage in the
-    UTF-8 text (the first of its windows with the fewest edits).
+    UTF-8 text (the first with the fewest edits).
 
     ``documents`` has doc_id and text, ``benchmark`` item_id and text; other
-    columns are ignored. A passage is a window of ``window`` compared bytes, or
+    columns are ignored. A passage is any ``window`` compared bytes of an item, or
     the whole item if it is shorter, within ``edit_percent`` edits (somewhat
     fewer for items so short that the lemma's bound would vanish). Items of less
     than 30 compared bytes are too common to count. Null texts hold nothing.
@@ -149,14 +186,14 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     found = None
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
-        index = Windows.of(sorted((r["item_id"], r["text"]) for r in part), window, edit_percent)
+        index = Items.of(sorted((r["item_id"], r["text"]) for r in part), window, edit_percent)
         hits = documents.mapInArrow(_search(index), "doc_id long, item_id long, edits int, start long, stop long")
         found = hits if found is None else found.union(hits)
     best = F.min(F.struct("edits", "start", "stop"))
     return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
 
-def _search(index: Windows):
+def _search(index: Items):
     def run(batches):
         for batch in batches:
             for start, _, data, offsets in text_blocks(batch["text"]):
@@ -166,20 +203,21 @@ def _search(index: Windows):
                 rows = np.searchsorted(bounds, likely, "right") - 1
                 inside = likely + Q <= bounds[rows + 1]
                 likely, rows = likely[inside], rows[inside]
-                found, done = [], {}
-                for row, w, diagonal in index.candidates(rows, likely - bounds[rows], grams[likely]):
-                    if done.get((row, w), diagonal - 1) >= diagonal:
-                        continue  # this passage was found from the band before
-                    edits, size = int(index.edits[w]), len(index.texts[w])
-                    begin = int(bounds[row])
-                    low = begin + max(0, diagonal - edits)
-                    high = min(int(bounds[row + 1]), begin + diagonal + 3 * edits + 2 + size)
-                    near = _aligned(index.texts[w], text[low:high].tobytes(), edits)
-                    if near:
-                        stop = low + near[1]
-                        done[row, w] = stop - begin
-                        first = places[max(begin, stop - size)] - offsets[row]
-                        found.append((start + row, index.items[w], near[0], first, places[stop - 1] + 1 - offsets[row]))
+                found = []
+                for row, item, diagonal, first, last in index.candidates(rows, likely - bounds[rows], grams[likely]):
+                    edits, size = int(index.edits[item]), int(index.sizes[item])
+                    begin, end = int(bounds[row]), int(bounds[row + 1])
+                    for head in range(first, last + 1, STARTS):
+                        part = index.texts[item][head : min(last + 1, head + STARTS) + size - 1]
+                        low = begin + head + diagonal
+                        high = low + len(part) + 2 * edits + 1
+                        # Zeros, which no compared text holds, stand for what lies outside the row.
+                        around = np.zeros(high - low, np.uint8)
+                        inner = slice(max(low, begin), min(high, end))
+                        around[inner.start - low : inner.stop - low] = text[inner]
+                        if near := _nearest(part, around, size, edits):
+                            start_at, stop_at = max(low + near[1], begin), min(low + near[2], end)
+                            found.append((start + row, index.ids[item], near[0], places[start_at] - offsets[row], places[stop_at - 1] + 1 - offsets[row]))
                 if found:
                     which, *rest = zip(*found)
                     kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64())

@@ -176,6 +176,23 @@ def test_benchmark_passages_are_found_with_edits(spark):
     assert next(r for r in found if r.doc_id == 0).edits == 0
 
 
+def test_benchmark_passages_are_found_wherever_they_start(spark):
+    rng = random.Random(9)
+    items = [prose(rng, 250)[:1000], prose(rng, 90)[:300]]
+    places = [(k, i, i + n) for k, n in ((0, 200), (1, 220)) for i in range(len(items[k]) - n + 1)]
+    before, after = f"{prose(rng, 5)}. ", f" {prose(rng, 5)}"
+    texts = []
+    for k, a, b in places:
+        texts.append(before + items[k][a:b] + after)
+        # Ten edits: bytes replaced, left out and put in.
+        texts.append(f"{before}{items[k][a:a + 60]}zzzz{items[k][a + 64:a + 120]}{items[k][a + 123:a + 150]}qqq{items[k][a + 150:b]}{after}")
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {r.doc_id: r for r in contamination.find_contamination(documents, benchmark).collect()}
+    assert {i: r.item_id for i, r in found.items()} == {i: places[i // 2][0] for i in range(len(texts))}
+    assert all(r.edits == 0 if i % 2 == 0 else 0 < r.edits <= 10 for i, r in found.items())
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     # Made-up chat turns; conversation 2 continues 1, 4 repeats 3, and 5 differs in a role.
     said = {1: "a b", 2: "a b c", 3: "x y", 4: "x y", 5: "a b", 6: "b"}
