@@ -83,7 +83,7 @@ def _numbers(text: str, start: int, stop: int) -> Iterator[Span]:
 def find_spans(text: str) -> list[Span]:
     """(kind, start, stop) in code points, by start and then kind."""
     found: list[Span] = []
-    mail_end = zone_end = 0
+    mail_end = zone_end = secret_end = 0
     for last, (kind, size) in _ANCHORS.iter(text):
         at, after = last + 1 - size, last + 1
         if kind == "email":
@@ -103,11 +103,16 @@ def find_spans(text: str) -> list[Span]:
                 zone_end = _ZONE.match(text, at).end()
                 found += _numbers(text, start, zone_end)
         elif kind == "login":
-            if m := _LOGIN.match(text, after, after + 512):
+            if m := _LOGIN.match(text, after):
                 found.append(("login", *m.span()))
-        elif gap := _GAP.match(text, after, after + 32):
-            if m := (_SECRET if kind == "secret" else _ACCOUNT).match(text, gap.end(), gap.end() + 512):
-                found.append((kind, *m.span()))
+        elif gap := _GAP.match(text, after):
+            if kind == "account":
+                if m := _ACCOUNT.match(text, gap.end()):
+                    found.append(("account", *m.span()))
+            # A secret that starts within another one ends with it.
+            elif gap.end() >= secret_end and (m := _SECRET.match(text, gap.end())):
+                found.append(("secret", *m.span()))
+                secret_end = m.end()
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

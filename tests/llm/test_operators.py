@@ -164,6 +164,18 @@ def test_personal_data_is_masked_and_cued_values_found(spark):
     assert found[2].text is None and found[2].spans == [] and found[3].text == ""
 
 
+def test_cued_values_are_read_to_their_ends():
+    # Invented values.
+    key, gap = "0a1B" * 500, " " * 300
+    assert personal_data.find_spans(f"token={key} end") == [("secret", 6, 2006)]
+    assert personal_data.find_spans(f"token{gap}={gap}{key}") == [("secret", 606, 2606)]
+    assert personal_data.find_spans(f"x://me:{'pw' * 1000}@host/") == [("login", 4, 2012)]
+    assert personal_data.find_spans(f"x://{'me' * 1000}:pw@host/") == [("login", 4, 2012)]
+    # Announcing words within a secret: their values may still reach beyond it.
+    assert personal_data.find_spans("token=a1" * 50_000) == [("secret", 6, 400_000)]
+    assert personal_data.find_spans("token=0a1b2c3d4e5faccount=AB CD EF GH 1") == [("secret", 6, 28), ("account", 26, 39)]
+
+
 def test_benchmark_passages_are_found_with_edits(spark):
     rng = random.Random(8)
     items = [prose(rng, 40) for _ in range(6)]
