@@ -1,10 +1,11 @@
 """Packing documents into training windows next to related ones.
 
-Documents are tokenised once and dealt out by their most telling token, so that
-related ones meet in a task. There a BM25 inverted index is built over one shard
-of documents at a time. A seed document asks it for unused neighbours, which fill
-the seed's window in order of their scores; the last one is cut where the window
-ends, and its rest seeds the next. So every window is full, but for what is left
+Documents are tokenised once and dealt out by their most telling tokens, the
+commonest of these first, so that related ones meet in a shard even if some of
+these tokens differ. There a BM25 inverted index is built over one shard
+of documents at a time. A seed document ranks all unused ones by all its terms, and
+these fill the seed's window in order of their scores; the last one is cut where
+the window ends, and its rest seeds the next. So every window is full, but for what is left
 at the end of a task, which is cut into runs whose lengths are powers of two and
 need no padding either.
 """
@@ -24,7 +25,8 @@ from sift.llm.texts import stored, text_blocks
 SHARD_TOKENS = 2_000_000
 TASK_BYTES = 16_000_000
 CACHED_WORDS = 1_000_000
-QUERY_TERMS = 24
+#: Tokens by which a document is dealt out.
+TELLING = 24
 K1, B = 1.2, 0.75
 
 
@@ -114,14 +116,27 @@ def _count_documents(batches):
     yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(counts[used])], ["token", "documents"])
 
 
-def _telling_token(weights: np.ndarray):
-    """The token of the largest weight in each document."""
+def _weights(rarity: np.ndarray, counts: np.ndarray, length: np.ndarray | float) -> np.ndarray:
+    """BM25 weights of terms; ``length`` is the document's, as a multiple of the mean."""
+    return rarity * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length))
+
+
+def _telling_tokens(rarity: np.ndarray, mean: float):
+    """The tokens of the largest weights in each document, as a key that sorts
+    documents by the commonest of them, then by the next."""
+    rank = np.empty(len(rarity), ">u2")
+    rank[np.argsort(rarity, kind="stable")] = np.arange(len(rarity))
+
+    def key(ids: np.ndarray) -> bytes:
+        terms, counts = _distinct(ids)
+        if len(terms) > TELLING:
+            terms = terms[np.argpartition(-_weights(rarity[terms], counts, len(ids) / mean), TELLING)[:TELLING]]
+        return np.sort(rank[terms]).tobytes()
 
     def run(batches):
         for batch in batches:
-            found = [np.frombuffer(ids.as_buffer(), "<u2") for ids in batch["ids"]]
-            keys = pa.array([int(ids[weights[ids].argmax()]) for ids in found], pa.int32())
-            yield pa.RecordBatch.from_arrays([keys, batch["doc_id"], batch["ids"]], ["token", "doc_id", "ids"])
+            keys = pa.array([key(np.frombuffer(ids.as_buffer(), "<u2")) for ids in batch["ids"]], pa.binary())
+            yield pa.RecordBatch.from_arrays([keys, batch["doc_id"], batch["ids"]], ["tokens", "doc_id", "ids"])
 
     return run
 
@@ -131,30 +146,32 @@ class Shard:
 
     def __init__(self, documents: list[np.ndarray], rarity: np.ndarray):
         self.unused = np.ones(len(documents), bool)
+        self.indexed = len(documents)
         self.next = 0
         lengths = np.array([len(d) for d in documents])
         found = [_distinct(d) for d in documents]
         terms = np.concatenate([t for t, _ in found])
         counts = np.concatenate([c for _, c in found])
         owners = np.repeat(np.arange(len(documents), dtype=np.int32), [len(t) for t, _ in found])
-        weights = rarity[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[owners] / lengths.mean()))
-        ends = np.cumsum([len(t) for t, _ in found])
-        self.queries = []
-        for (t, _), end in zip(found, ends):
-            w = weights[end - len(t) : end]
-            self.queries.append(t[np.argpartition(-w, QUERY_TERMS)[:QUERY_TERMS]] if len(t) > QUERY_TERMS else t)
+        weights = _weights(rarity[terms], counts, lengths[owners] / lengths.mean())
+        self.queries = [t for t, _ in found]
         order = np.argsort(terms, kind="stable")
         self.owners, self.weights = owners[order], weights[order]
         self.starts = np.searchsorted(terms[order], np.arange((1 << 16) + 1))
 
-    def neighbours(self, seed: int, most: int) -> list[int]:
-        """Up to ``most`` unused documents, best first."""
+    def neighbours(self, seed: int) -> list[int]:
+        """All unused documents that share a term with the seed, best first."""
+        if 2 * self.unused.sum() < self.indexed:
+            # Most of the index is of used documents by now.
+            kept = self.unused[self.owners]
+            self.owners, self.weights = self.owners[kept], self.weights[kept]
+            self.starts = np.concatenate(([0], np.cumsum(kept)))[self.starts]
+            self.indexed = int(self.unused.sum())
         spans = [slice(self.starts[t], self.starts[t + 1]) for t in self.queries[seed].tolist()]
         owners = np.concatenate([self.owners[s] for s in spans])
         scores = np.bincount(owners, np.concatenate([self.weights[s] for s in spans]), len(self.unused)) * self.unused
-        best = np.argpartition(-scores, most)[:most] if len(scores) > most else np.arange(len(scores))
-        best = best[np.argsort(-scores[best], kind="stable")]
-        return best[scores[best] > 0].tolist()
+        found = np.flatnonzero(scores > 0)
+        return found[np.argsort(-scores[found], kind="stable")].tolist()
 
     def any_unused(self) -> int | None:
         while self.next < len(self.unused) and not self.unused[self.next]:
@@ -163,21 +180,22 @@ class Shard:
 
     def order(self, documents: list[np.ndarray], room: int, window: int):
         """All documents in packing order; ``room`` is free in the first window."""
-        while (seed := self.any_unused()) is not None:
-            queue = [seed]
-            while queue:
-                taken = queue.pop(0)
-                if not self.unused[taken]:
-                    continue
-                self.unused[taken] = False
-                yield taken
-                if len(documents[taken]) >= room:
-                    # The rest of this document seeds the next window.
-                    room = window - (len(documents[taken]) - room) % window
-                    queue = self.neighbours(taken, 8)
-                else:
-                    room -= len(documents[taken])
-                    queue = queue or self.neighbours(taken, 8)
+        ranked = iter(())
+        while True:
+            taken = next(ranked, None)
+            seeds = taken is None
+            if seeds and (taken := self.any_unused()) is None:
+                return
+            self.unused[taken] = False
+            yield taken
+            if len(documents[taken]) >= room:
+                # The rest of this document seeds the next window.
+                room = window - (len(documents[taken]) - room) % window
+                seeds = True
+            else:
+                room -= len(documents[taken])
+            if seeds:
+                ranked = iter(self.neighbours(taken))
 
 
 def _pack(rarity: np.ndarray, window: int):
@@ -259,10 +277,8 @@ def pack(documents: DataFrame, tokenizer_path: str, window: int = 4096, end_id:
     documents_with = np.zeros(1 << 16)
     documents_with[held["token"].to_numpy(int)] = held["n"]
     rarity = np.log1p((total - documents_with + 0.5) / (documents_with + 0.5))
-    # The rarest token tells most, as long as enough documents have it to meet there.
-    telling = np.where(documents_with >= total / 1000, rarity, 0)
-    keyed = tokens.mapInArrow(_telling_token(telling), "token int, doc_id long, ids binary")
-    dealt = keyed.repartitionByRange((size or 0) // TASK_BYTES + 1, "token", "doc_id").sortWithinPartitions("token", "doc_id")
+    keyed = tokens.mapInArrow(_telling_tokens(rarity, (size or 0) / 2 / max(total, 1)), "tokens binary, doc_id long, ids binary")
+    dealt = keyed.repartitionByRange((size or 0) // TASK_BYTES + 1, "tokens", "doc_id").sortWithinPartitions("tokens", "doc_id")
     return dealt.mapInArrow(
         _pack(rarity, window),
         "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary",

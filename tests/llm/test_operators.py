@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -108,6 +109,26 @@ def test_packing_keeps_every_token_in_its_place(documents, texts):
         assert end <= 256 and end & (end - 1) == 0
 
 
+def test_packing_fills_a_window_by_the_seeds_own_ranking():
+    # Each document shares a run of the seed's 60 terms, the later ones a longer run.
+    seed = np.arange(60)
+    documents = [seed, *(np.concatenate([seed[:n], np.full(60 - n, 100 + n)]) for n in range(1, 41))]
+    found = list(packing.Shard(documents, np.ones(1 << 16)).order(documents, 60 * 30, 60 * 30))
+    assert found[:30] == [0, *range(40, 11, -1)]
+    assert sorted(found) == list(range(41))
+
+
+def test_related_documents_are_dealt_side_by_side():
+    # Three topics of 30 common tokens; each document also has a rare token of its own.
+    rarity = np.full(1 << 16, 5.0)
+    rarity[:90] = 2 + np.arange(90) / 100
+    rows = [np.array([*range(30 * (i % 3), 30 * (i % 3) + 30), 1000 + 7919 * i % 5000], "<u2") for i in range(60)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(60)), "ids": [r.tobytes() for r in rows]})
+    keys = next(packing._telling_tokens(rarity, 31.0)([batch]))["tokens"].to_pylist()
+    topics = [i % 3 for i in sorted(range(60), key=keys.__getitem__)]
+    assert sum(a != b for a, b in zip(topics, topics[1:])) == 2
+
+
 @pytest.mark.parametrize("rows", [0, 5, 700])
 def test_top_products_are_those_of_all_pairs(spark, rows):
     rng = np.random.default_rng(rows)
