@@ -9,12 +9,17 @@ stand for the texts themselves, so that two runs can be compared cheaply.
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sift.llm import chats, contamination, language, nearest, packing, personal_data, repeated_text, shards, similar_sets, toxicity
+from sift.llm import (
+    chats, contamination, language, manifest, nearest, packing, personal_data, repeated_text, shards, similar_sets, toxicity, whitening
+)
+from sift.llm import token_counts as token_counting
 from sift.llm.texts import read_table
+from sift.sinks.workspace import new_location
 
 
 def held_out() -> Column:
@@ -102,3 +107,32 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.train(documents.where(~held_out()))
     found = language.identify(documents.select("doc_id", "text"), model)
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def verified_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents' manifest, checked after the letters of a third were changed."""
+    documents = read_table(spark, tables_dir, "documents")
+    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    lower = F.translate("text", ascii_uppercase, ascii_lowercase)
+    made = manifest.leaf([*values, F.col("text")])
+    rows = documents.select("doc_id", "lang", made.alias("leaf"), F.when(changed, manifest.leaf([*values, lower])).otherwise(made).alias("now"))
+    return manifest.verify(rows)
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's coordinates along the 32 leading components."""
+    vectors = whitening.quantised(read_table(spark, tables_dir, "embeddings"))
+    return whitening.whiten(vectors, count=32).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def token_counts(
+    spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None, cache_path: str | None = None
+) -> DataFrame:
+    """Tokens of every document, and whether they exceed 2,048. Counts are kept at
+    ``cache_path`` for the next run (in a new folder, if it is not given)."""
+    path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    counts = token_counting.count_tokens(
+        read_table(spark, tables_dir, "documents"), path, cache_path or new_location(spark, "token-counts")
+    )
+    return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
