@@ -12,88 +12,28 @@ need no padding either.
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from sift.llm.texts import stored, text_blocks
+from sift.llm.words import word_tokens
 
 SHARD_TOKENS = 2_000_000
 TASK_BYTES = 16_000_000
-CACHED_WORDS = 1_000_000
 #: Tokens by which a document is dealt out.
 TELLING = 24
 K1, B = 1.2, 0.75
 
 
-class WordTokens:
-    """Token ids of words between white space, as bytes of 16-bit integers.
-
-    For tokenizers that drop white space, lower-case text and split off
-    punctuation, a text's ids are those of its words one after another, so each
-    word is encoded once. ``encode`` forgets all words when there are too many.
-    """
-
-    def __init__(self, path: str):
-        self.known: dict[bytes, bytes] = {}
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        vocabulary = self.tokenizer.get_vocab()
-        if max(vocabulary.values()) >= 1 << 16:
-            raise ValueError("the vocabulary has more than 65,536 ids")
-        for probe in ("One two,\n three.", "A  b\tc"):
-            if self._ids(probe) != [i for w in probe.split() for i in self._ids(w.lower())]:
-                raise ValueError("the tokenizer does not treat words on their own")
-        self.ends = np.zeros(1 << 16, bool)
-        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Encode new words. Those of letters only are encoded together, which is
-        faster; those that end in a comma or full stop are put together."""
-        known = self.known
-        ended = {w: w[:-1] for w in words if w[-1] in b".," and w[:-1].decode()[-1:].isalpha()}
-        new = words.difference(ended).union(ended.values(), (b",", b".")).difference(known)
-        plain = [w for w in new if w.decode().isalpha()]
-        ids = np.array(self.tokenizer.encode_batch_fast([b" ".join(plain).decode()], add_special_tokens=False)[0].ids, "<u2")
-        ends = np.flatnonzero(self.ends[ids]) + 1
-        if len(ends) == len(plain):
-            data, stops = ids.tobytes(), (2 * ends).tolist()
-            known.update(zip(plain, (data[a:b] for a, b in zip([0, *stops], stops))))
-        rest = list(new.difference(known))
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
-        known.update((w, np.array(e.ids, "<u2").tobytes()) for w, e in zip(rest, encoded))
-        known.update((w, known[stem] + known[w[-1:]]) for w, stem in ended.items())
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Ids of UTF-8 texts in which A-Z is already a-z."""
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        words = [t.split() for t in texts]
-        unknown = set().union(*words).difference(self.known)
-        if unknown:
-            self._learn(unknown)
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
-
-
-_loaded: dict[str, WordTokens] = {}
-
-
 def _tokenise(path: str, end_id: int):
     def run(batches):
-        words = _loaded.setdefault(path, None) or WordTokens(path)
-        _loaded[path] = words
+        words = word_tokens(path)
         end = np.array([end_id], "<u2").tobytes()
-        lower = bytes.maketrans(ascii_uppercase.encode(), ascii_lowercase.encode())
         for batch in batches:
             for start, stop, data, offsets in text_blocks(batch["text"]):
-                text = data.tobytes().translate(lower)
+                text = data.tobytes()
                 ids = words.encode([text[a:b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())])
                 yield pa.RecordBatch.from_arrays([batch["doc_id"][start:stop], pa.array([i + end for i in ids], pa.binary())], ["doc_id", "ids"])
 
