@@ -692,11 +692,28 @@ def refresh_day_intended(
     from sift.plans.incremental import Warehouse, refresh_day_intended as refresh
 
     src = _sources(spark, tables_dir)
+    src.arrivals = _export(spark, tables_dir, "search_arrivals")
     run = run_date or default_run_date(src.searches)
     wh = Warehouse(spark, warehouse or new_location(spark, "warehouse"))
     return refresh(wh, src, run)
 
 
+@_job
+def reload_late_days(
+    spark: SparkSession,
+    tables_dir: str,
+    since: dt.datetime = dt.datetime(2025, 3, 15, tzinfo=dt.timezone.utc),
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Reload the days of searches and clicks that came late since the last reload."""
+    from sift.plans.incremental import Warehouse
+    from sift.plans.late_days import reload_late_days as reload
+
+    arrivals = (_export(spark, tables_dir, name) for name in ("search_arrivals", "click_arrivals"))
+    wh = Warehouse(spark, warehouse or new_location(spark, "warehouse"))
+    return reload(wh, _sources(spark, tables_dir), *arrivals, since)
+
+
 # Days a default backfill reloads, ending at the latest run date.
 DEFAULT_BACKFILL_DAYS = 3
 
@@ -766,6 +783,30 @@ def reconcile_stored_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile(expected, builds.search_metrics(_searches(spark, tables_dir), sc))
 
 
+# Nightly loads that the summary's default run makes after its first one.
+DEFAULT_SUMMARY_LOADS = 2
+
+
+@_job
+def visit_summary_store(
+    spark: SparkSession, tables_dir: str, until: dt.datetime | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Bring the stored summary of every visit up to date with what has arrived.
+
+    Continues the store in ``warehouse``; a new store is filled up to two days ago
+    first and then by nightly loads, like an old one.
+    """
+    from sift.plans import visits
+
+    searches, arrivals = _searches(spark, tables_dir), _export(spark, tables_dir, "search_arrivals")
+    store = visits.visit_store(spark, f"{warehouse or new_location(spark, 'warehouse')}/visit_summary")
+    until = until or visits.last_arrival(searches, arrivals)
+    nights = 0 if store.exists() else DEFAULT_SUMMARY_LOADS
+    for night in range(nights, -1, -1):
+        visits.load_arrivals(store, searches, arrivals, until - dt.timedelta(days=night))
+    return store.read(visits.TABLE)
+
+
 # --------------------------------------------------------------------------
 # Streaming
 
@@ -816,6 +857,18 @@ def stream_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, out, streaming.KEYWORD_COUNTS)
 
 
+@_job
+def stream_visit_sequence(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Take newly exported searches into the stored sequence of every visit. With the
+    same ``warehouse`` the stream resumes where it stopped."""
+    from sift.streaming import jobs as streaming, visit_sequence
+
+    root = f"{warehouse or new_location(spark, 'warehouse')}/visit_sequence"
+    searches = streaming.file_stream(spark, tables_dir, "search_events", schemas.SEARCH_EVENTS)
+    visit_sequence.stream_visit_sequence(searches, root, f"{root}_checkpoint").awaitTermination()
+    return visit_sequence.sequence_store(spark, root).read("sequence").drop("date")
+
+
 @_job
 def stream_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sift.streaming import jobs as streaming

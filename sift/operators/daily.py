@@ -97,21 +97,28 @@ def daily_metrics(
         raise ValueError("click_rate_base must be total_searches or total_visits")
     days = clicked_daily(sc).join(search_daily(searches), "date")
     p = F.expr(f"{ratio_sql('searches_w_ckick', 'total_searches')} * 100")
+    return finish_metrics(with_moving_sums(days.select("*", p.alias("_p"))), click_rate_base)
+
+
+def with_moving_sums(days: DataFrame) -> DataFrame:
+    """Add the sum _s and count _n of _p over each row and the six before it by date."""
     window = Window.orderBy("date").rowsBetween(-(MOVING_ROWS - 1), 0)
-    days = days.select("*", p.alias("_p")).withColumns(
-        {"_s": F.sum("_p").over(window), "_n": F.count("_p").over(window)}
-    )
-    return finish_metrics(days, click_rate_base)
+    return days.withColumns({"_s": F.sum("_p").over(window), "_n": F.count("_p").over(window)})
+
+
+# The columns that depend on other days: on _p, and its moving sum _s and count _n.
+MOVING_SQL = {
+    "percentage_difference": metric_sql(half_up_quotient_sql("(_p * _n - _s) * 100000000", "(_p * _n)")),
+    "mavg_perc_7days": metric_sql(half_up_quotient_sql("_s", "_n")),
+}
 
 
 def finish_metrics(days: DataFrame, click_rate_base: str = "total_searches") -> DataFrame:
     """Metric columns from daily counts, _p (millionths of percentage_search),
     and the moving window's sum _s and count _n of _p."""
-    pn = "(_p * _n)"
     exprs = {
         "percentage_search": metric_sql("_p"),
-        "percentage_difference": metric_sql(half_up_quotient_sql(f"({pn} - _s) * 100000000", pn)),
-        "mavg_perc_7days": metric_sql(half_up_quotient_sql("_s", "_n")),
+        **MOVING_SQL,
         "click_rate": metric_sql(f"{ratio_sql('vistis_w_click', click_rate_base)} * 100"),
         "bounce_rate": metric_sql(f"100000000 - {ratio_sql('vistis_w_click', 'total_visits')} * 100"),
         "avg_time_spent": metric_sql(ratio_sql("_duration_sum", "_visit_groups")),

@@ -83,6 +83,14 @@ def search_clicks_for_day(searches: DataFrame, clicks: DataFrame, day: dt.date)
     return assemble_search_clicks(attribute_clicks(todays, clicks), search_sequence(todays))
 
 
+def on_days(days: list[dt.date | None]) -> Column:
+    """Searches of some UTC days; None stands for searches without a time."""
+    found = F.lit(False)
+    for day in days:
+        found = found | (F.col("datetime").isNull() if day is None else on_day(F.col("datetime"), day))
+    return found
+
+
 def search_clicks_for_days_intended(
     searches: DataFrame, clicks: DataFrame, days: list[dt.date]
 ) -> DataFrame:
@@ -97,13 +105,7 @@ def search_clicks_for_days_intended(
     recent searches go through the ranking. ``None`` in ``days`` stands for
     searches without a time.
     """
-    in_days = F.lit(False)
-    for day in days:
-        if day is None:
-            in_days = in_days | F.col("datetime").isNull()
-        else:
-            in_days = in_days | on_day(F.col("datetime"), day)
-    todays = searches.where(in_days)
+    todays = searches.where(on_days(days))
     ids = todays.select(F.col("id").alias("_wanted")).distinct()
     rows = searches.select("id", "visitid", "datetime")
     # Per visit, the earliest time of a search row the output pairs with.
@@ -118,6 +120,31 @@ def search_clicks_for_days_intended(
     return assemble_search_clicks(attribute_clicks(todays, clicks), sequence)
 
 
+def search_clicks_for_days_by_summary(
+    searches: DataFrame, clicks: DataFrame, days: list[dt.date], prior: DataFrame
+) -> DataFrame:
+    """The click rows of some days as a full build gives them, from the searches of
+    these days alone and those between them.
+
+    ``prior`` tells what each visit had before the first day: visitid, rows (its
+    distinct searches) and last (the latest one's time). Every search of the days
+    must have all its copies within them; see :func:`copies_elsewhere`.
+    """
+    todays = searches.where(on_days(days))
+    start, end = day_start(min(days)), day_start(max(days) + dt.timedelta(days=1))
+    recent = searches.where((F.col("datetime") >= F.lit(start)) & (F.col("datetime") < F.lit(end)))
+    return assemble_search_clicks(attribute_clicks(todays, clicks), search_sequence(recent, prior=prior))
+
+
+def copies_elsewhere(searches: DataFrame, clicks: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Searches of other days that share their id with a clicked search of ``days``:
+    the click table pairs their ranks with its clicks. Reads only ids and times."""
+    clicked = searches.where(on_days(days)).select("id").join(
+        clicks.select(F.col("searchid").alias("id")), "id", "left_semi"
+    ).distinct()
+    return searches.where(~F.coalesce(on_days(days), F.lit(False))).select("id").join(clicked, "id", "left_semi")
+
+
 # --------------------------------------------------------------------------
 # Daily metrics
 

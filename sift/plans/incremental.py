@@ -34,7 +34,7 @@ from sift.operators.daily import (
     search_daily,
 )
 from sift.operators.quality import check_results
-from sift.plans import builds
+from sift.plans import builds, visits
 from sift.sinks.tables import (
     append_rows,
     merge_days_by_key,
@@ -55,7 +55,14 @@ REPORT_SCHEMA = T.StructType(
 LAYERED_SCHEMA = T.StructType(
     list(schemas.DAILY_METRICS.fields) + [schemas.TOP_LISTS[c] for c in builds.LIST_COLUMNS]
 )
-PROGRESS_SCHEMA = T.StructType([T.StructField("run_date", T.DateType()), T.StructField("finished_at", T.TimestampType())])
+PROGRESS_SCHEMA = T.StructType(
+    [
+        T.StructField("run_date", T.DateType()),
+        T.StructField("finished_at", T.TimestampType()),
+        T.StructField("first_run", T.DateType()),
+        T.StructField("last_run", T.DateType()),
+    ]
+)
 
 TABLE_SCHEMAS = {
     "search_clicks": schemas.SEARCH_CLICKS,
@@ -106,12 +113,14 @@ class Warehouse:
 
 
 class Sources:
-    """The three export tables a load reads."""
+    """The export tables a load reads. With the searches' ``arrivals`` the intended
+    load keeps a summary of every visit instead of reading the visits' past."""
 
-    def __init__(self, searches: DataFrame, clicks: DataFrame, keywords: DataFrame):
+    def __init__(self, searches: DataFrame, clicks: DataFrame, keywords: DataFrame, arrivals: DataFrame | None = None):
         self.searches = searches
         self.clicks = clicks
         self.keywords = keywords
+        self.arrivals = arrivals
 
 
 def _log_runs(wh: Warehouse, run_date: dt.date, day: dt.date, timings: dict[str, float]) -> None:
@@ -164,19 +173,19 @@ def refresh_day(
     timings: dict[str, float] = {}
 
     t = time.time()
-    if wh.exists("search_clicks"):
-        wh.store_day("search_clicks", builds.search_clicks_for_day(src.searches, src.clicks, day), day)
-    else:
+    # A new table is filled by a full build, then gets the day like any other night,
+    # so that a second run for the same date finds what it would store.
+    if not wh.exists("search_clicks"):
         wh.store_all("search_clicks", builds.search_clicks(src.searches, src.clicks))
+    wh.store_day("search_clicks", builds.search_clicks_for_day(src.searches, src.clicks, day), day)
     timings["search_clicks"] = time.time() - t
     stored_sc = wh.read("search_clicks")
     day_sc = stored_sc.where(F.col("date") == F.lit(day))
 
     t = time.time()
-    if wh.exists("search_metrics"):
-        wh.store_day("search_metrics", builds.search_metrics_for_day(src.searches, day_sc, day), day)
-    else:
+    if not wh.exists("search_metrics"):
         wh.store_all("search_metrics", builds.search_metrics(src.searches, stored_sc))
+    wh.store_day("search_metrics", builds.search_metrics_for_day(src.searches, day_sc, day), day)
     timings["search_metrics"] = time.time() - t
 
     t = time.time()
@@ -236,28 +245,52 @@ def _metrics_with_history(
     return finish_metrics(rows.where(F.col("date") == F.lit(day)), "total_visits")
 
 
+def _intended_clicks(wh: Warehouse, src: Sources, day: dt.date) -> DataFrame:
+    """The day's click rows with ranks and gaps that count the visits' earlier searches."""
+    if src.arrivals is not None:
+        store = visits.visit_store(wh.spark, wh.path("visit_summary"))
+        visits.load_arrivals(store, src.searches, src.arrivals, visits.last_arrival(src.searches, src.arrivals))
+        if builds.copies_elsewhere(src.searches, src.clicks, [day]).isEmpty():
+            todays = src.searches.where(builds.on_day(F.col("datetime"), day)).select("visitid").distinct()
+            prior = visits.before(store.read(visits.TABLE), todays.withColumn("first", F.lit(day)))
+            return builds.search_clicks_for_days_by_summary(src.searches, src.clicks, [day], prior)
+    return builds.search_clicks_for_days_intended(src.searches, src.clicks, [day])
+
+
+def build_intended(wh: Warehouse, src: Sources, name: str) -> None:
+    """Build one intended table in full, from the stored ones it depends on."""
+    clicks = "search_clicks_intended"
+    if name == clicks:
+        rows = builds.search_clicks(src.searches, src.clicks)
+    elif name == "search_metrics_intended":
+        rows = builds.search_metrics(src.searches, wh.read(clicks), intended=True)
+    elif name == "top_n_metrics_intended":
+        rows = builds.top_n_metrics_intended(wh.read(clicks), src.keywords)
+    else:
+        rows = builds.search_report_intended(wh.read("search_metrics_intended"), wh.read("top_n_metrics_intended"))
+    wh.store_all(name, rows)
+
+
 def refresh_day_intended(wh: Warehouse, src: Sources, run_date: dt.date) -> DataFrame:
     """Intended daily load: stored day ``run_date - 1`` of every intended
     table equals that day of a full intended build. Missing tables are
     built in full. Returns the stored intended report row of the day."""
     day = builds.previous_day(run_date)
     if not wh.exists("search_clicks_intended"):
-        full_sc = builds.search_clicks(src.searches, src.clicks)
-        wh.store_all("search_clicks_intended", full_sc)
+        build_intended(wh, src, "search_clicks_intended")
     else:
-        rows = builds.search_clicks_for_days_intended(src.searches, src.clicks, [day])
-        wh.store_day("search_clicks_intended", rows, day)
+        wh.store_day("search_clicks_intended", _intended_clicks(wh, src, day), day)
     stored_sc = wh.read("search_clicks_intended")
     day_sc = stored_sc.where(F.col("date") == F.lit(day))
 
     if not wh.exists("search_metrics_intended"):
-        wh.store_all("search_metrics_intended", builds.search_metrics(src.searches, stored_sc, intended=True))
+        build_intended(wh, src, "search_metrics_intended")
     else:
         stored = wh.read("search_metrics_intended")
         wh.store_day("search_metrics_intended", _metrics_with_history(src.searches, day_sc, stored, day), day)
 
     if not wh.exists("top_n_metrics_intended"):
-        wh.store_all("top_n_metrics_intended", builds.top_n_metrics_intended(stored_sc, src.keywords))
+        build_intended(wh, src, "top_n_metrics_intended")
     else:
         wh.store_day("top_n_metrics_intended", builds.top_n_metrics_intended(day_sc, src.keywords), day)
 
@@ -265,27 +298,29 @@ def refresh_day_intended(wh: Warehouse, src: Sources, run_date: dt.date) -> Data
     lists = wh.read("top_n_metrics_intended").where(F.col("date") == F.lit(day))
     report = builds.search_report_intended(metrics, lists)
     if not wh.exists("search_report_intended"):
-        wh.store_all(
-            "search_report_intended",
-            builds.search_report_intended(wh.read("search_metrics_intended"), wh.read("top_n_metrics_intended")),
-        )
+        build_intended(wh, src, "search_report_intended")
     else:
         wh.store_day("search_report_intended", report, day)
     return wh.read("search_report_intended").where(F.col("date") == F.lit(day))
 
 
-def finished_run_dates(wh: Warehouse) -> set[dt.date]:
-    """Run dates that a backfill finished before it was stopped."""
+def finished_run_dates(wh: Warehouse) -> dict[tuple[dt.date, dt.date], set[dt.date]]:
+    """For each backfill that was stopped, by its first and last run date, the run
+    dates that it finished."""
     if not wh.exists("backfill_progress"):
-        return set()
-    marks = read_table(wh.spark, wh.path("backfill_progress"), PROGRESS_SCHEMA).toDF("run_date", "at")
-    completed = marks.where("run_date is null").agg(F.max("at").alias("completed"))
-    open_ = marks.join(F.broadcast(completed)).where("run_date is not null and (completed is null or at > completed)")
-    return {r["run_date"] for r in open_.select("run_date").distinct().collect()}
-
-
-def _mark(wh: Warehouse, run: dt.date | None) -> None:
-    mark = wh.spark.createDataFrame([(run, dt.datetime.now(dt.timezone.utc))], PROGRESS_SCHEMA)
+        return {}
+    marks = read_table(wh.spark, wh.path("backfill_progress"), PROGRESS_SCHEMA)
+    completed = Window.partitionBy("first_run", "last_run")
+    marks = marks.withColumn("completed", F.max(F.when(F.col("run_date").isNull(), F.col("finished_at"))).over(completed))
+    open_ = marks.where("run_date is not null and (completed is null or finished_at > completed)")
+    found: dict = {}
+    for r in open_.select("first_run", "last_run", "run_date").distinct().collect():
+        found.setdefault((r["first_run"], r["last_run"]), set()).add(r["run_date"])
+    return found
+
+
+def _mark(wh: Warehouse, span: tuple[dt.date, dt.date], run: dt.date | None) -> None:
+    mark = wh.spark.createDataFrame([(run, dt.datetime.now(dt.timezone.utc), *span)], PROGRESS_SCHEMA)
     append_rows(mark, wh.path("backfill_progress"), PROGRESS_SCHEMA)
 
 
@@ -293,18 +328,19 @@ def backfill_days(
     wh: Warehouse, src: Sources, first_run: dt.date, last_run: dt.date, rules: DataFrame | None = None
 ) -> DataFrame:
     """Run the daily load for every run date from first_run to last_run in
-    order. Each finished run date is recorded, so a restart resumes after
-    the last one. Returns the stored report rows of the reloaded days."""
+    order. Each finished run date is recorded, so a restart over the same run
+    dates resumes after the last one. Returns the stored report rows of the reloaded days."""
     if first_run > last_run:
         raise ValueError("first run date is after the last")
-    done = finished_run_dates(wh)
+    span = first_run, last_run
+    done = finished_run_dates(wh).get(span, set())
     run = first_run
     while run <= last_run:
         if run not in done:
             refresh_day(wh, src, run, rules)
-            _mark(wh, run)
+            _mark(wh, span, run)
         run += dt.timedelta(days=1)
-    _mark(wh, None)  # complete: the next backfill starts afresh
+    _mark(wh, span, None)  # complete: the next backfill starts afresh
     first_day, last_day = builds.previous_day(first_run), builds.previous_day(last_run)
     return wh.read("search_report").where(F.col("date").between(F.lit(first_day), F.lit(last_day)))
 

@@ -58,6 +58,10 @@ CLICK_EVENTS = _struct(
 # One row per keyword of a search.
 SEARCH_KEYWORDS = _struct(("searchid", _S), ("keyword", _S))
 
+# When each row of the two event exports was delivered.
+SEARCH_ARRIVALS = _struct(("id", _S), ("batchid", _S), ("datetime", _TS), ("arrived_at", _TS))
+CLICK_ARRIVALS = _struct(("clickid", _S), ("searchid", _S), ("arrived_at", _TS))
+
 _TIMING = T.ArrayType(_struct(("name", _S), ("started_at", _S), ("completed_at", _S)))
 _RESULT = _struct(
     ("node", _struct(("unique_id", _S))),
@@ -123,6 +127,8 @@ EXPORTS: dict[str, T.StructType] = {
     "search_events": SEARCH_EVENTS,
     "click_events": CLICK_EVENTS,
     "search_keywords": SEARCH_KEYWORDS,
+    "search_arrivals": SEARCH_ARRIVALS,
+    "click_arrivals": CLICK_ARRIVALS,
     "invocation_results": INVOCATION_RESULTS,
     "stored_daily_metrics": DAILY_METRICS,
     "quality_rules": QUALITY_RULES,

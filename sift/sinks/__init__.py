@@ -14,9 +14,11 @@ from sift.sinks.tables import (
     stored_days,
     table_exists,
 )
+from sift.sinks.versions import VersionedTables
 from sift.sinks.workspace import new_location, storage_root
 
 __all__ = [
+    "VersionedTables",
     "append_rows",
     "ensure_table",
     "expire_days",

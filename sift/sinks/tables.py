@@ -24,7 +24,8 @@ from sift.sinks.workspace import new_location
 
 
 
-def _fs_path(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it knows it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -34,7 +35,7 @@ def _fs_path(spark: SparkSession, path: str):
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a write of the table has finished; a folder that a stopped first
     write left behind is no table."""
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = file_system(spark, path)
     if not fs.exists(hpath):
         return False
     names = {status.getPath().getName() for status in fs.listStatus(hpath)}
@@ -44,18 +45,18 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def _remove_own(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this process created in the same run."""
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = file_system(spark, path)
     fs.delete(hpath, True)
 
 
-def _ordered(df: DataFrame, schema: T.StructType) -> DataFrame:
+def read_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
     """df's columns in schema order and types (one projection)."""
     return df.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields])
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a stored table with its schema, columns in schema order."""
-    return _ordered(spark.read.schema(schema).parquet(path), schema)
+    return read_columns(spark.read.schema(schema).parquet(path), schema)
 
 
 def ensure_table(
@@ -70,7 +71,7 @@ def ensure_table(
     writer.parquet(path)
 
 
-def _sized(df: DataFrame, partition_by: str | None) -> DataFrame:
+def sized(df: DataFrame, partition_by: str | None) -> DataFrame:
     """Ask adaptive execution for output tasks of the advisory size per
     partition value: small days share one file, a large day is split over
     several tasks instead of landing in one."""
@@ -79,7 +80,7 @@ def _sized(df: DataFrame, partition_by: str | None) -> DataFrame:
 
 def overwrite_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Full rebuild of a table."""
-    writer = _sized(df, partition_by).write.mode("overwrite")
+    writer = sized(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
@@ -102,7 +103,7 @@ def stored_days(spark: SparkSession, path: str) -> list[dt.date | None]:
     of its partition folders (no data is read)."""
     if not table_exists(spark, path):
         return []
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = file_system(spark, path)
     days = set()
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
@@ -123,7 +124,8 @@ def _sorted_days(days) -> list:
     return sorted(set(days), key=lambda d: (d is None, d or dt.date.min))
 
 
-def _day_filter(days: list) -> "F.Column":
+def in_days(days: list) -> "F.Column":
+    """Rows of some days; None stands for rows without a date."""
     real = [F.lit(d) for d in days if d is not None]
     cond = F.col("date").isin(real) if real else F.lit(False)
     if None in days:
@@ -131,6 +133,14 @@ def _day_filter(days: list) -> "F.Column":
     return cond
 
 
+def new_rows(df: DataFrame, schema: T.StructType, days: list) -> DataFrame:
+    """df as the new content of some days; a row of another day fails the write."""
+    outside = F.raise_error(F.lit("row outside the days being replaced"))
+    return read_columns(df, schema).withColumn(
+        "date", F.when(in_days(days), F.col("date")).otherwise(outside).cast("date")
+    )
+
+
 def _catalog_name(path: str) -> str:
     return "sift_" + hashlib.sha1(path.encode()).hexdigest()[:16]
 
@@ -181,21 +191,16 @@ def replace_days(df: DataFrame, path: str, days: Iterable[dt.date], schema: T.St
     partition of rows without a date."""
     spark = df.sparkSession
     days = _sorted_days(days)
-    in_days = _day_filter(days)
-    outside = F.raise_error(F.lit("row outside the days being replaced"))
     # All new rows are written before the old ones go, so a failed write leaves
     # the stored days as they were.
     staged_path = new_location(spark, "stage")
-    checked = _ordered(df, schema).withColumn(
-        "date", F.when(in_days, F.col("date")).otherwise(outside).cast("date")
-    )
-    overwrite_table(checked, staged_path, "date")
+    overwrite_table(new_rows(df, schema, days), staged_path, "date")
     ensure_table(spark, path, schema, "date")
     present = set(stored_days(spark, staged_path))
     if present:
         staged = read_table(spark, staged_path, schema)
         (
-            _sized(staged, "date").write.mode("overwrite")
+            sized(staged, "date").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date")
             .parquet(path)
@@ -223,11 +228,11 @@ def merge_days_by_key(
         raise ValueError("merge keys must include date")
     spark = source.sparkSession
     ensure_table(spark, path, schema, "date")
-    src = stage(_ordered(source, schema), "merge-source")
+    src = stage(read_columns(source, schema), "merge-source")
     days = [r["date"] for r in src.select("date").distinct().collect()]
     if not days:
         return
-    target = read_table(spark, path, schema).where(_day_filter(days))
+    target = read_table(spark, path, schema).where(in_days(days))
     src_keys = src.select([F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
     cond = None
     for k in keys:
@@ -252,7 +257,7 @@ def append_rows(df: DataFrame, path: str, schema: T.StructType) -> None:
     """Append rows to an audit table, creating it typed if missing."""
     spark = df.sparkSession
     ensure_table(spark, path, schema)
-    _sized(_ordered(df, schema), None).write.mode("append").parquet(path)
+    sized(read_columns(df, schema), None).write.mode("append").parquet(path)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -46,6 +46,24 @@ def test_refresh_day_matches_full_report_and_is_idempotent(spark):
     assert runs == len(TABLES)
 
 
+def test_first_load_into_an_empty_warehouse_can_be_repeated(spark):
+    src = _sources(spark)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="sift-wh-"))
+    incremental.refresh_day(wh, src, dt.date(2024, 1, 3))
+    before = _snapshot(wh, TABLES)
+    incremental.refresh_day(wh, src, dt.date(2024, 1, 3))
+    assert _snapshot(wh, TABLES) == before
+
+
+def test_stopped_backfills_are_resumed_by_their_range(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="sift-wh-"))
+    day = lambda d: dt.date(2024, 1, d)
+    incremental._mark(wh, (day(2), day(5)), day(2))
+    incremental._mark(wh, (day(2), day(3)), day(2))
+    incremental._mark(wh, (day(2), day(3)), None)
+    assert incremental.finished_run_dates(wh) == {(day(2), day(5)): {day(2)}}
+
+
 def test_intended_refresh_equals_full_intended_build(spark):
     src = _sources(spark)
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="sift-wh-"))
@@ -78,14 +96,15 @@ def test_backfill_resumes_after_a_stop(spark, monkeypatch):
     monkeypatch.setattr(incremental, "refresh_day", stops_at_the_third)
     with pytest.raises(RuntimeError, match="stopped"):
         incremental.backfill_days(wh, src, dt.date(2024, 1, 2), dt.date(2024, 1, 5))
-    assert incremental.finished_run_dates(wh) == {dt.date(2024, 1, 2), dt.date(2024, 1, 3)}
+    span = dt.date(2024, 1, 2), dt.date(2024, 1, 5)
+    assert incremental.finished_run_dates(wh) == {span: {dt.date(2024, 1, 2), dt.date(2024, 1, 3)}}
     before = _snapshot(wh, ["search_report"])
     rows = incremental.backfill_days(wh, src, dt.date(2024, 1, 2), dt.date(2024, 1, 5)).collect()
     assert ran == [dt.date(2024, 1, 2), dt.date(2024, 1, 3), "stop", dt.date(2024, 1, 4), dt.date(2024, 1, 5)]
     after = _snapshot(wh, ["search_report"])
     assert set(map(str, before["search_report"])) <= set(map(str, after["search_report"]))
     assert sorted(r["date"] for r in rows) == [dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 4)]
-    assert incremental.finished_run_dates(wh) == set()
+    assert incremental.finished_run_dates(wh) == {}
 
 
 def test_a_second_backfill_takes_in_late_clicks(spark):
