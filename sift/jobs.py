@@ -330,21 +330,27 @@ def _layered_schema():
 # Outputs checked by the rule set
 
 
-def built_outputs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The five checked tables, by their rule-set names, each built in full.
-    The checks run as one query, so the tables' shared shuffles run once."""
-    searches = _searches(spark, tables_dir)
+CHECKED_OUTPUTS = ["search_clicks", "daily_search_metrics", "daily_top_lists", "search_report", "search_report_v2"]
+
+
+def built_output(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One of the checked tables, by its rule-set name, built in full from what it needs."""
+    if name == "search_clicks":
+        return _click_table(spark, tables_dir)
+    if name == "search_report_v2":
+        parts = (built_output(spark, tables_dir, part) for part in ("daily_search_metrics", "daily_top_lists"))
+        return builds.search_report_layered(*parts)
     sc, kw = _lists_input(spark, tables_dir)
-    metrics = builds.search_metrics(searches, sc)
-    lists = builds.top_n_metrics(sc, kw)
-    report = builds.search_report(metrics, sc, kw)
-    return {
-        "search_clicks": _click_table(spark, tables_dir),
-        "daily_search_metrics": metrics,
-        "daily_top_lists": lists,
-        "search_report": report,
-        "search_report_v2": builds.search_report_layered(metrics, lists),
-    }
+    if name == "daily_top_lists":
+        return builds.top_n_metrics(sc, kw)
+    metrics = builds.search_metrics(_searches(spark, tables_dir), sc)
+    return metrics if name == "daily_search_metrics" else builds.search_report(metrics, sc, kw)
+
+
+def built_outputs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The five checked tables, by their rule-set names. The checks run as one query,
+    so the tables' shared shuffles run once."""
+    return {name: built_output(spark, tables_dir, name) for name in CHECKED_OUTPUTS}
 
 
 def _rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -376,6 +382,56 @@ def run_quality_checks(
     return results
 
 
+@_job
+def check_one_table(
+    spark: SparkSession,
+    tables_dir: str,
+    table: str = "daily_search_metrics",
+    run_date: dt.date = dt.date(2025, 4, 12),
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Apply one table's rules to it, and the threshold test to the daily metrics,
+    without building any table that it does not need. The results are appended to the
+    check log in ``warehouse``."""
+    from sift.operators.daily import drift_rows
+    from sift.operators.quality import check_results
+
+    day = builds.previous_day(run_date)
+    rules = _rules(spark, tables_dir).where(F.col("target_table") == table)
+    shape = "rule_id bigint, rule_kind string, column_name string, status string, failures bigint"
+    results = spark.createDataFrame([], shape)
+    if table not in CHECKED_OUTPUTS and not rules.isEmpty():
+        raise ValueError(f"there are rules for {table}, but no such table")
+    if table == "daily_search_metrics" or not rules.isEmpty():
+        built = built_output(spark, tables_dir, table)
+        if table != "search_clicks":
+            # A row for each day: cheap to store, and then built once for all checks.
+            built = stage(built, table)
+        results = check_results({table: built}, rules, day).join(
+            rules.select("rule_id", "rule_kind", "column_name"), "rule_id"
+        ).select("rule_id", "rule_kind", "column_name", "status", "failures")
+        if table == "daily_search_metrics":
+            drift = drift_rows(built, as_written=False).agg(F.count("*").alias("failures"))
+            results = results.unionByName(
+                drift.selectExpr(
+                    "CAST(NULL AS BIGINT) AS rule_id", "'metric_threshold' AS rule_kind", "'percentage_difference' AS column_name",
+                    "IF(failures = 0, 'pass', 'fail') AS status", "failures",
+                )
+            )
+    results = stage(results, "checks")
+    name = F.coalesce(F.concat(F.lit("rule_"), F.col("rule_id").cast("string")), F.col("rule_kind"))
+    append_rows(
+        results.select(
+            F.lit(day).alias("date"), F.lit(table).alias("model"), name.alias("test_name"), "status",
+            F.lit(None).cast("string").alias("message"), F.lit(None).cast("double").alias("execution_time"),
+            F.lit(0).cast("bigint").alias("rows_affected"), F.col("failures").alias("number_of_failures"),
+        ),
+        f"{warehouse}/check_log" if warehouse else new_location(spark, "check_log"),
+        schemas.CHECK_LOG,
+    )
+    return results
+
+
 @_job
 def accepted_value_violations(
     spark: SparkSession, tables_dir: str, run_date: dt.date | None = None
@@ -571,6 +627,40 @@ def click_rank_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.click_rank_distribution(_clicked(spark, tables_dir))
 
 
+@_job
+def query_reformulations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewordings that got a click where the query before had none."""
+    from sift.plans import search_quality
+
+    return search_quality.query_reformulations(_searches(spark, tables_dir), _clicks(spark, tables_dir))
+
+
+@_job
+def keyword_best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each keyword, the ten documents that most searches with it led to."""
+    from sift.plans import search_quality
+
+    return search_quality.keyword_best_documents(
+        _searches(spark, tables_dir), _clicks(spark, tables_dir), _keywords(spark, tables_dir)
+    )
+
+
+@_job
+def split_test_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click share and first useful result of each split test's versions."""
+    from sift.plans import search_quality
+
+    return search_quality.split_test_results(_searches(spark, tables_dir), _clicks(spark, tables_dir))
+
+
+@_job
+def active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users active in the last 1, 7 and 30 days, new and returning ones, per day."""
+    from sift.plans import search_quality
+
+    return search_quality.active_users(_searches(spark, tables_dir))
+
+
 # --------------------------------------------------------------------------
 # Approximate measures
 
@@ -756,6 +846,50 @@ def upsert_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, target, schemas.DAILY_METRICS)
 
 
+@_job
+def merge_open_days(
+    spark: SparkSession, tables_dir: str, run_date: dt.date = dt.date(2025, 3, 6), warehouse: str | None = None
+) -> DataFrame:
+    """Merge fresh metrics into the stored table, where only days from the one before
+    the run date on may change. A new warehouse takes over the exported table first."""
+    from sift.sinks import VersionedTables
+
+    name = "stored_daily_metrics"
+    root = f"{warehouse or new_location(spark, 'warehouse')}/open_days"
+    table = VersionedTables(spark, root, {name: schemas.DAILY_METRICS})
+    if not table.exists():
+        stored = read_export(spark, tables_dir, name)
+        table.publish({name: (stored, [r["date"] for r in stored.select("date").distinct().collect()])})
+    fresh = builds.search_metrics(_searches(spark, tables_dir), _clicked(spark, tables_dir))
+    table.merge(name, stage(fresh, "metrics"), ["date"], open_from=builds.previous_day(run_date))
+    return table.read(name)
+
+
+# Nightly loads that a new store of best days gets after its first one.
+DEFAULT_BEST_DAYS_LOADS = 2
+
+
+@_job
+def best_days_store(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Bring the stored best days of all products, sources and browsers up to date:
+    the last day's click rows, or all days of a new store."""
+    from sift.plans import best_days
+    from sift.plans.visits import dates
+
+    store = best_days.best_days_store(spark, f"{warehouse or new_location(spark, 'warehouse')}/best_days")
+    sc = _stored(_clicked(spark, tables_dir), "search_clicks")
+    days = sorted(dates(sc), key=str)
+    dated = [d for d in days if d is not None]
+    if not store.exists():
+        nights = dated[-DEFAULT_BEST_DAYS_LOADS:]
+        best_days.load_days(store, sc, [d for d in days if d not in nights])
+    else:
+        nights = dated[-1:]
+    for day in nights:
+        best_days.load_days(store, sc, [day])
+    return store.read("best_days")
+
+
 @_job
 def expire_old_days(
     spark: SparkSession, tables_dir: str, run_date: dt.date | None = None, keep_days: int = 30
