@@ -4,7 +4,7 @@
         --run-date 2025-04-12 --warehouse hdfs:///warehouse/search
 
 The job's result rows are written as Parquet to ``--output`` when given;
-otherwise their count is printed.
+otherwise their count is printed. ``sift <job> --help`` lists a job's options.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ import argparse
 import datetime as dt
 import inspect
 import sys
+import typing
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -27,27 +29,33 @@ def job_names() -> list[str]:
     )
 
 
+def _read_as(kind) -> Callable[[str], object]:
+    """How an option of this type is read from text."""
+    kinds = [k for k in typing.get_args(kind) or (kind,) if k is not type(None)]
+    if kinds[0] is dt.datetime:
+        return lambda text: dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+    return dt.date.fromisoformat if kinds[0] is dt.date else kinds[0]
+
+
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     parser = argparse.ArgumentParser(prog="sift", description="Run one site-search job.")
-    parser.add_argument("job", choices=job_names())
-    parser.add_argument("tables_dir", help="folder holding the export tables as <name>.parquet")
-    parser.add_argument("--run-date", type=dt.date.fromisoformat)
-    parser.add_argument("--warehouse", help="warehouse folder for the daily loads")
-    parser.add_argument("--output", help="write the result rows here as Parquet")
-    args = parser.parse_args(argv)
-    spark = spark or SparkSession.builder.appName(f"sift-{args.job}").getOrCreate()
-    fn = getattr(jobs, args.job)
-    params = inspect.signature(inspect.unwrap(fn)).parameters
-    kwargs = {}
-    if args.run_date and "run_date" in params:
-        kwargs["run_date"] = args.run_date
-    if args.warehouse and "warehouse" in params:
-        kwargs["warehouse"] = args.warehouse
-    result = fn(spark, args.tables_dir, **kwargs)
-    if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+    chosen = parser.add_subparsers(dest="job", required=True)
+    for name in job_names():
+        fn = inspect.unwrap(getattr(jobs, name))
+        job = chosen.add_parser(name, description=fn.__doc__)
+        job.add_argument("tables_dir", help="folder holding the export tables as <name>.parquet")
+        job.add_argument("--output", help="write the result rows here as Parquet")
+        for option, kind in typing.get_type_hints(fn).items():
+            if option not in ("spark", "tables_dir", "return"):
+                job.add_argument(f"--{option.replace('_', '-')}", type=_read_as(kind), default=argparse.SUPPRESS)
+    args = vars(parser.parse_args(argv))
+    name, tables_dir, output = args.pop("job"), args.pop("tables_dir"), args.pop("output")
+    spark = spark or SparkSession.builder.appName(f"sift-{name}").getOrCreate()
+    result = getattr(jobs, name)(spark, tables_dir, **args)
+    if output:
+        result.write.mode("overwrite").parquet(output)
     else:
-        print(f"{args.job}: {result.count()} rows")
+        print(f"{name}: {result.count()} rows")
     return 0
 
 

@@ -93,6 +93,12 @@ def default_run_date(searches: DataFrame) -> dt.date:
     return last + dt.timedelta(days=1)
 
 
+def _place(spark: SparkSession, warehouse: str | None, name: str) -> str:
+    """Where a job keeps a table: in the warehouse it is given, so that the next run goes
+    on with it, else in a new folder."""
+    return f"{warehouse.rstrip('/')}/{name}" if warehouse else new_location(spark, name)
+
+
 def _stored(df: DataFrame, name: str) -> DataFrame:
     """Store a daily table partitioned by date and return it read back."""
     return stage(df, name, partition_by="date")
@@ -119,35 +125,35 @@ def search_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stored(_click_table(spark, tables_dir), "search_clicks")
 
 
-def _replace_one_day(df: DataFrame, name: str, day: dt.date, schema) -> DataFrame:
+def _replace_one_day(df: DataFrame, name: str, day: dt.date, schema, warehouse: str | None) -> DataFrame:
     spark = df.sparkSession
-    path = new_location(spark, name)
+    path = _place(spark, warehouse, name)
     replace_days(df, path, [day], schema)
     return read_table(spark, path, schema).where(F.col("date") == F.lit(day))
 
 
 @_job
 def search_clicks_for_day(
-    spark: SparkSession, tables_dir: str, run_date: dt.date | None = None
+    spark: SparkSession, tables_dir: str, run_date: dt.date | None = None, warehouse: str | None = None
 ) -> DataFrame:
     """Nightly click rows for the day before the run date (ranks restart at
     midnight), replacing only that day's partition."""
     searches = _searches(spark, tables_dir)
     day = builds.previous_day(run_date or default_run_date(searches))
     rows = builds.search_clicks_for_day(searches, _clicks(spark, tables_dir), day)
-    return _replace_one_day(rows, "search_clicks", day, schemas.SEARCH_CLICKS)
+    return _replace_one_day(rows, "search_clicks", day, schemas.SEARCH_CLICKS, warehouse)
 
 
 @_job
 def search_clicks_for_day_intended(
-    spark: SparkSession, tables_dir: str, run_date: dt.date | None = None
+    spark: SparkSession, tables_dir: str, run_date: dt.date | None = None, warehouse: str | None = None
 ) -> DataFrame:
     """Click rows for the day before the run date, equal to that day of a
     full build, replacing only that day's partition."""
     searches = _searches(spark, tables_dir)
     day = builds.previous_day(run_date or default_run_date(searches))
     rows = builds.search_clicks_for_days_intended(searches, _clicks(spark, tables_dir), [day])
-    return _replace_one_day(rows, "search_clicks", day, schemas.SEARCH_CLICKS)
+    return _replace_one_day(rows, "search_clicks_intended", day, schemas.SEARCH_CLICKS, warehouse)
 
 
 @_job
@@ -183,14 +189,14 @@ def search_metrics_intended(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @_job
 def search_metrics_for_day(
-    spark: SparkSession, tables_dir: str, run_date: dt.date | None = None
+    spark: SparkSession, tables_dir: str, run_date: dt.date | None = None, warehouse: str | None = None
 ) -> DataFrame:
     searches = _searches(spark, tables_dir)
     day = builds.previous_day(run_date or default_run_date(searches))
     todays = searches.where(builds.on_day(F.col("datetime"), day))
     sc = builds.clicked_searches(todays, _clicks(spark, tables_dir))
     rows = builds.search_metrics_for_day(searches, sc, day)
-    return _replace_one_day(rows, "search_metrics", day, schemas.DAILY_METRICS)
+    return _replace_one_day(rows, "search_metrics", day, schemas.DAILY_METRICS, warehouse)
 
 
 # --------------------------------------------------------------------------
@@ -242,13 +248,13 @@ def top_n_metrics_intended(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @_job
 def top_n_metrics_for_day(
-    spark: SparkSession, tables_dir: str, run_date: dt.date | None = None
+    spark: SparkSession, tables_dir: str, run_date: dt.date | None = None, warehouse: str | None = None
 ) -> DataFrame:
     searches = _searches(spark, tables_dir)
     day = builds.previous_day(run_date or default_run_date(searches))
     sc, kw = _lists_input(spark, tables_dir)
     rows = builds.rows_of_day(builds.top_n_metrics(sc, kw), day)
-    return _replace_one_day(rows, "top_n_metrics", day, schemas.TOP_LISTS)
+    return _replace_one_day(rows, "top_n_metrics", day, schemas.TOP_LISTS, warehouse)
 
 
 @_job
@@ -303,7 +309,7 @@ def search_report_layered(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @_job
 def search_report_layered_for_day(
-    spark: SparkSession, tables_dir: str, run_date: dt.date | None = None
+    spark: SparkSession, tables_dir: str, run_date: dt.date | None = None, warehouse: str | None = None
 ) -> DataFrame:
     searches = _searches(spark, tables_dir)
     day = builds.previous_day(run_date or default_run_date(searches))
@@ -314,7 +320,7 @@ def search_report_layered_for_day(
     sc, kw = _lists_input(spark, tables_dir)
     lists = builds.rows_of_day(builds.top_n_metrics(sc, kw), day)
     report = builds.search_report_layered(metrics, lists)
-    return _replace_one_day(report, "search_report_layered", day, _layered_schema())
+    return _replace_one_day(report, "search_report_layered", day, _layered_schema(), warehouse)
 
 
 def _layered_schema():
@@ -359,7 +365,7 @@ def _rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @_job
 def run_quality_checks(
-    spark: SparkSession, tables_dir: str, run_date: dt.date | None = None
+    spark: SparkSession, tables_dir: str, run_date: dt.date | None = None, warehouse: str | None = None
 ) -> DataFrame:
     """Apply the stored rule set to the built tables; append the results to
     a check log and return pass or fail with a failure count per rule."""
@@ -378,7 +384,7 @@ def run_quality_checks(
         F.lit(0).cast("bigint").alias("rows_affected"),
         F.col("failures").alias("number_of_failures"),
     )
-    append_rows(rows, new_location(spark, "check_log"), schemas.CHECK_LOG)
+    append_rows(rows, _place(spark, warehouse, "check_log"), schemas.CHECK_LOG)
     return results
 
 
@@ -426,7 +432,7 @@ def check_one_table(
             F.lit(None).cast("string").alias("message"), F.lit(None).cast("double").alias("execution_time"),
             F.lit(0).cast("bigint").alias("rows_affected"), F.col("failures").alias("number_of_failures"),
         ),
-        f"{warehouse}/check_log" if warehouse else new_location(spark, "check_log"),
+        _place(spark, warehouse, "check_log"),
         schemas.CHECK_LOG,
     )
     return results
@@ -475,27 +481,27 @@ def _invocations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 @_job
-def run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_log(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Append the model-run results to a typed run-log table; return it."""
     from sift.operators import runlog
 
-    path = new_location(spark, "run_log")
+    path = _place(spark, warehouse, "run_log")
     append_rows(runlog.run_log(_invocations(spark, tables_dir)), path, schemas.RUN_LOG)
     return read_table(spark, path, schemas.RUN_LOG)
 
 
 @_job
-def check_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def check_log(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Append the test-run results to a typed check-log table; return it."""
     from sift.operators import runlog
 
-    path = new_location(spark, "check_log")
+    path = _place(spark, warehouse, "check_log")
     append_rows(runlog.check_log(_invocations(spark, tables_dir)), path, schemas.CHECK_LOG)
     return read_table(spark, path, schemas.CHECK_LOG)
 
 
 @_job
-def split_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def split_logs(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Route mixed results to both logs in one pass and return them tagged."""
     from sift.operators import runlog
 
@@ -504,18 +510,18 @@ def split_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     tests = rows.where(F.col("log") == "test").select(
         *[F.col("name").alias("test_name") if c == "test_name" else c for c in runlog.CHECK_COLUMNS]
     )
-    append_rows(runs, new_location(spark, "run_log"), schemas.RUN_LOG)
-    append_rows(tests, new_location(spark, "check_log"), schemas.CHECK_LOG)
+    append_rows(runs, _place(spark, warehouse, "run_log"), schemas.RUN_LOG)
+    append_rows(tests, _place(spark, warehouse, "check_log"), schemas.CHECK_LOG)
     return rows
 
 
 @_job
-def merge_check_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merge_check_log(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Upsert the latest result per (date, model, test) into a check log."""
     from sift.operators import runlog
     from sift.sinks import merge_days_by_key
 
-    path = new_location(spark, "check_log")
+    path = _place(spark, warehouse, "check_log")
     latest = runlog.latest_checks(_invocations(spark, tables_dir))
     merge_days_by_key(latest, path, ["date", "model", "test_name"], schemas.CHECK_LOG)
     return read_table(spark, path, schemas.CHECK_LOG)
@@ -722,32 +728,44 @@ def visitor_stitching(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 @_job
-def load_search_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_search_events(
+    spark: SparkSession, tables_dir: str, run_date: dt.date | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Store the typed export by day. With a run date, only the day before it."""
     from sift.sources import loaders
 
     raw = spark.read.parquet(f"{tables_dir.rstrip('/')}/search_events.parquet")
     return loaders.load_search_events(
-        raw, new_location(spark, "search_events"), new_location(spark, "search_events_quarantine")
+        raw,
+        _place(spark, warehouse, "search_events"),
+        _place(spark, warehouse, "search_events_quarantine"),
+        [builds.previous_day(run_date)] if run_date else None,
     )
 
 
 @_job
-def load_click_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_click_events(
+    spark: SparkSession, tables_dir: str, run_date: dt.date | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Store the typed export by day. With a run date, only the day before it."""
     from sift.sources import loaders
 
     raw = spark.read.parquet(f"{tables_dir.rstrip('/')}/click_events.parquet")
     return loaders.load_click_events(
-        raw, new_location(spark, "click_events"), new_location(spark, "click_events_quarantine")
+        raw,
+        _place(spark, warehouse, "click_events"),
+        _place(spark, warehouse, "click_events_quarantine"),
+        [builds.previous_day(run_date)] if run_date else None,
     )
 
 
 @_job
-def load_search_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_search_keywords(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     from sift.sources import loaders
 
     raw = spark.read.parquet(f"{tables_dir.rstrip('/')}/search_keywords.parquet")
     return loaders.load_search_keywords(
-        raw, new_location(spark, "search_keywords"), new_location(spark, "search_keywords_quarantine")
+        raw, _place(spark, warehouse, "search_keywords"), _place(spark, warehouse, "search_keywords_quarantine")
     )
 
 
@@ -826,21 +844,22 @@ def backfill_days(
     return builds.newest_first(backfill(wh, src, first, last, _rules(spark, tables_dir)))
 
 
-def _stored_metrics_copy(spark: SparkSession, tables_dir: str) -> str:
-    """A date-partitioned copy of the stored metrics export to work on."""
-    path = new_location(spark, "stored_daily_metrics")
-    from sift.sinks import overwrite_table
+def _stored_metrics(spark: SparkSession, tables_dir: str, warehouse: str | None) -> str:
+    """The stored metrics table, by date. A new warehouse takes over the exported one."""
+    from sift.sinks import overwrite_table, table_exists
 
-    overwrite_table(read_export(spark, tables_dir, "stored_daily_metrics"), path, "date")
+    path = _place(spark, warehouse, "stored_daily_metrics")
+    if not table_exists(spark, path):
+        overwrite_table(read_export(spark, tables_dir, "stored_daily_metrics"), path, "date")
     return path
 
 
 @_job
-def upsert_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_daily_metrics(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Merge a fresh full build of the metrics into the stored table by date."""
     from sift.plans.incremental import upsert_daily_metrics as upsert
 
-    target = _stored_metrics_copy(spark, tables_dir)
+    target = _stored_metrics(spark, tables_dir, warehouse)
     sc = _clicked(spark, tables_dir)
     upsert(target, builds.search_metrics(_searches(spark, tables_dir), sc))
     return read_table(spark, target, schemas.DAILY_METRICS)
@@ -855,7 +874,7 @@ def merge_open_days(
     from sift.sinks import VersionedTables
 
     name = "stored_daily_metrics"
-    root = f"{warehouse or new_location(spark, 'warehouse')}/open_days"
+    root = _place(spark, warehouse, "open_days")
     table = VersionedTables(spark, root, {name: schemas.DAILY_METRICS})
     if not table.exists():
         stored = read_export(spark, tables_dir, name)
@@ -876,7 +895,7 @@ def best_days_store(spark: SparkSession, tables_dir: str, warehouse: str | None
     from sift.plans import best_days
     from sift.plans.visits import dates
 
-    store = best_days.best_days_store(spark, f"{warehouse or new_location(spark, 'warehouse')}/best_days")
+    store = best_days.best_days_store(spark, _place(spark, warehouse, "best_days"))
     sc = _stored(_clicked(spark, tables_dir), "search_clicks")
     days = sorted(dates(sc), key=str)
     dated = [d for d in days if d is not None]
@@ -892,13 +911,17 @@ def best_days_store(spark: SparkSession, tables_dir: str, warehouse: str | None
 
 @_job
 def expire_old_days(
-    spark: SparkSession, tables_dir: str, run_date: dt.date | None = None, keep_days: int = 30
+    spark: SparkSession,
+    tables_dir: str,
+    run_date: dt.date | None = None,
+    keep_days: int = 30,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Drop stored metric days older than keep_days before the run date
     (by default the day after the table's last stored day)."""
     from sift.sinks import expire_days, stored_days
 
-    target = _stored_metrics_copy(spark, tables_dir)
+    target = _stored_metrics(spark, tables_dir, warehouse)
     if run_date is None:
         days = stored_days(spark, target)
         if not days:
@@ -933,7 +956,7 @@ def visit_summary_store(
     from sift.plans import visits
 
     searches, arrivals = _searches(spark, tables_dir), _export(spark, tables_dir, "search_arrivals")
-    store = visits.visit_store(spark, f"{warehouse or new_location(spark, 'warehouse')}/visit_summary")
+    store = visits.visit_store(spark, _place(spark, warehouse, "visit_summary"))
     until = until or visits.last_arrival(searches, arrivals)
     nights = 0 if store.exists() else DEFAULT_SUMMARY_LOADS
     for night in range(nights, -1, -1):
@@ -945,48 +968,48 @@ def visit_summary_store(
 # Streaming
 
 
-def _stream_folder_run(spark: SparkSession, tables_dir: str, name: str, start) -> DataFrame:
+def _stream_folder_run(spark: SparkSession, warehouse: str | None, name: str, start) -> str:
     from sift.streaming import jobs as streaming
 
-    out = new_location(spark, name)
-    query = start(streaming, out, new_location(spark, name + "-landing"), new_location(spark, name + "-checkpoint"))
+    out = _place(spark, warehouse, name)
+    query = start(streaming, out, f"{out}-landing", f"{out}-checkpoint")
     query.awaitTermination()
     return out
 
 
 @_job
-def stream_search_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_search_clicks(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Run the streaming click table over the export files until caught up."""
     from sift.streaming import jobs as streaming
 
     s = streaming.file_stream(spark, tables_dir, "search_events", schemas.SEARCH_EVENTS)
     c = streaming.file_stream(spark, tables_dir, "click_events", schemas.CLICK_EVENTS)
     out = _stream_folder_run(
-        spark, tables_dir, "stream_search_clicks", lambda m, o, l, k: m.stream_search_clicks(s, c, o, l, k)
+        spark, warehouse, "stream_search_clicks", lambda m, o, l, k: m.stream_search_clicks(s, c, o, l, k)
     )
     return read_table(spark, out, schemas.SEARCH_CLICKS)
 
 
 @_job
-def stream_daily_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_daily_engagement(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     from sift.streaming import jobs as streaming
 
     s = streaming.file_stream(spark, tables_dir, "search_events", schemas.SEARCH_EVENTS)
     c = streaming.file_stream(spark, tables_dir, "click_events", schemas.CLICK_EVENTS)
     out = _stream_folder_run(
-        spark, tables_dir, "stream_daily_engagement", lambda m, o, l, k: m.stream_daily_engagement(s, c, o, l, k)
+        spark, warehouse, "stream_daily_engagement", lambda m, o, l, k: m.stream_daily_engagement(s, c, o, l, k)
     )
     return read_table(spark, out, streaming.ENGAGEMENT)
 
 
 @_job
-def stream_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_keyword_counts(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     from sift.streaming import jobs as streaming
 
     s = streaming.file_stream(spark, tables_dir, "search_events", schemas.SEARCH_EVENTS)
     k = streaming.file_stream(spark, tables_dir, "search_keywords", schemas.SEARCH_KEYWORDS)
     out = _stream_folder_run(
-        spark, tables_dir, "stream_keyword_counts", lambda m, o, l, c: m.stream_keyword_counts(s, k, o, l, c)
+        spark, warehouse, "stream_keyword_counts", lambda m, o, l, c: m.stream_keyword_counts(s, k, o, l, c)
     )
     return read_table(spark, out, streaming.KEYWORD_COUNTS)
 
@@ -997,19 +1020,19 @@ def stream_visit_sequence(spark: SparkSession, tables_dir: str, warehouse: str |
     same ``warehouse`` the stream resumes where it stopped."""
     from sift.streaming import jobs as streaming, visit_sequence
 
-    root = f"{warehouse or new_location(spark, 'warehouse')}/visit_sequence"
+    root = _place(spark, warehouse, "visit_sequence")
     searches = streaming.file_stream(spark, tables_dir, "search_events", schemas.SEARCH_EVENTS)
     visit_sequence.stream_visit_sequence(searches, root, f"{root}_checkpoint").awaitTermination()
     return visit_sequence.sequence_store(spark, root).read("sequence").drop("date")
 
 
 @_job
-def stream_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_run_log(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     from sift.streaming import jobs as streaming
 
     inv = streaming.file_stream(spark, tables_dir, "invocation_results", schemas.INVOCATION_RESULTS)
-    sink = new_location(spark, "stream_run_log")
-    query = streaming.stream_run_log(inv, sink, new_location(spark, "stream_run_log-checkpoint"))
+    sink = _place(spark, warehouse, "stream_run_log")
+    query = streaming.stream_run_log(inv, sink, f"{sink}-checkpoint")
     query.awaitTermination()
     return read_table(spark, sink, schemas.RUN_LOG)
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from sift import schemas
 from sift.functions.columns import utc_date
-from sift.sinks.tables import overwrite_table, read_table, replace_days
+from sift.sinks.tables import in_days, overwrite_table, read_table, replace_days
 from sift.sources.tables import check_schema
 
 
@@ -54,12 +54,14 @@ def _load_by_day(
     kept, bad = split_valid(typed, [key, "datetime"])
     dated = _with_date(kept)
     out_schema = _dated_schema(schema)
+    bad = _with_date(bad)
     if days is None:
         overwrite_table(dated, table_path, "date")
+        overwrite_table(bad, quarantine_path, "date")
     else:
-        in_days = F.col("date").isin([F.lit(d) for d in days])
-        replace_days(dated.where(in_days), table_path, days, out_schema)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+        replace_days(dated.where(in_days(days)), table_path, days, out_schema)
+        quarantine = T.StructType([*schema.fields, T.StructField("reason", T.StringType()), out_schema["date"]])
+        replace_days(bad.where(in_days(days)), quarantine_path, days, quarantine)
     return read_table(spark, table_path, out_schema)
 
 
