@@ -58,15 +58,18 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
 
 def render(turns: DataFrame) -> DataFrame:
-    """Chat-template text of conversations: conv_id, part, n_turns, text.
+    """Chat-template text of conversations: conv_id, n_turns, text.
 
     A turn becomes ``<|role|>``, its text and ``<|end|>`` on lines of their own;
     a null role reads ``unknown`` and a null text is empty. ``<|`` inside a turn
-    is written ``< |``, so no text can end its turn. A conversation of more than
-    ``TURNS_PER_BLOCK`` turns continues in further parts.
+    is written ``< |``, so no text can end its turn. The
+    turns of a very long conversation are put together in parts, and these then.
     """
     plain = lambda c, other: F.replace(F.coalesce(F.col(c), F.lit(other)), F.lit("<|"), F.lit("< |"))
     line = F.concat(F.lit("<|"), plain("role", "unknown"), F.lit("|>\n"), plain("text", ""), F.lit("\n<|end|>\n"))
     part = F.floor((F.col("position") - 1) / TURNS_PER_BLOCK).alias("part")
     said = F.array_sort(F.collect_list(F.struct("position", line.alias("line"))))
-    return turns.groupBy("conv_id", part).agg(F.count("*").alias("n_turns"), F.array_join(said["line"], "").alias("text"))
+    parts = turns.groupBy("conv_id", part).agg(F.count("*").alias("n"), F.array_join(said["line"], "").alias("said"))
+    return parts.groupBy("conv_id").agg(
+        F.sum("n").alias("n_turns"), F.array_join(F.array_sort(F.collect_list(F.struct("part", "said")))["said"], "").alias("text")
+    )

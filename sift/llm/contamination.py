@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sift.llm.texts import BASE, PUNCTUATION, text_blocks
+from sift.llm.texts import BASE, PUNCTUATION, text_blocks, through_python
 
 Q = 10
 FILTER_BITS = 20
@@ -27,6 +27,10 @@ FILTER_BITS = 20
 INDEX_BYTES = 8_000_000
 #: Starts in an item that are aligned at once.
 STARTS = 4096
+#: Pairs of equal q-grams that are looked at together, as far as passages allow.
+PAIRS = 2_000_000
+#: Repetitions of so many bytes at most are shortened, in texts that are full of them.
+PERIOD = 8
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[PUNCTUATION] = 32
@@ -43,6 +47,26 @@ def normalise(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return folded[places], np.searchsorted(places, offsets), places
 
 
+def _shortened(text: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
+    """Places that are left when long repetitions of a few bytes, such as rows of
+    zeros, are cut to about twice ``length``. Any stretch of up to ``length`` bytes is
+    still found where it first occurs: before the cut, or after it with what follows."""
+    left = np.arange(len(text))
+    row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    for period in range(1, PERIOD + 1):
+        bytes_, rows = text[left], row[left]
+        again = np.zeros(len(left) + 1, np.int8)
+        again[period:-1] = (bytes_[period:] == bytes_[:-period]) & (rows[period:] == rows[:-period])
+        edges = np.diff(again, prepend=np.int8(0))
+        starts, stops = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+        gone = (stops - starts - 2 * length) // period * period
+        keep = np.ones(len(left), bool)
+        for a, n in zip(starts[gone > 0].tolist(), gone[gone > 0].tolist()):
+            keep[a + length : a + length + n] = False
+        left = left[keep]
+    return left
+
+
 def _grams(text: np.ndarray) -> np.ndarray:
     """The q bytes from each position on as one integer."""
     n = max(0, len(text) - Q + 1)
@@ -76,11 +100,12 @@ class Items:
         for item, text in items:
             data = np.frombuffer((text or "").encode(), np.uint8)
             plain = normalise(data, np.array([0, len(data)]))[0].tobytes().strip()
-            if len(plain) >= 3 * Q:
+            if len(plain) >= Q:
+                whole = np.frombuffer(plain, np.uint8)
                 ids.append(item)
-                texts.append(np.frombuffer(plain, np.uint8))
+                texts.append(whole[_shortened(whole, np.array([0, len(whole)]), 2 * window)])
         sizes = np.minimum(np.array([len(t) for t in texts], np.int64), window)
-        edits = np.minimum(sizes * edit_percent // 100, (sizes - 2 * Q) // Q)
+        edits = np.maximum(np.minimum(sizes * edit_percent // 100, (sizes - 2 * Q) // Q), 0)
         grams = [_grams(t) for t in texts] or [np.zeros(0, np.uint64)]
         owners = np.repeat(np.arange(len(texts)), [len(g) for g in grams][: len(texts)])
         places = np.concatenate([np.arange(len(g)) for g in grams])
@@ -91,6 +116,26 @@ class Items:
         least = sizes + 1 - Q - Q * edits
         return Items(ids, texts, sizes, edits, least, grams[order], owners[order], places[order], known)
 
+    def longest(self) -> int:
+        """Bytes of the longest stretch of text that a passage can match."""
+        return int((self.sizes + self.edits).max(initial=Q))
+
+    def occurrences(self, grams: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.grams, grams, "right") - np.searchsorted(self.grams, grams, "left")
+
+    def chunks(self, at: np.ndarray, grams: np.ndarray) -> Iterator[slice]:
+        """Runs of q-grams with a bounded number of equal ones in the items. ``at`` are
+        their places in the texts. Each matching stretch lies within one of the runs."""
+        total = np.cumsum(self.occurrences(grams))
+        first, span = 0, self.longest()
+        while first < len(at):
+            full = np.searchsorted(total, (total[first - 1] if first else 0) + PAIRS, "right")
+            stop = max(int(full), int(np.searchsorted(at, at[first] + 2 * span, "right")))
+            yield slice(first, stop)
+            if stop >= len(at):
+                return
+            first = int(np.searchsorted(at, at[stop] - span, "left"))
+
     def candidates(self, rows: np.ndarray, places: np.ndarray, grams: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """(row, item, first diagonal of a band, first and last start in the item)
         of passages that share enough q-grams, given the rows and places in them
@@ -177,7 +222,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     columns are ignored. A passage is any ``window`` compared bytes of an item, or
     the whole item if it is shorter, within ``edit_percent`` edits (somewhat
     fewer for items so short that the lemma's bound would vanish). Items of less
-    than 30 compared bytes are too common to count. Null texts hold nothing.
+    than 30 compared bytes must occur unchanged, and not inside longer words; those of
+    less than 10 are too common to count. Null texts hold nothing.
     """
     items = benchmark.select("item_id", "text").where("item_id is not null and text is not null").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -187,37 +233,60 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
         index = Items.of(sorted((r["item_id"], r["text"]) for r in part), window, edit_percent)
-        hits = documents.mapInArrow(_search(index), "doc_id long, item_id long, edits int, start long, stop long")
+        hits = through_python(documents, _search(index), "doc_id long, item_id long, edits int, start long, stop long")
         found = hits if found is None else found.union(hits)
     best = F.min(F.struct("edits", "start", "stop"))
     return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
 
+def _likely(index: Items, text: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(rows, places in the block, values) of the q-grams that may occur in an item."""
+    grams = _grams(text)
+    likely = np.flatnonzero(index.known[_slots(grams)])
+    rows = np.searchsorted(bounds, likely, "right") - 1
+    inside = likely + Q <= bounds[rows + 1]
+    return rows[inside], likely[inside], grams[likely[inside]]
+
+
+def _inside_word(text: np.ndarray, start: int, stop: int) -> bool:
+    """Whether ASCII letters or digits go on beyond either end of a stretch."""
+    plain = lambda k: 0 <= k < len(text) and text[k] < 128 and text[k] != 32
+    return (plain(start - 1) and plain(start)) or (plain(stop - 1) and plain(stop))
+
+
 def _search(index: Items):
     def run(batches):
         for batch in batches:
             for start, _, data, offsets in text_blocks(batch["text"]):
                 text, bounds, places = normalise(data, offsets)
-                grams = _grams(text)
-                likely = np.flatnonzero(index.known[_slots(grams)])
-                rows = np.searchsorted(bounds, likely, "right") - 1
-                inside = likely + Q <= bounds[rows + 1]
-                likely, rows = likely[inside], rows[inside]
-                found = []
-                for row, item, diagonal, first, last in index.candidates(rows, likely - bounds[rows], grams[likely]):
+                rows, likely, grams = _likely(index, text, bounds)
+                if index.occurrences(grams).sum() > PAIRS:
+                    left = _shortened(text, bounds, index.longest())
+                    text, bounds, places = text[left], np.searchsorted(left, bounds), places[left]
+                    rows, likely, grams = _likely(index, text, bounds)
+                found, exact = [], {}
+                near = (c for part in index.chunks(likely, grams) for c in index.candidates(rows[part], (likely - bounds[rows])[part], grams[part]))
+                for row, item, diagonal, first, last in near:
                     edits, size = int(index.edits[item]), int(index.sizes[item])
                     begin, end = int(bounds[row]), int(bounds[row + 1])
                     for head in range(first, last + 1, STARTS):
                         part = index.texts[item][head : min(last + 1, head + STARTS) + size - 1]
                         low = begin + head + diagonal
+                        # An unchanged passage was found, and none of these begins before it.
+                        if exact.get((row, item), low) < low:
+                            continue
                         high = low + len(part) + 2 * edits + 1
                         # Zeros, which no compared text holds, stand for what lies outside the row.
                         around = np.zeros(high - low, np.uint8)
                         inner = slice(max(low, begin), min(high, end))
                         around[inner.start - low : inner.stop - low] = text[inner]
-                        if near := _nearest(part, around, size, edits):
-                            start_at, stop_at = max(low + near[1], begin), min(low + near[2], end)
-                            found.append((start + row, index.ids[item], near[0], places[start_at] - offsets[row], places[stop_at - 1] + 1 - offsets[row]))
+                        if match := _nearest(part, around, size, edits):
+                            start_at, stop_at = max(low + match[1], begin), min(low + match[2], end)
+                            if size < 3 * Q and _inside_word(text[begin:end], start_at - begin, stop_at - begin):
+                                continue
+                            if match[0] == 0:
+                                exact[row, item] = min(start_at, exact.get((row, item), start_at))
+                            found.append((start + row, index.ids[item], match[0], places[start_at] - offsets[row], places[stop_at - 1] + 1 - offsets[row]))
                 if found:
                     which, *rest = zip(*found)
                     kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64())

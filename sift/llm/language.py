@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sift.llm.texts import SPACE, text_blocks
+from sift.llm.texts import SPACE, text_blocks, through_python
 
 BUCKET_BITS = 15
 UNDETERMINED = "und"
@@ -73,7 +73,7 @@ def train(documents: DataFrame, per_language: int = 500, dimensions: int = 16, e
     languages = sorted(sizes)
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, per_language / sizes[k]))])
     drawn = usable.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
-    rows = drawn.mapInArrow(_count_subwords, "lang string, buckets binary, counts binary").collect()
+    rows = through_python(drawn, _count_subwords, "lang string, buckets binary, counts binary").collect()
 
     rng = np.random.default_rng(seed)
     texts = []
@@ -144,7 +144,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.select(*kept).schema)
     if model.languages:
-        scored = documents.select(*kept).mapInArrow(run, f"{fields}, lang_pred string, score double")
+        scored = through_python(documents.select(*kept), run, f"{fields}, lang_pred string, score double")
     else:
         scored = documents.select(*kept, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     known = has_letter("text") & (F.col("lang_pred") != UNDETERMINED)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sift.llm.texts import stored, text_blocks
+from sift.llm.texts import stored, text_blocks, through_python
 from sift.llm.words import word_tokens
 
 SHARD_TOKENS = 2_000_000
@@ -209,7 +209,7 @@ def pack(documents: DataFrame, tokenizer_path: str, window: int = 4096, end_id:
     file at ``tokenizer_path`` must be readable on every executor.
     """
     tokens = stored(
-        documents.select("doc_id", "text").mapInArrow(_tokenise(tokenizer_path, end_id), "doc_id long, ids binary"), "tokens"
+        through_python(documents.select("doc_id", "text"), _tokenise(tokenizer_path, end_id), "doc_id long, ids binary"), "tokens"
     )
     total, size = tokens.agg(F.count("*"), F.sum(F.octet_length("ids"))).first()
     # One row for each id of the vocabulary at most.

@@ -16,7 +16,7 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sift.llm.texts import text_blocks
+from sift.llm.texts import text_blocks, through_python
 
 #: Kinds whose spans follow the plain patterns below, in the order of equal starts.
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -153,4 +153,4 @@ def find_personal_data(documents: DataFrame, masked: bool = False) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*columns.values(), pa.array(rows, kind)], [*kept, "spans"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.select(*kept).schema)
-    return documents.select(*kept).mapInArrow(run, f"{fields}, spans {_SPANS}")
+    return through_python(documents.select(*kept), run, f"{fields}, spans {_SPANS}")

@@ -22,12 +22,14 @@ ROWS_PER_BUCKET = 5_000
 
 def stratified_shards(rows: DataFrame, shards: int = 8, seed: int = 17) -> DataFrame:
     """``rows`` (doc_id, source and any others) with shard (from 0) and slot
-    (position in the shard, from 0, without gaps).
+    (position in the shard, from 0, without gaps). Input columns of these two names
+    are replaced.
 
     Shards differ by at most one row, and the same rows, seed and number of
     shards always give the same result. A null source is a source of its own.
     """
-    rows = stored(rows, "shard-rows")
+    kept = F.struct(*(F.col(f"`{c}`") for c in rows.columns if c not in ("shard", "slot")))
+    rows = stored(rows.select("doc_id", "source", kept.alias("row")), "shard-rows")
     total = rows.count()
     buckets = total // ROWS_PER_BUCKET + 1
     drawn = F.xxhash64(F.lit(seed), F.col("doc_id"))
@@ -55,8 +57,7 @@ def stratified_shards(rows: DataFrame, shards: int = 8, seed: int = 17) -> DataF
     placed = ranked.join(parts, "_part").withColumn("_place", place)
     shard = F.floor(F.col("_place") * shards / F.lit(max(total, 1)))
     first = F.ceil(shard * F.lit(total) / shards)
-    kept = [c for c in rows.columns if not c.startswith("_")]
-    return placed.select(*kept, shard.cast("int").alias("shard"), (F.col("_place") - first).cast("long").alias("slot"))
+    return placed.select("row.*", shard.cast("int").alias("shard"), (F.col("_place") - first).cast("long").alias("slot"))
 
 
 def _before(column: str, window: Window) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from sift.llm.components import components
 from sift.llm.ties import BUCKET_BYTES, SENT, Hashes, batch_of, find_ties, with_ties
-from sift.llm.texts import mix, shingle_sets, stored, text_blocks
+from sift.llm.texts import mix, shingle_sets, stored, text_blocks, through_python
 
 #: Ratio of the largest to the smallest set of a size band.
 BAND_GROWTH = 1.25
@@ -188,8 +188,10 @@ def _linked(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, percent: i
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
     sets = stored(
-        documents.select("doc_id", "text").join(wanted, "doc_id").select("node", "text")
-        .mapInArrow(_shingles(width), "node long, shingles array<long>"),
+        through_python(
+            documents.select("doc_id", "text").join(wanted, "doc_id").select("node", "text"),
+            _shingles(width), "node long, shingles array<long>",
+        ),
         "shingle-sets",
     )
     both = near.join(of(sets, "a"), "a").join(of(sets, "b"), "b")
@@ -237,7 +239,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, width: int =
     one without words, has none and is its own group.
     """
     chunks = stored(
-        documents.select("doc_id", "text").mapInArrow(
+        through_python(
+            documents.select("doc_id", "text"),
             _describe(percent, width),
             "chunk long, doc_ids array<long>, sizes array<long>, nodes array<long>, briefs array<array<long>>, sketches array<array<long>>, "
             "counts array<long>, signatures binary",

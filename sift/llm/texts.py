@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sift.sinks.workspace import new_location
 
 BLOCK_BYTES = 1 << 20
+#: Documents in a batch that goes to Python.
+TEXT_ROWS = 512
 #: Base of the polynomial hashes; odd, so it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(BASE, -1, 1 << 64)
@@ -56,6 +58,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def through_python(rows: DataFrame, run, schema: str) -> DataFrame:
+    """``mapInArrow`` for rows that carry whole texts. Far fewer of them than usual go
+    to Python at once (in this session from here on): buffers on both sides are as
+    large as a batch, and executors keep them."""
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXT_ROWS)
+    return rows.mapInArrow(run, schema)
+
+
 def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, last row + 1, UTF-8 bytes, offsets of the rows in them)."""
     flat = column.fill_null("").cast(pa.large_string())

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sift.llm.texts import stored, text_blocks
+from sift.llm.texts import stored, text_blocks, through_python
 from sift.llm.words import word_tokens
 from sift.sinks.tables import append_rows, ensure_table, read_table
 
@@ -83,6 +83,6 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, cache_path: str) ->
     wanted = texts.join(
         missing, (texts["digest"] == missing["_digest"]) & texts["doc_id"].eqNullSafe(missing["_doc_id"]), "left_semi"
     )
-    new = wanted.select("digest", "text").mapInArrow(_count(tokenizer_path), "digest binary, n_tokens long")
+    new = through_python(wanted.select("digest", "text"), _count(tokenizer_path), "digest binary, n_tokens long")
     append_rows(new.withColumn("tokenizer", F.lit(version)), cache_path, CACHE)
     return keys.join(counted(), "digest").select("doc_id", "n_bytes", "n_tokens")

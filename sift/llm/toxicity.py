@@ -4,8 +4,8 @@ A word's log-odds say how much likelier a text holding it is to be toxic than
 any text. They are estimated with Dirichlet priors in steps: the whole word's
 counts are smoothed towards those of its first seven bytes, these towards the
 first five, and so on to the overall rate, so unseen forms of a toxic stem still
-count. A scan over the log-odds, less a drift, finds the passage with the
-highest sum, then those on either side of it. Such maxima of random text follow
+count. One scan over the log-odds, less a drift, finds the passage with the
+highest sum and the best ones on either side of it. Such maxima of random text follow
 an extreme-value law, which turns them into evidence that does not depend on the
 text's length; a logistic curve turns the evidence of all significant passages
 into a probability.
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sift.llm.texts import FOLDED_VALUES, PUNCTUATION, prefix_hashes, span_hashes, text_blocks, word_spans
+from sift.llm.texts import FOLDED_VALUES, PUNCTUATION, prefix_hashes, span_hashes, text_blocks, through_python, word_spans
 
 TABLE_BITS = 18
 #: Leading bytes of a word that each step counts; the last counts whole words.
@@ -84,20 +84,30 @@ def _scores(model: ToxicityModel, cells: np.ndarray) -> np.ndarray:
 
 def segments(scores: np.ndarray, least: float) -> Iterator[tuple[int, int, float]]:
     """(start, stop, sum) of the best segment, and of the best ones in what is
-    left on either side, as long as their sums exceed ``least``."""
-    open_ = [(0, len(scores))]
-    while open_:
-        a, b = open_.pop()
-        if a == b:
-            continue
-        sums = np.concatenate(([0.0], np.cumsum(scores[a:b])))
-        gains = sums[1:] - np.minimum.accumulate(sums)[:-1]
-        stop = int(gains.argmax()) + 1
-        if gains[stop - 1] <= max(least, 0.0):
-            continue
-        start = int(sums[:stop].argmin())
-        yield a + start, a + stop, float(gains[stop - 1])
-        open_ += [(a, a + start), (a + stop, b)]
+    left on either side, as long as their sums exceed ``least``.
+
+    One pass finds them all. Each gain opens a segment, which grows back to an earlier
+    one that began lower and ended lower; what lies between cannot be better alone.
+    """
+    sums = np.concatenate(([0.0], np.cumsum(scores)))
+    gains = np.flatnonzero(scores > 0)
+    found: list[tuple[int, int, float, float]] = []  # start, stop, and the sums there
+    lower: list[int] = []  # for each, the last one before it that began lower
+    for at, low, high in zip(gains.tolist(), sums[gains].tolist(), sums[gains + 1].tolist()):
+        start = at
+        back = len(found) - 1
+        while True:
+            while back >= 0 and found[back][2] >= low:
+                back = lower[back]
+            if back < 0 or found[back][3] >= high:
+                break
+            start, _, low, _ = found[back]
+            del found[back:]
+            back = lower[back]
+            del lower[len(found) :]
+        found.append((start, at + 1, low, high))
+        lower.append(back)
+    yield from ((a, b, high - low) for a, b, low, high in found if high - low > max(least, 0.0))
 
 
 def _best(scores: np.ndarray) -> float:
@@ -110,9 +120,12 @@ def _evidence(model: ToxicityModel, scores: np.ndarray) -> tuple[float, list[tup
     one, the (negative) evidence of its best passage. Strong evidence counts by
     its logarithm, so that long texts do not set the logistic curve alone."""
     chance = np.log(max(len(scores), 1)) + model.shift
+    best = model.scale * _best(scores) - chance
+    if best <= 0:
+        return best, []
     found = [(a, b, model.scale * s - chance) for a, b, s in segments(scores, chance / model.scale)]
     if not found:
-        return model.scale * _best(scores) - chance, []
+        return best, []
     return float(np.log1p(sum(x for *_, x in found))), sorted((a, b) for a, b, _ in found)
 
 
@@ -203,4 +216,4 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
                     ["doc_id", "score", "passages"],
                 )
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, score double, passages array<array<int>>")
+    return through_python(documents.select("doc_id", "text"), run, "doc_id long, score double, passages array<array<int>>")

@@ -284,3 +284,96 @@ def test_hashes_name_texts(spark, tables_medium):
     row = jobs.personal_data_spans(spark, tables_medium).where("n_email > 0").first()
     base = [s for s in row.spans.split(",") if s.split(":")[0] in personal_data.BASE_KINDS]
     assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
+
+
+def _edits(passage: str, text: str) -> int:
+    """Fewest edits between a passage and any stretch of a text, by the plain recurrence."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(passage, 1):
+        above, row = row, [i]
+        for j, b in enumerate(text, 1):
+            row.append(min(above[j - 1] + (a != b), above[j] + 1, row[-1] + 1))
+    return min(row)
+
+
+def test_leaks_are_those_of_the_plain_edit_distance(spark):
+    """Texts that hold copies of items with more and more edits, and unrelated ones."""
+    rng = random.Random(6)
+    letters = "abcdefgh "
+    items = [" ".join("".join(rng.choices(letters[:8], k=rng.randint(2, 8))) for _ in range(12)) for _ in range(6)]
+    texts = []
+    for k in range(60):
+        copy = list(rng.choice(items))
+        for _ in range(k // 6):
+            at = rng.randrange(len(copy))
+            copy[at : at + 1] = rng.choice(["", "x", copy[at] + "z"])
+        texts.append(f"{prose(rng, 3)} {''.join(copy)} {prose(rng, 3)}")
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, t, "x", 0) for i, t in enumerate(items)], "item_id long, text string, edits string, start int")
+    found = {(r.doc_id, r.item_id): r.edits for r in contamination.find_contamination(documents, benchmark).collect()}
+    plain = lambda t: " ".join(t.split())
+    expected = {}
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            allowed = min(len(plain(item)) * 7 // 100, (len(plain(item)) - 20) // 10)
+            if (edits := _edits(plain(item), plain(text))) <= allowed:
+                expected[d, i] = edits
+    assert found == expected and len(found) > 20
+
+
+def test_repetitive_texts_take_bounded_memory():
+    """A million equal letters, and other repetitions, against an item of such letters."""
+    import tracemalloc
+
+    items = [(1, "a" * 200), (2, "0 " * 150), (3, "a question " + "a" * 120 + " with an end")]
+    texts = ["a" * 1_000_000, "x " + "0 " * 300_000, "so a question " + "a" * 120 + " with an end " + "a" * 90_000, "a" * 180, "b" * 500_000]
+    index = contamination.Items.of(items, 200, 7)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    tracemalloc.start()
+    found = [r for b in contamination._search(index)([batch]) for r in b.to_pylist()]
+    assert tracemalloc.get_traced_memory()[1] < 500e6
+    tracemalloc.stop()
+    best = {}
+    for r in found:
+        key = r["doc_id"], r["item_id"]
+        best[key] = min(best.get(key, (99,)), (r["edits"], r["start"], r["stop"]))
+    assert best[0, 1] == (0, 0, 200) and best[1, 2] == (0, 1, 201) and best[2, 3] == (0, 3, 146)
+    assert best[2, 1][0] == 0 and {d for d, _ in best} == {0, 1, 2}
+
+
+def test_short_items_match_unchanged_and_as_words(spark):
+    items = [(1, "长城有多长?"), (2, "what is 7 x 8"), (3, "too few")]
+    texts = ["问:长城有多长？", "So: What is 7 x 8?", "somewhat is 7 x 8", "what is 7 x 80", "what is 7 y 8", "too few", None]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = contamination.find_contamination(documents, spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 1), (1, 2)]
+
+
+def test_long_conversations_are_one_text(spark):
+    """A made-up conversation of 700 turns."""
+    rows = [(1, t, "user", f"t{t}") for t in range(700)]
+    found = chats.render(chats.maximal_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))).collect()
+    assert [(r.conv_id, r.n_turns) for r in found] == [(1, 700)]
+    assert re.findall(r"t\d+", found[0].text) == [f"t{t}" for t in range(700)]
+
+
+def test_shards_keep_columns_of_any_name(spark):
+    rows = spark.createDataFrame([(i, "a", 5, 6, 7, 8) for i in range(20)], "doc_id long, source string, _rank int, shard int, slot int, `a.b` int")
+    found = shards.stratified_shards(rows, shards=2)
+    assert found.columns == ["doc_id", "source", "_rank", "a.b", "shard", "slot"]
+    assert {(r["_rank"], r["a.b"]) for r in found.collect()} == {(5, 8)}
+
+
+def test_segments_in_one_pass_are_those_of_repeated_search():
+    rng = np.random.default_rng(1)
+    for _ in range(300):
+        scores = rng.normal(-0.2, 1, rng.integers(0, 60))
+        expected, open_ = [], [(0, len(scores))]
+        while open_:
+            a, b = open_.pop()
+            spans = [(scores[i:j].sum(), i, j) for i in range(a, b) for j in range(i + 1, b + 1)]
+            best, i, j = max(spans, default=(0, 0, 0))
+            if best > 0.5:
+                expected.append((i, j))
+                open_ += [(a, i), (j, b)]
+        assert sorted((a, b) for a, b, _ in toxicity.segments(scores, 0.5)) == sorted(expected)
