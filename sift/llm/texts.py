@@ -63,7 +63,12 @@ def through_python(rows: DataFrame, run, schema: str) -> DataFrame:
     to Python at once (in this session from here on): buffers on both sides are as
     large as a batch, and executors keep them."""
     rows.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXT_ROWS)
-    return rows.mapInArrow(run, schema)
+
+    def tidied(batches):
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(tidied, schema)
 
 
 def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:

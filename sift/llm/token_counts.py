@@ -40,13 +40,13 @@ def content_digest() -> Column:
 
 def _count(path: str):
     def run(batches: Iterator[pa.RecordBatch]):
-        words = word_tokens(path)
-        for batch in batches:
-            counts = []
-            for _, _, data, offsets in text_blocks(batch["text"]):
-                text, ends = data.tobytes(), offsets.tolist()
-                counts += [len(ids) // 2 for ids in words.encode([text[a:b] for a, b in zip(ends[:-1], ends[1:])])]
-            yield pa.RecordBatch.from_arrays([batch["digest"], pa.array(counts, pa.int64())], ["digest", "n_tokens"])
+        with word_tokens(path) as words:
+            for batch in batches:
+                counts = []
+                for _, _, data, offsets in text_blocks(batch["text"]):
+                    text, ends = data.tobytes(), offsets.tolist()
+                    counts += [len(ids) // 2 for ids in words.encode([text[a:b] for a, b in zip(ends[:-1], ends[1:])])]
+                yield pa.RecordBatch.from_arrays([batch["digest"], pa.array(counts, pa.int64())], ["digest", "n_tokens"])
 
     return run
 

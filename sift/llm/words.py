@@ -7,7 +7,9 @@ million times is encoded once.
 
 from __future__ import annotations
 
+import contextlib
 import json
+from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -103,8 +105,13 @@ class WordTokens:
 _loaded: dict[str, WordTokens] = {}
 
 
-def word_tokens(path: str) -> WordTokens:
-    """The worker's table for this tokenizer file; it outlives a task."""
+@contextlib.contextmanager
+def word_tokens(path: str) -> Iterator[WordTokens]:
+    """A table for a task. The tokenizer outlives it, the words do not: the worker's
+    next task may need the memory for something else."""
     if path not in _loaded:
         _loaded[path] = WordTokens(path)
-    return _loaded[path]
+    try:
+        yield _loaded[path]
+    finally:
+        _loaded[path].words, _loaded[path].earlier = {}, {}
