@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sift.llm.ties import BUCKET_BYTES, SENT, Hashes, batch_of, find_ties, with_ties
-from sift.llm.texts import prefix_hashes, span_hashes, stored, text_blocks
+from sift.llm.texts import BLOCK_ROWS, prefix_hashes, span_hashes, stored, text_blocks, through_python
 
 PERIOD = 273
 #: A perfect difference set: every distance modulo 273 occurs once.
@@ -165,7 +165,7 @@ def remove_repeated_text(documents: DataFrame, length: int = 400) -> DataFrame:
     if length < PERIOD + 64:
         raise ValueError(f"length must be at least {PERIOD + 64}")
     chunks = stored(
-        documents.select("doc_id", "text").mapInArrow(_chunks, "chunk long, doc_ids binary, offsets binary, data binary"), "text-chunks"
+        through_python(documents.select("doc_id", "text"), _chunks, "chunk long, doc_ids binary, offsets binary, data binary"), "text-chunks"
     )
     size = chunks.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     buckets = size * len(COVER) // PERIOD * 12 // BUCKET_BYTES + 1
@@ -173,7 +173,9 @@ def remove_repeated_text(documents: DataFrame, length: int = 400) -> DataFrame:
     known = chunks
     ties = None
     for step in range(3):
-        found = find_ties(known.mapInArrow(_send(length, buckets, step), SENT))
+        found = find_ties(through_python(known, _send(length, buckets, step), SENT, BLOCK_ROWS))
         ties = found if ties is None else ties.union(found)
         known = with_ties(chunks, ties)
-    return known.mapInArrow(_cut(length, buckets), "doc_id long, n_bytes long, removed array<array<long>>, kept binary")
+    return through_python(
+        known, _cut(length, buckets), "doc_id long, n_bytes long, removed array<array<long>>, kept binary", BLOCK_ROWS
+    )

@@ -17,6 +17,8 @@ groups are compared with each other.
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from sift.llm.components import components
 from sift.llm.ties import BUCKET_BYTES, SENT, Hashes, batch_of, find_ties, with_ties
-from sift.llm.texts import mix, shingle_sets, stored, text_blocks, through_python
+from sift.llm.texts import BLOCK_ROWS, SET_BYTES, mix, shingle_sets, stored, text_blocks, through_python
 
 #: Ratio of the largest to the smallest set of a size band.
 BAND_GROWTH = 1.25
@@ -112,9 +114,10 @@ def _describe(percent: int, width: int):
         signatures = Signatures(percent)
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for start, stop, data, offsets in text_blocks(batch["text"]):
+            for start, stop, *_ in text_blocks(batch["text"]):
                 sizes, nodes, briefs, sketches, found = [], [], [], [], []
-                for hashes in shingle_sets(data, offsets, width):
+                parts = (shingle_sets(d, o, width) for *_, d, o in text_blocks(batch["text"][start:stop], SET_BYTES))
+                for hashes in itertools.chain.from_iterable(parts):
                     sizes.append(len(hashes))
                     nodes.append(hashes.sum(dtype=np.uint64) + np.uint64(len(hashes)))
                     briefs.append(_sketch(hashes, 64 * BRIEF_WORDS))
@@ -170,7 +173,7 @@ def _lists(arrays) -> pa.Array:
 def _shingles(width: int):
     def run(batches):
         for batch in batches:
-            for start, stop, data, offsets in text_blocks(batch["text"]):
+            for start, stop, data, offsets in text_blocks(batch["text"], SET_BYTES):
                 sets = [x.view(np.int64) for x in shingle_sets(data, offsets, width)]
                 yield pa.RecordBatch.from_arrays([batch["node"][start:stop], _lists(sets)], ["node", "shingles"])
 
@@ -259,10 +262,12 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, width: int =
     members = described.where("node is not null")
     size = chunks.agg(F.sum(F.octet_length("signatures"))).first()[0] or 0
     buckets = size // 2 // BUCKET_BYTES + 1
-    ties = find_ties(chunks.select("chunk", "signatures").mapInArrow(_send(buckets), SENT))
+    ties = find_ties(through_python(chunks.select("chunk", "signatures"), _send(buckets), SENT, BLOCK_ROWS))
     signed = stored(
-        with_ties(chunks.select("chunk", "nodes", "counts", "signatures"), ties)
-        .mapInArrow(_tied(buckets), "signature long, node long"),
+        through_python(
+            with_ties(chunks.select("chunk", "nodes", "counts", "signatures"), ties),
+            _tied(buckets), "signature long, node long", BLOCK_ROWS,
+        ),
         "tied-signatures",
     )
     centres = signed.groupBy("signature").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last")

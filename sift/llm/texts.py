@@ -17,8 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from sift.sinks.workspace import new_location
 
 BLOCK_BYTES = 1 << 20
+#: Text whose shingles are taken at once: some twenty times its size in arrays.
+SET_BYTES = 1 << 17
 #: Documents in a batch that goes to Python.
 TEXT_ROWS = 512
+#: Rows in a batch whose rows hold data of a whole block of documents each.
+BLOCK_ROWS = 4
 #: Base of the polynomial hashes; odd, so it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(BASE, -1, 1 << 64)
@@ -58,11 +62,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def through_python(rows: DataFrame, run, schema: str) -> DataFrame:
-    """``mapInArrow`` for rows that carry whole texts. Far fewer of them than usual go
-    to Python at once (in this session from here on): buffers on both sides are as
-    large as a batch, and executors keep them."""
-    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXT_ROWS)
+def through_python(rows: DataFrame, run, schema: str, at_once: int = TEXT_ROWS) -> DataFrame:
+    """``mapInArrow`` for rows that carry whole texts, or data of many. Far fewer of them
+    than usual go to Python at once (in this session until the next call): buffers on
+    both sides are as large as a batch, and executors keep them."""
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", at_once)
 
     def tidied(batches):
         yield from run(batches)
