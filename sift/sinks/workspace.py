@@ -25,6 +25,21 @@ def storage_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+#: Folders that this process has named, and so may remove.
+_ours: set[str] = set()
+
+
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder under the storage root."""
-    return f"{storage_root(spark)}/sift/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{storage_root(spark)}/sift/{name}-{uuid.uuid4().hex[:12]}"
+    _ours.add(path)
+    return path
+
+
+def remove_location(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``new_location`` named in this process."""
+    if path not in _ours:
+        raise ValueError(f"{path} was not made by this run")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _ours.remove(path)
