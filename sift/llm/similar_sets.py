@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from sift.llm.components import components
 from sift.llm.ties import BUCKET_BYTES, SENT, Hashes, batch_of, find_ties, with_ties
-from sift.llm.texts import BLOCK_ROWS, SET_BYTES, mix, shingle_sets, stored, text_blocks, through_python
+from sift.llm.texts import BLOCK_ROWS, SET_BYTES, mix, shingle_sets, stored, stored_meanwhile, text_blocks, through_python
 
 #: Ratio of the largest to the smallest set of a size band.
 BAND_GROWTH = 1.25
@@ -93,9 +93,9 @@ class Signatures:
 
 
 def _full_size(hashes: np.ndarray) -> int:
-    """Two to four cells for each hash, and a power of two, so that the two halves
+    """One to two cells for each hash, and a power of two, so that the two halves
     of a sketch combine to the sketch with half the cells."""
-    return max(64, 1 << (2 * len(hashes) - 1).bit_length())
+    return max(64, 1 << max(len(hashes) - 1, 0).bit_length())
 
 
 def _sketch(hashes: np.ndarray, cells: int) -> np.ndarray:
@@ -151,15 +151,20 @@ def _send(buckets: int):
 
 
 def _tied(buckets: int):
-    """A row for each signature that may have a tie, and its set."""
+    """A row for each signature that may have a tie, and its set. Of equal sets,
+    only the documents at the places ``first`` name theirs."""
 
     def run(batches):
         for batch in batches:
             for k in range(len(batch)):
                 hashes = np.frombuffer(batch["signatures"][k].as_buffer(), np.uint64)
-                if len(hashes):
-                    tied = Hashes(hashes, 0, 4, buckets).note(batch["ties"][k].as_py()).tied()
-                    nodes = np.repeat(batch["nodes"][k].values.to_numpy(), batch["counts"][k].values.to_numpy())
+                first = batch["first"][k].as_py()
+                if len(hashes) and first:
+                    counts = batch["counts"][k].values.to_numpy()
+                    names = np.zeros(len(counts), bool)
+                    names[first] = True
+                    tied = Hashes(hashes, 0, 4, buckets).note(batch["ties"][k].as_py()).tied() & np.repeat(names, counts)
+                    nodes = np.repeat(batch["nodes"][k].values.to_numpy(), counts)
                     yield pa.RecordBatch.from_arrays([pa.array(hashes[tied].view(np.int64)), pa.array(nodes[tied])], ["signature", "node"])
 
     return run
@@ -232,6 +237,18 @@ def _sketches_allow(percent: int) -> Column:
     return _may_link(F.coalesce(F.aggregate(bits, F.lit(0), lambda total, n: total + n), F.lit(0)), percent)
 
 
+def _tied_signatures(chunks: DataFrame, firsts: DataFrame) -> DataFrame:
+    """(signature, node) wherever other sets may share the signature."""
+    size = chunks.agg(F.sum(F.octet_length("signatures"))).first()[0] or 0
+    buckets = size // 2 // BUCKET_BYTES + 1
+    ties = find_ties(through_python(chunks.select("chunk", "signatures"), _send(buckets), SENT, BLOCK_ROWS))
+    known = ties.unionByName(firsts.select("chunk", "place"), allowMissingColumns=True)
+    return through_python(
+        with_ties(chunks.select("chunk", "nodes", "counts", "signatures"), known, F.collect_list("place").alias("first")),
+        _tied(buckets), "signature long, node long", BLOCK_ROWS,
+    )
+
+
 def near_duplicate_groups(documents: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """One row per document: doc_id, n_shingles (size of its set) and
     component_id, the smallest doc_id that links reach from it.
@@ -241,52 +258,46 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, width: int =
     as a-z. A text of fewer than ``width`` words is one shingle. A null text, or
     one without words, has none and is its own group.
     """
-    chunks = stored(
-        through_python(
-            documents.select("doc_id", "text"),
-            _describe(percent, width),
-            "chunk long, doc_ids array<long>, sizes array<long>, nodes array<long>, briefs array<array<long>>, sketches array<array<long>>, "
-            "counts array<long>, signatures binary",
-        ),
-        "shingle-signatures",
-    )
-    # Documents with equal sets are one node from here on.
-    described = chunks.select(F.explode(F.arrays_zip("doc_ids", "sizes", "nodes", "briefs", "sketches")).alias("d"))
-    described = described.select(
-        F.col("d.doc_ids").alias("doc_id"),
-        F.col("d.sizes").alias("n_shingles"),
-        F.when(F.col("d.sizes") > 0, F.col("d.nodes")).alias("node"),
-        F.col("d.briefs").alias("brief"),
-        F.col("d.sketches").alias("sketch"),
-    )
-    members = described.where("node is not null")
-    size = chunks.agg(F.sum(F.octet_length("signatures"))).first()[0] or 0
-    buckets = size // 2 // BUCKET_BYTES + 1
-    ties = find_ties(through_python(chunks.select("chunk", "signatures"), _send(buckets), SENT, BLOCK_ROWS))
-    signed = stored(
-        through_python(
-            with_ties(chunks.select("chunk", "nodes", "counts", "signatures"), ties),
-            _tied(buckets), "signature long, node long", BLOCK_ROWS,
-        ),
-        "tied-signatures",
+    described = through_python(
+        documents.select("doc_id", "text"),
+        _describe(percent, width),
+        "chunk long, doc_ids array<long>, sizes array<long>, nodes array<long>, briefs array<array<long>>, sketches array<array<long>>, "
+        "counts array<long>, signatures binary",
     )
+    with stored_meanwhile(described, "shingle-signatures") as chunks:
+        sets = chunks.select("chunk", F.posexplode(F.arrays_zip("doc_ids", "sizes", "nodes", "briefs", "sketches")).alias("place", "d"))
+        sets = stored(
+            sets.select(
+                F.col("d.doc_ids").alias("doc_id"),
+                F.col("d.sizes").alias("n_shingles"),
+                F.when(F.col("d.sizes") > 0, F.col("d.nodes")).alias("node"),
+                F.col("d.briefs").alias("brief"),
+                F.col("d.sketches").alias("sketch"),
+                "chunk", "place",
+            ),
+            "document-sets",
+        )
+        # Documents with equal sets are one node from here on.
+        firsts = stored(
+            sets.where("node is not null").groupBy("node").agg(F.min(F.struct("doc_id", "chunk", "place")).alias("first")).select("node", "first.*"),
+            "distinct-sets",
+        )
+        signed = stored(_tied_signatures(chunks, firsts), "tied-signatures")
     centres = signed.groupBy("signature").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last")
     shared = stored(signed.join(centres.select("signature", "b"), "signature"), "shared-signatures")
 
-    candidates = shared.select("node").distinct()
-    nodes = (
-        members.join(candidates, "node", "left_semi")
-        .groupBy("node")
-        .agg(F.min("doc_id").alias("doc_id"), *[F.any_value(c).alias(c) for c in ("n_shingles", "brief", "sketch")])
+    nodes = stored(
+        sets.join(firsts.select("node", "doc_id").join(shared.select("node").distinct(), "node"), "doc_id", "left_semi")
+        .select("node", "doc_id", "n_shingles", "brief", "sketch"),
+        "shingle-nodes",
     )
-    nodes = stored(nodes, "shingle-nodes")
     to_centre = shared.where("node != b").select(F.col("node").alias("a"), "b").distinct()
     links = _linked(to_centre, nodes, documents, percent, width)
     labels = components(links)
 
     # What is left to compare: documents of one signature in different groups.
     placed = (
-        shared.select("signature", "node").distinct().join(labels, "node", "left")
+        shared.select("signature", "node").join(labels, "node", "left")
         .select("signature", "node", F.coalesce("label", "node").alias("label"))
     )
     mixed = placed.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
@@ -301,7 +312,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, width: int =
     if not further.isEmpty():
         labels = components(links.union(further))
 
-    grouped = described.select("doc_id", "n_shingles", "node").join(labels, "node", "left").select(
+    grouped = sets.select("doc_id", "n_shingles", "node").join(labels, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("label", "node").alias("group")
     )
     first = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("first"))

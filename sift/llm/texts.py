@@ -8,21 +8,22 @@ block with numpy.
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from sift.sinks.workspace import new_location
+from sift.sinks.workspace import new_location, remove_location
 
 BLOCK_BYTES = 1 << 20
 #: Text whose shingles are taken at once: some twenty times its size in arrays.
 SET_BYTES = 1 << 17
 #: Documents in a batch that goes to Python.
-TEXT_ROWS = 512
+TEXT_ROWS = 256
 #: Rows in a batch whose rows hold data of a whole block of documents each.
-BLOCK_ROWS = 4
+BLOCK_ROWS = 1
 #: Base of the polynomial hashes; odd, so it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(BASE, -1, 1 << 64)
@@ -58,6 +59,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextlib.contextmanager
+def stored_meanwhile(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like ``stored``, for a stage whose files go as soon as the block ends. What is
+    made from it must be stored within the block."""
+    path = new_location(df.sparkSession, name)
+    try:
+        df.write.parquet(path)
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        remove_location(df.sparkSession, path)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sift.llm.texts import stored
@@ -90,8 +90,10 @@ def find_ties(sent: DataFrame) -> DataFrame:
     return stored(sent.groupBy("kind", "bucket").applyInArrow(_in_bucket, _TIES), "ties")
 
 
-def with_ties(chunks: DataFrame, ties: DataFrame) -> DataFrame:
-    """The chunks with all that was found about them in a column ``ties``."""
-    size = ties.agg(F.sum(F.octet_length("repeated") + 48)).first()[0] or 0
-    by_chunk = ties.groupBy("chunk").agg(F.collect_list(F.struct("kind", "bucket", "repeated")).alias("ties"))
+def with_ties(chunks: DataFrame, ties: DataFrame, *more: Column) -> DataFrame:
+    """The chunks with all that was found about them in a column ``ties``. ``more`` are
+    further aggregates of ``ties``, for rows with other columns and nothing repeated."""
+    size = ties.agg(F.sum(F.coalesce(F.octet_length("repeated"), F.lit(0)) + 48)).first()[0] or 0
+    found = F.when(F.col("repeated").isNotNull(), F.struct("kind", "bucket", "repeated"))
+    by_chunk = ties.groupBy("chunk").agg(F.collect_list(found).alias("ties"), *more)
     return chunks.join(F.broadcast(by_chunk) if size <= BROADCAST_BYTES else by_chunk, "chunk", "left")
