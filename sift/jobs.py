@@ -374,6 +374,11 @@ def run_quality_checks(
     searches = _searches(spark, tables_dir)
     day = builds.previous_day(run_date or default_run_date(searches))
     results = stage(check_results(built_outputs(spark, tables_dir), _rules(spark, tables_dir), day), "checks")
+    _log_rule_results(results, day, _place(spark, warehouse, "check_log"))
+    return results
+
+
+def _log_rule_results(results: DataFrame, day: dt.date, path: str) -> None:
     rows = results.select(
         F.lit(day).alias("date"),
         F.col("target_table").alias("model"),
@@ -384,8 +389,25 @@ def run_quality_checks(
         F.lit(0).cast("bigint").alias("rows_affected"),
         F.col("failures").alias("number_of_failures"),
     )
-    append_rows(rows, _place(spark, warehouse, "check_log"), schemas.CHECK_LOG)
-    return results
+    append_rows(rows, path, schemas.CHECK_LOG)
+
+
+@_job
+def publish_checked_day(
+    spark: SparkSession, tables_dir: str, run_date: dt.date = dt.date(2025, 4, 12), warehouse: str | None = None
+) -> DataFrame:
+    """Build the five tables, check them, and publish the day before the run date of
+    those that pass. Readers of the published tables never see unchecked rows."""
+    from sift.plans import publishing
+
+    day, log = builds.previous_day(run_date), _place(spark, warehouse, "check_log")
+    return publishing.publish_checked_day(
+        publishing.published_tables(spark, _place(spark, warehouse, "published")),
+        functools.partial(built_output, spark, tables_dir),
+        _rules(spark, tables_dir),
+        day,
+        lambda results: _log_rule_results(results, day, log),
+    )
 
 
 @_job
@@ -667,6 +689,23 @@ def active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search_quality.active_users(_searches(spark, tables_dir))
 
 
+@_job
+def metrics_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's click share as it stood whenever late rows changed it."""
+    from sift.plans import click_share
+
+    arrivals = (_export(spark, tables_dir, name) for name in ("search_arrivals", "click_arrivals"))
+    return click_share.metrics_as_known(_searches(spark, tables_dir), _clicks(spark, tables_dir), *arrivals)
+
+
+@_job
+def click_share_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What moved each day's click share off its moving average."""
+    from sift.plans import click_share
+
+    return click_share.click_share_drivers(_searches(spark, tables_dir), _clicks(spark, tables_dir))
+
+
 # --------------------------------------------------------------------------
 # Approximate measures
 

@@ -16,6 +16,8 @@ EXPORT_TABLES = [
     "invocation_results",
     "stored_daily_metrics",
     "quality_rules",
+    "search_arrivals",
+    "click_arrivals",
 ]
 
 
