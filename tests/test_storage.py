@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import types as T
 
 from sift import schemas
 from sift.sinks import tables
 from sift.sinks import append_rows, expire_days, merge_days_by_key, read_table, replace_days, stored_days
+from sift.sinks.workspace import new_location, remove_location
 
 SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
 D1, D2, D3 = dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)
@@ -82,3 +84,14 @@ def test_a_folder_left_by_a_stopped_first_write_is_no_table(spark, tmp_path):
     tables.ensure_table(spark, path, schemas.DAILY_METRICS, "date")
     assert tables.table_exists(spark, path)
     assert tables.read_table(spark, path, schemas.DAILY_METRICS).count() == 0
+
+
+def test_only_folders_of_this_run_are_removed(spark):
+    mine, other = new_location(spark, "stage"), _path()
+    for path in (mine, other):
+        _table(spark, [(D1, "a", 1)]).write.parquet(path)
+    remove_location(spark, mine)
+    assert not tables.table_exists(spark, mine)
+    with pytest.raises(ValueError):
+        remove_location(spark, other)
+    assert tables.table_exists(spark, other)
