@@ -28,7 +28,7 @@ from sift.functions.columns import utc_date
 from sift.operators.attribution import CLICK_COLUMNS, SEARCH_COLUMNS, attribute_clicks
 from sift.operators.runlog import run_log
 from sift.plans.builds import search_clicks_for_days_intended
-from sift.sinks.tables import read_table, replace_days, table_exists
+from sift.sinks.tables import ensure_table, read_table, replace_days, table_exists
 
 SEARCH_FIELDS = T.StructType([schemas.SEARCH_EVENTS[c] for c in SEARCH_COLUMNS])
 CLICK_FIELDS = T.StructType([schemas.CLICK_EVENTS[c] for c in CLICK_COLUMNS])
@@ -52,14 +52,25 @@ KEYWORD_COUNTS = T.StructType(
 )
 
 
-def file_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of one table in a folder, oldest first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def file_stream(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    schema: T.StructType,
+    files_per_batch: int = 1,
+    batch_bytes: int | None = None,
+) -> DataFrame:
+    """Stream the Parquet files of one table in a folder, oldest first. They lie in the
+    folder itself or, for a table of many parts, in a folder of the table's name.
+
+    ``batch_bytes`` ends batches by the size of their files instead of their number, so
+    that a table of many small parts takes few batches."""
+    reader = spark.readStream.schema(schema)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    else:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def _tagged(streams: dict[str, tuple[DataFrame, T.StructType]]) -> DataFrame:
@@ -187,6 +198,7 @@ def stream_daily_engagement(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         landing.land(batch, batch_id)
+        ensure_table(spark, table_path, ENGAGEMENT, "date")
         all_s, all_c = landing.all("s"), landing.all("c")
         known = _search_days(all_s).where(F.col("date").isNotNull())
         new_days = _search_days(landing.batch("s", batch_id)).where(F.col("date").isNotNull()).select("date")
