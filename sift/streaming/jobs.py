@@ -238,6 +238,7 @@ def stream_keyword_counts(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         landing.land(batch, batch_id)
+        ensure_table(spark, table_path, KEYWORD_COUNTS, "date")
         all_s, all_k = landing.all("s"), landing.all("k")
         known = _search_days(all_s).where(F.col("date").isNotNull())
         new_days = _search_days(landing.batch("s", batch_id)).where(F.col("date").isNotNull()).select("date")

@@ -31,3 +31,8 @@ def day(n):
 def test_daily_engagement(spark, parts):
     want = [(day(1), 3, 2, 2, 1), (day(2), 2, 2, 1, 1), (day(3), 1, 1, 0, 0), (day(4), 1, 1, 1, 1)]
     assert found(jobs.stream_daily_engagement(spark, parts)) == want
+
+
+def test_keyword_counts(spark, parts):
+    want = [(day(1), "red", 2), (day(1), "shoe", 1), (day(2), "hat", 1), (day(4), "hat", 1)]
+    assert found(jobs.stream_keyword_counts(spark, parts)) == want
