@@ -166,6 +166,7 @@ def stream_search_clicks(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         landing.land(batch, batch_id)
+        ensure_table(spark, table_path, schemas.SEARCH_CLICKS, "date")
         all_s, all_c = landing.all("s"), landing.all("c")
         new_s, new_c = landing.batch("s", batch_id), landing.batch("c", batch_id)
         known = _search_days(all_s)
