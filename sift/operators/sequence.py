@@ -8,12 +8,11 @@ A plain ``Window.partitionBy("visitid")`` would put a whole visit in one task.
 Crawler visits can hold a large share of all searches, so the window work is
 split into blocks of (visit, minute of the search time):
 
-1. rows are de-duplicated (copies collapse in each task before the
-   shuffle, so a row repeated millions of times costs one row);
+1. rows are dealt out by block and de-duplicated there;
 2. each block is summarised by its row count and latest time;
 3. a small window over each visit's block summaries gives, per block, the
    number of the visit's rows in earlier blocks and the latest earlier time;
-4. rows meet their block summary on (visit, block), and a window over each
+4. the summaries go back to their blocks' rows, and a window over each
    block adds its local rank and previous time.
 
 Equal times always fall in the same block, so rank = rows in earlier blocks +
@@ -78,7 +77,9 @@ def search_sequence(
         "id", "visitid", "datetime", *_visit_key(F.col("visitid")),
         _block(F.col("datetime"), block_seconds).alias("_blk"),
     )
-    distinct_rows = keyed.dropDuplicates(["_vnull", "_vkey", "_blk", "datetime", "id"])
+    # Copies lie in one block, so dealing rows out by block serves every step but one.
+    dealt = keyed.repartition("_vnull", "_vkey", "_blk")
+    distinct_rows = dealt.dropDuplicates(["_vnull", "_vkey", "_blk", "datetime", "id"])
     blocks = distinct_rows.groupBy("_vnull", "_vkey", "_blk").agg(
         F.count(F.lit(1)).alias("_rows"), F.max("datetime").alias("_last")
     )
