@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import tempfile
+
 import pytest
 
 from sift import jobs
 from sift.operators.daily import search_daily
 from sift.operators.ranking import keyword_counts
-from sift.plans import builds
+from sift.plans import builds, incremental
 from tests import rows as R
 
 
@@ -28,6 +31,14 @@ def calls(monkeypatch):
     return counted
 
 
+def test_backfill_builds_the_report_once(spark, calls):
+    src = incremental.Sources(R.searches(spark, R.EDGE_SEARCHES), R.clicks(spark, R.EDGE_CLICKS), R.keywords(spark, R.EDGE_KEYWORDS))
+    wh = incremental.Warehouse(spark, tempfile.mkdtemp(prefix="sift-wh-"))
+    found = incremental.backfill_days(wh, src, dt.date(2024, 1, 2), dt.date(2024, 1, 3))
+    assert [r["total_searches"] for r in found.orderBy("date").collect()] == [3, 2]
+    assert calls == {"search_clicks": 1, "search_metrics": 1, "search_report": 1}
+
+
 def test_checked_tables_are_built_once(spark, tables_small, calls):
     assert set(jobs.built_outputs(spark, tables_small)) == set(jobs.CHECKED_OUTPUTS)
     assert calls == {"search_clicks": 1, "search_metrics": 1, "search_report": 1}
