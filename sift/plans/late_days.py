@@ -27,7 +27,7 @@ from sift.operators.daily import (
 from sift.plans import builds
 from sift.plans.incremental import TABLE_SCHEMAS, Sources, Warehouse, build_intended
 from sift.plans.visits import dates
-from sift.sinks.tables import in_days, replace_days, stage
+from sift.sinks.tables import in_days, read_columns, replace_days, stage
 
 
 def _came_late(since: dt.datetime):
@@ -58,12 +58,23 @@ def _days_after(stored: DataFrame, searches: DataFrame, late: DataFrame) -> list
     return dates(of_visits.unionByName(stored.join(late, stored["id"] == late["_id"], "left_semi")))
 
 
+def _contents(rows: DataFrame) -> DataFrame:
+    """(date, rows, low, high): how many rows a day has, and sums of two halves of their
+    digests, which tell the contents of days apart. They are added up where the rows
+    lie, so none of these is shuffled."""
+    digest = F.sha2(F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}), 256)
+    half = lambda start: F.sum(F.conv(F.substring("_digest", start, 15), 16, 10).cast("decimal(20,0)"))
+    return rows.select("date", digest.alias("_digest")).groupBy("date").agg(
+        F.count("*").alias("rows"), half(1).alias("low"), half(16).alias("high")
+    )
+
+
 def _store_changed(wh: Warehouse, name: str, rows: DataFrame, days: list[dt.date | None]) -> None:
-    """Replace those of ``days`` whose stored rows are not exactly ``rows``."""
-    rows = stage(rows.select(*TABLE_SCHEMAS[name].fieldNames()), name)
-    stored = wh.read(name).where(in_days(days))
-    counted = rows.withColumn("_n", F.lit(1)).unionByName(stored.withColumn("_n", F.lit(-1)))
-    differing = dates(counted.groupBy(*rows.columns).agg(F.sum("_n").alias("_n")).where("_n != 0"))
+    """Replace those of ``days`` whose stored rows are not exactly ``rows``, which must
+    not be read from the table itself."""
+    fresh, stored = (_contents(read_columns(r.where(in_days(days)), TABLE_SCHEMAS[name])) for r in (rows, wh.read(name)))
+    # A day that both sides have alike comes twice.
+    differing = dates(fresh.unionByName(stored).groupBy(*fresh.columns).count().where("count = 1"))
     if differing:
         replace_days(rows.where(in_days(differing)), wh.path(name), differing, TABLE_SCHEMAS[name])
 
@@ -87,7 +98,12 @@ def reload_late_days(
     in full. Returns the stored report rows of the days with late rows."""
     late = stage(late_searches(search_arrivals, click_arrivals, since), "late-searches")
     days = dates(late)
-    for name in ("search_clicks", "search_metrics", "top_n_metrics", "search_report"):
+    full = None
+    if not wh.exists("search_clicks_intended"):
+        # All searches are ranked once, for the new table and for the days reloaded below.
+        full = stage(builds.search_clicks(src.searches, src.clicks), "click-rows", even=False)
+        wh.store_all("search_clicks_intended", full)
+    for name in ("search_metrics", "top_n_metrics", "search_report"):
         if not wh.exists(f"{name}_intended"):
             build_intended(wh, src, f"{name}_intended")
     report = wh.read("search_report_intended")
@@ -95,7 +111,10 @@ def reload_late_days(
         return report.limit(0)
 
     touched = sorted({*days, *_days_after(wh.read("search_clicks_intended"), src.searches, late)}, key=str)
-    _store_changed(wh, "search_clicks_intended", builds.search_clicks_for_days_intended(src.searches, src.clicks, touched), touched)
+    if full is None:
+        rows = builds.search_clicks_for_days_intended(src.searches, src.clicks, touched)
+        full = stage(rows, "click-rows", even=False)
+    _store_changed(wh, "search_clicks_intended", full, touched)
 
     todays = src.searches.where(builds.on_days(days))
     day_sc = wh.read("search_clicks_intended").where(in_days(days))
@@ -104,8 +123,10 @@ def reload_late_days(
     every = sorted({*days, *dates(metrics)})
     _store_changed(wh, "search_metrics_intended", metrics, every)
 
-    _store_changed(wh, "top_n_metrics_intended", builds.top_n_metrics_intended(day_sc, src.keywords), days)
+    lists = stage(builds.top_n_metrics_intended(day_sc, src.keywords), "lists")
+    _store_changed(wh, "top_n_metrics_intended", lists, days)
 
     lists = wh.read("top_n_metrics_intended")
-    _store_changed(wh, "search_report_intended", builds.search_report_intended(wh.read("search_metrics_intended"), lists), every)
+    rows = stage(builds.search_report_intended(wh.read("search_metrics_intended"), lists), "report")
+    _store_changed(wh, "search_report_intended", rows, every)
     return wh.read("search_report_intended").where(in_days(days))
