@@ -6,7 +6,7 @@ visit's previous search, ordered by time and then id.
 
 A plain ``Window.partitionBy("visitid")`` would put a whole visit in one task.
 Crawler visits can hold a large share of all searches, so the window work is
-split into blocks of (visit, minute of the search time):
+split into blocks of (visit, hour of the search time):
 
 1. rows are dealt out by block and de-duplicated there;
 2. each block is summarised by its row count and latest time;
@@ -16,9 +16,9 @@ split into blocks of (visit, minute of the search time):
    block adds its local rank and previous time.
 
 Equal times always fall in the same block, so rank = rows in earlier blocks +
-local rank. Visits spanning a few minutes have one or two blocks; a visit
-spanning months has one block per active minute, and its block-summary window
-holds one row per minute, not per search.
+local rank. Most visits have one block, so there are few summaries to shuffle; a
+visit spanning months has one block per active hour, and its block-summary window
+holds one row per hour, not per search.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from sift.functions.columns import epoch_millis
 
 # Blocks of this many seconds split long visits across tasks.
-DEFAULT_BLOCK_SECONDS = 60
+DEFAULT_BLOCK_SECONDS = 3600
 # Block number for searches without a time: after every real block.
 _LAST_BLOCK = 9_223_372_036_854_775_807
 # Block number of a summary of earlier searches: before every real block.

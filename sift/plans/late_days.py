@@ -15,13 +15,12 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sift.functions.columns import ratio_sql, utc_date
+from sift.functions.columns import utc_date
 from sift.operators.daily import (
     METRIC_COLUMNS,
     MOVING_SQL,
-    clicked_daily,
+    daily_counts,
     finish_metrics,
-    search_daily,
     with_moving_sums,
 )
 from sift.plans import builds
@@ -79,10 +78,9 @@ def _store_changed(wh: Warehouse, name: str, rows: DataFrame, days: list[dt.date
         replace_days(rows.where(in_days(differing)), wh.path(name), differing, TABLE_SCHEMAS[name])
 
 
-def _metrics(stored: DataFrame, searches: DataFrame, day_sc: DataFrame, days: list[dt.date]) -> DataFrame:
-    """The whole metrics table with fresh rows for some days. It has a row a day."""
-    share = F.expr(f"{ratio_sql('searches_w_ckick', 'total_searches')} * 100")
-    fresh = clicked_daily(day_sc).join(search_daily(searches), "date").withColumn("_p", share)
+def _metrics(stored: DataFrame, fresh: DataFrame, days: list[dt.date]) -> DataFrame:
+    """The whole metrics table with fresh rows for some days, given as their daily
+    counts. It has a row a day."""
     kept = stored.where(~in_days(days)).withColumn("_p", (F.col("percentage_search") * 1_000_000).cast("decimal(38,0)"))
     both = stage(with_moving_sums(fresh.unionByName(kept, allowMissingColumns=True)), "metric-days")
     changed = finish_metrics(both.where(in_days(days)), "total_visits")
@@ -95,38 +93,51 @@ def reload_late_days(
 ) -> DataFrame:
     """Bring the stored intended tables up to date with all rows that came late since
     ``since``, the time of the previous reload. Tables that do not exist yet are built
-    in full. Returns the stored report rows of the days with late rows."""
+    in full; what is counted for that serves the reloaded days as well. Returns the
+    stored report rows of the days with late rows."""
     late = stage(late_searches(search_arrivals, click_arrivals, since), "late-searches")
     days = dates(late)
-    full = None
+
+    clicks = None
     if not wh.exists("search_clicks_intended"):
-        # All searches are ranked once, for the new table and for the days reloaded below.
-        full = stage(builds.search_clicks(src.searches, src.clicks), "click-rows", even=False)
-        wh.store_all("search_clicks_intended", full)
-    for name in ("search_metrics", "top_n_metrics", "search_report"):
-        if not wh.exists(f"{name}_intended"):
-            build_intended(wh, src, f"{name}_intended")
-    report = wh.read("search_report_intended")
-    if not days:
-        return report.limit(0)
-
-    touched = sorted({*days, *_days_after(wh.read("search_clicks_intended"), src.searches, late)}, key=str)
-    if full is None:
-        rows = builds.search_clicks_for_days_intended(src.searches, src.clicks, touched)
-        full = stage(rows, "click-rows", even=False)
-    _store_changed(wh, "search_clicks_intended", full, touched)
-
-    todays = src.searches.where(builds.on_days(days))
-    day_sc = wh.read("search_clicks_intended").where(in_days(days))
-    stored = wh.read("search_metrics_intended")
-    metrics = stage(_metrics(stored, todays, day_sc, days), "metrics")
-    every = sorted({*days, *dates(metrics)})
-    _store_changed(wh, "search_metrics_intended", metrics, every)
-
-    lists = stage(builds.top_n_metrics_intended(day_sc, src.keywords), "lists")
-    _store_changed(wh, "top_n_metrics_intended", lists, days)
-
-    lists = wh.read("top_n_metrics_intended")
-    rows = stage(builds.search_report_intended(wh.read("search_metrics_intended"), lists), "report")
-    _store_changed(wh, "search_report_intended", rows, every)
+        clicks = stage(builds.search_clicks(src.searches, src.clicks), "click-rows", partition_by="date")
+        wh.store_all("search_clicks_intended", clicks, even=False)
+    stored_sc = wh.read("search_clicks_intended")
+    if days:
+        # With all rows at hand, comparing every day costs less than finding those that
+        # late rows reach: that takes joins of all searches, the comparison no shuffle.
+        touched = sorted({*days, *(_days_after(stored_sc, src.searches, late) if clicks is None else dates(clicks))}, key=str)
+        if clicks is None:
+            rows = builds.search_clicks_for_days_intended(src.searches, src.clicks, touched)
+            clicks = stage(rows, "click-rows", even=False)
+        _store_changed(wh, "search_clicks_intended", clicks, touched)
+        stored_sc = wh.read("search_clicks_intended")
+    day_sc = stored_sc.where(in_days(days))
+
+    counts = None
+    if not wh.exists("search_metrics_intended"):
+        counts = stage(daily_counts(src.searches, stored_sc), "daily-counts")
+        wh.store_all("search_metrics_intended", finish_metrics(with_moving_sums(counts), "total_visits"))
+    every = days
+    if days:
+        if counts is None:
+            counts = daily_counts(src.searches.where(builds.on_days(days)), day_sc)
+        metrics = stage(_metrics(wh.read("search_metrics_intended"), counts.where(in_days(days)), days), "metrics")
+        every = sorted({*days, *dates(metrics)})
+        _store_changed(wh, "search_metrics_intended", metrics, every)
+
+    lists = None
+    if not wh.exists("top_n_metrics_intended"):
+        lists = stage(builds.top_n_metrics_intended(stored_sc, src.keywords), "lists")
+        wh.store_all("top_n_metrics_intended", lists)
+    if days:
+        if lists is None:
+            lists = stage(builds.top_n_metrics_intended(day_sc, src.keywords), "lists")
+        _store_changed(wh, "top_n_metrics_intended", lists, days)
+
+    if not wh.exists("search_report_intended"):
+        build_intended(wh, src, "search_report_intended")
+    if days:
+        metrics, lists = wh.read("search_metrics_intended"), wh.read("top_n_metrics_intended")
+        _store_changed(wh, "search_report_intended", stage(builds.search_report_intended(metrics, lists), "report"), every)
     return wh.read("search_report_intended").where(in_days(days))

@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from sift.operators import daily
 from sift.plans import builds, incremental, late_days, visits
 from sift.plans.incremental import Sources, Warehouse
 from tests import rows as R
@@ -77,6 +78,21 @@ def test_reload_equals_a_full_build_and_touches_only_what_changes(spark, log, mo
     assert files(wh) == after
 
 
+def test_a_first_reload_counts_all_days_once(spark, log, monkeypatch):
+    """New tables and the late days among them come from the same counts and lists."""
+    src, click_arrivals = log
+    full, counted = built(spark, src), []
+    for module, name in ((daily, "search_daily"), (builds, "top_n_metrics_intended")):
+        build = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *args, name=name, build=build: counted.append(name) or build(*args))
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="sift-wh-"))
+    report = late_days.reload_late_days(wh, src, src.arrivals, click_arrivals, SINCE)
+    assert sorted(r["date"].day for r in report.collect()) == [4, 6]
+    assert counted == ["search_daily", "top_n_metrics_intended"]
+    for name in TABLES:
+        assert content(wh, name) == content(full, name), name
+
+
 def test_nothing_late_changes_nothing(spark, log):
     src, click_arrivals = log
     wh = built(spark, src)

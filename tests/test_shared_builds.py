@@ -9,7 +9,7 @@ import pytest
 
 from sift import jobs
 from sift.operators.daily import search_daily
-from sift.operators.ranking import keyword_counts
+from sift.operators.ranking import all_dimension_counts, keyword_counts
 from sift.plans import builds, incremental
 from tests import rows as R
 
@@ -58,3 +58,11 @@ def test_keyword_counts_shuffle_keywords_once(spark):
     plan = counts._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 3  # searches, keywords, and their counts
     assert {(r["value"], r["n"]) for r in counts.collect()} == {("red", 2), ("shoe", 1), ("hat", 1)}
+
+
+def test_dimension_counts_shuffle_click_rows_once(spark):
+    rows = [("2024-01-01", "s1", "A", "P"), ("2024-01-01", "s1", "A", "Q"), ("2024-01-01", "s2", "A", None), ("2024-01-02", "s1", "B", "P")]
+    clicked = spark.createDataFrame(rows, "date string, id string, c_product string, sourcename string").selectExpr("date(date) as date", "id", "c_product", "sourcename")
+    counts = all_dimension_counts(clicked, ["c_product", "sourcename"])
+    assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(date") == 2  # click rows, and their counts
+    assert {(r["date"].day, r["value"], r["clicked_searches"]) for r in counts.collect()} == {(1, "A", 2), (1, "P", 1), (1, "Q", 1), (1, None, 1), (2, "B", 1), (2, "P", 1)}
