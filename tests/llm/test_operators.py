@@ -118,6 +118,19 @@ def test_packing_fills_a_window_by_the_seeds_own_ranking():
     assert sorted(found) == list(range(41))
 
 
+def test_common_and_rare_terms_both_count_for_neighbours():
+    rng = np.random.default_rng(5)
+    documents = [np.unique(np.concatenate([np.arange(k % 7 + 1), rng.integers(50, 400, 9)])) for k in range(60)]
+    rarity = rng.random(1 << 16)
+    shard = packing.Shard(documents, rarity)
+    assert 0 < len(shard.common) < len(np.unique(np.concatenate(documents)))
+    shard.unused[3] = False
+    mean = np.mean([len(d) for d in documents])
+    score = [sum(packing._weights(rarity[t], 1, len(d) / mean) for t in np.intersect1d(d, documents[3])) for d in documents]
+    score[3] = 0
+    assert shard.neighbours(3) == sorted(np.flatnonzero(score).tolist(), key=lambda k: -score[k])
+
+
 def test_related_documents_are_dealt_side_by_side():
     # Three topics of 30 common tokens; each document also has a rare token of its own.
     rarity = np.full(1 << 16, 5.0)

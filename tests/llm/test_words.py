@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sift.llm.words import WordTokens
+from sift.llm.words import WordTokens, word_tokens
 
 
 @pytest.fixture(scope="module")
@@ -36,3 +36,13 @@ def test_words_return_after_the_table_is_set_aside(words, monkeypatch):
     monkeypatch.setattr("sift.llm.words.TABLE_WORDS", 3)
     for text in ["one two three four", "two five.", "one five. six", "one two"]:
         same(words, [text])
+
+
+def test_a_workers_next_task_knows_the_words():
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    word_tokens(path).encode([b"one two, three"])
+    assert {"one", "two", "three", ","} <= set(word_tokens(path).words.to_pylist())
+
+
+def test_texts_of_a_block_are_told_apart(words):
+    same(words, ["one", ".two", "", "J\u030c. Three", "\u00e9.", "!", "four<|endoftext|>", ", five"] * 3)
