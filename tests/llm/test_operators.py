@@ -70,6 +70,23 @@ def test_near_duplicate_groups_are_those_of_all_pairs(documents, texts, percent,
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, len(s), group[i]) for i, s in sets.items()}
 
 
+def test_documents_that_quote_one_passage_are_not_compared(spark, monkeypatch):
+    """Made-up words: a third of each text is the same, and only one text has an edited copy."""
+    compared, linked = [], similar_sets._linked
+
+    def counting(pairs, *rest):
+        compared.append(pairs.count())
+        return linked(pairs, *rest)
+
+    monkeypatch.setattr(similar_sets, "_linked", counting)
+    passage = " ".join(f"quoted{i}" for i in range(350))
+    rows = [(d, " ".join(f"own{d}x{i}" for i in range(650)) + " " + passage) for d in range(40)]
+    rows.append((40, rows[7][1].replace("own7x300 ", "edited ")))
+    found = similar_sets.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {d: 7 if d == 40 else d for d in range(41)}
+    assert sum(compared) == 1
+
+
 def test_repeated_text_is_what_a_plain_count_finds(documents, texts):
     plain = [(t or "").encode() for t in texts]
     starts = Counter(t[i : i + 400] for t in plain for i in range(len(t) - 399))
