stream_visit_sequence: compare and rank only with stored rows that can matter

Symptom: stream_visit_sequence read a batch of searches many times over before it was stored.
Evidence: searches of days that the table did not hold yet were still compared and merged with it, daily visit counts were worked out several times, and each intermediate result was shuffled again before it was written.
Fix: stored rows are joined only where the table holds the batch's days or any rows at all, visit counts are stored once, and intermediate results are written as they lie.
Effect: at 1 GB of input CPU 1000 -> 732 s, shuffle 5.46 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 2.03 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 390 -> 390 MB; at 6 GB of input CPU 4741 -> 3941 s, shuffle 45.36 -> 30.30 GB, spill 0.00 -> 0.00 GB, read 29.74 -> 23.50 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 646 -> 646 MB; with hot keys, at 1 GB of input CPU 719 -> 824 s, shuffle 5.08 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 1.97 GB, longest task 8 -> 20 s, peak JVM execution memory of a task 390 -> 390 MB.

@@ -72,6 +72,10 @@ class VersionedTables:
         """The folder of each day that a table holds, by the day's name."""
         return self._version(self._newest())["tables"].get(name, {})
 
+    def holds(self, name: str, days: Iterable[dt.date | None]) -> bool:
+        """Whether a table has rows of any of some days."""
+        return not self.folders(name).keys().isdisjoint(map(_day_name, days))
+
     def read(self, name: str) -> DataFrame:
         """The table as of the newest version. Later changes do not affect the result."""
         schema, folders = self.schemas[name], self.folders(name)

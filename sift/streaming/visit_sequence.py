@@ -38,27 +38,32 @@ def sequence_store(spark: SparkSession, root: str) -> VersionedTables:
 def add_searches(store: VersionedTables, searches: DataFrame, notes: dict | None = None) -> None:
     """Take some searches into the stored sequence. Those it holds already change nothing."""
     sequence, visit_days = store.read("sequence"), store.read(TABLE)
-    batch = stage(searches.select(*KEYS).distinct().withColumn("date", utc_date(F.col("datetime"))), "searches")
-    known = sequence.where(in_days(dates(batch))).select(*(F.col(c).alias(f"_{c}") for c in KEYS))
-    same = F.lit(True)
-    for c in KEYS:
-        same = same & batch[c].eqNullSafe(known[f"_{c}"])
-    new = stage(batch.join(known, same, "left_anti"), "new-searches")
-
-    # Each visit with the day of its first new search; null if these have no time.
-    visits = new.groupBy("visitid").agg(F.min("date").alias("first"))
-    v = visits.select(F.col("visitid").alias("_visit"), "first")
-    from_then_on = F.col("date").isNull() | (F.col("date") >= F.col("first"))
-    moved = sequence.join(v, sequence["visitid"].eqNullSafe(v["_visit"]) & from_then_on).select(*KEYS)
-    rows = stage(moved.unionByName(new.select(*KEYS)), "visits-to-rank")
-
-    ranked = search_sequence(rows, prior=before(visit_days, visits)).withColumn("date", utc_date(F.col("datetime")))
-    ranked = stage(ranked.select(*SEQUENCE.fieldNames()), "ranked-searches")
-    summary = stage(corrected(visit_days, distinct_per_day(rows)), "visit-days")
+    new = stage(searches.select(*KEYS).distinct().withColumn("date", utc_date(F.col("datetime"))), "searches", even=False)
+    if store.holds("sequence", days := dates(new)):
+        known = sequence.where(in_days(days)).select(*(F.col(c).alias(f"_{c}") for c in KEYS))
+        same = F.lit(True)
+        for c in KEYS:
+            same = same & new[c].eqNullSafe(known[f"_{c}"])
+        new = stage(new.join(known, same, "left_anti"), "new-searches", even=False)
+
+    rows, prior = new.select(*KEYS), None
+    if store.folders("sequence"):
+        # Each visit with the day of its first new search; null if these have no time.
+        visits = new.groupBy("visitid").agg(F.min("date").alias("first"))
+        v = visits.select(F.col("visitid").alias("_visit"), "first")
+        from_then_on = F.col("date").isNull() | (F.col("date") >= F.col("first"))
+        moved = sequence.join(v, sequence["visitid"].eqNullSafe(v["_visit"]) & from_then_on).select(*KEYS)
+        rows = stage(moved.unionByName(rows), "visits-to-rank", even=False)
+        prior = before(visit_days, visits)
+
+    ranked = search_sequence(rows, prior=prior).withColumn("date", utc_date(F.col("datetime")))
+    ranked = stage(ranked.select(*SEQUENCE.fieldNames()), "ranked-searches", even=False)
+    counts = stage(distinct_per_day(rows), "visit-counts", even=False)
+    summary = stage(corrected(visit_days, counts), "visit-days", even=False)
     changes = {}
     for name, stored, changed in (("sequence", sequence, ranked), (TABLE, visit_days, summary)):
         if days := dates(changed):
-            changes[name] = with_others(stored, changed, days), days
+            changes[name] = with_others(stored, changed, days) if store.holds(name, days) else changed, days
     store.publish(changes, notes)
 
 

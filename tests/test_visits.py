@@ -106,3 +106,23 @@ def test_streamed_sequence_equals_that_of_all_searches(spark, monkeypatch):
     store = visit_sequence.sequence_store(spark, root)
     assert ranked(store.read("sequence")) == ranked(search_sequence(searches))
     assert stored(store) == plain_summary(log)
+
+
+def test_searches_of_new_days_are_not_compared_with_stored_ones(spark, monkeypatch):
+    staged, stage = [], visit_sequence.stage
+
+    def noting(df, name, **how):
+        staged.append(name)
+        return stage(df, name, **how)
+
+    monkeypatch.setattr(visit_sequence, "stage", noting)
+    searches = spark.createDataFrame(made_up_log(5), SCHEMA)
+    later = searches.where("datetime >= '2024-01-04'")
+    store = visit_sequence.sequence_store(spark, tempfile.mkdtemp(prefix="sift-seq-"))
+    visit_sequence.add_searches(store, searches.where("datetime < '2024-01-04'"))
+    assert staged == ["searches", "ranked-searches", "visit-counts", "visit-days"]
+    visit_sequence.add_searches(store, later)
+    assert "new-searches" not in staged
+    visit_sequence.add_searches(store, searches)
+    assert "new-searches" in staged
+    assert ranked(store.read("sequence")) == ranked(search_sequence(searches))
